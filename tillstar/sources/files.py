@@ -1,0 +1,67 @@
+"""Folder bookkeeping through Hadoop's file system API, so that it works wherever Spark can write."""
+
+import posixpath
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
+
+
+def join(folder: str, *names: str) -> str:
+    """A path below ``folder``, which may be a plain path, a path object or a URI."""
+    return posixpath.join(str(folder), *names)
+
+
+class Folder:
+    """A folder that may not exist yet. Its methods take names relative to it."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = str(path)
+        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self._system = self._locate().getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+    def _locate(self, *names: str):
+        return self._path_class(join(self.path, *names))
+
+    def create(self) -> None:
+        self._system.mkdirs(self._locate())
+
+    def exists(self, *names: str) -> bool:
+        return self._system.exists(self._locate(*names))
+
+    def names(self) -> list[str]:
+        """The sorted names of the entries; none if the folder is missing."""
+        entries = self._system.listStatus(self._locate()) if self.exists() else []
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    def rename(self, source: str, target: str) -> None:
+        """Move an entry to a name that must be free."""
+        if self.exists(target) or not self._system.rename(self._locate(source), self._locate(target)):
+            raise OSError(f"cannot rename {source} to {target} in {self.path}")
+
+    def write_text(self, name: str, text: str = "") -> None:
+        """Write a small new file, which appears whole or not at all."""
+        with self.staging() as draft:
+            stream = self._system.create(self._locate(draft), False)
+            try:
+                stream.write(text.encode())
+            finally:
+                stream.close()
+            self.rename(draft, name)
+
+    @contextmanager
+    def staging(self) -> Iterator[str]:
+        """A fresh name that Spark's readers skip. What is still under it at the end is discarded."""
+        name = f"_staging-{uuid.uuid4().hex}"
+        try:
+            yield name
+        finally:
+            self._system.delete(self._locate(name), True)
+
+    def temporary(self, label: str) -> str:
+        """Make a fresh subfolder that lasts as long as the application, and return its path."""
+        name = f"{label}-{uuid.uuid4().hex}"
+        self._system.mkdirs(self._locate(name))
+        self._system.deleteOnExit(self._locate(name))
+        return join(self.path, name)

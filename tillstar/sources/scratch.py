@@ -1,0 +1,46 @@
+"""Intermediate results on the shared storage named by ``spark.checkpoint.dir``.
+
+Nothing here lives on an executor's own disk, so losing executors loses none of it.
+"""
+
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillstar.session import is_local
+from tillstar.sources.files import Folder, join
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder for checkpoints and scratch tables. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder is None:
+        if not is_local(spark):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+        folder = tempfile.mkdtemp(prefix="tillstar-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new, empty folder on shared storage that is removed when the application ends."""
+    return Folder(spark, shared_folder(spark)).temporary(f"tillstar-{label}")
+
+
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Compute a frame now and cut its lineage. This suits summaries and the state of iterations."""
+    shared_folder(frame.sparkSession)
+    return frame.checkpoint()
+
+
+def materialize(frame: DataFrame, label: str) -> DataFrame:
+    """Compute a frame now into a scratch table.
+
+    This suits large results that are read several times: readers prune columns, and Spark knows the
+    true size when it picks a join.
+    """
+    path = join(scratch_folder(frame.sparkSession, label), "rows")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
