@@ -1,0 +1,34 @@
+"""The feed of raw transactions: Parquet files that land in an inbox in their order of arrival."""
+
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tillstar.schemas import RAW_TRANSACTIONS
+from tillstar.sources.files import Folder, join
+
+
+def read_feed(spark: SparkSession, inbox: str, schema: StructType = RAW_TRANSACTIONS) -> DataFrame:
+    """Stream the files at any depth of ``inbox``. Each batch takes all that have landed since the last."""
+    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(str(inbox))
+
+
+def replay(raw: DataFrame, inbox: str, deliveries: int) -> Iterator[int]:
+    """Land stored rows in an empty ``inbox`` as the feed would have, yielding after each delivery.
+
+    Deliveries cover equal spans of ``received_at``. All are written in one parallel pass and then
+    revealed one at a time, so their order does not rest on file times.
+    """
+    micros = F.unix_micros("received_at")
+    first, last = raw.agg(F.min(micros), F.max(micros)).fillna(0).first()
+    span = (last - first) // deliveries + 1
+    folder = Folder(raw.sparkSession, inbox)
+    with folder.staging() as waiting:
+        cut = raw.withColumn("delivery", F.call_function("div", micros - first, F.lit(span)))
+        cut.write.partitionBy("delivery").parquet(join(inbox, waiting))
+        for number in range(deliveries):
+            if folder.exists(waiting, f"delivery={number}"):
+                folder.rename(join(waiting, f"delivery={number}"), f"delivery-{number:06}")
+            yield number
