@@ -1,9 +1,5 @@
 """Comparing a query's result with its equivalent in SQL."""
 
-import importlib
-import inspect
-import pkgutil
-from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
@@ -11,21 +7,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-import tillstar.queries
 from tillstar.schemas import INPUT_TABLES
 
 
-def all_queries() -> list[Callable]:
-    """Every public function of the query packages."""
-    names = (f"tillstar.queries.{found.name}" for found in pkgutil.iter_modules(tillstar.queries.__path__))
-    return [
-        function
-        for package in map(importlib.import_module, names)
-        for name, function in inspect.getmembers(package, inspect.isfunction)
-        if function.__module__ == package.__name__ and not name.startswith("_")
-    ]
-
-
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with the input tables of a folder as views."""
     connection = duckdb.connect()

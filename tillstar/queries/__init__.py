@@ -7,15 +7,29 @@ Where a result can be stated in SQL, ``<query>.sql`` beside the query does so in
 DuckDB. It documents the query, and the tests hold the query to it.
 """
 
+import inspect
+import pkgutil
 import re
 from collections.abc import Callable
+from importlib import import_module
 from importlib.resources import files
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.sources.scratch import scratch_folder
 
 
+def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by name: the public functions of the packages below this one."""
+    packages = (import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__))
+    return {
+        name: function
+        for package in packages
+        for name, function in inspect.getmembers(package, inspect.isfunction)
+        if function.__module__ == package.__name__ and not name.startswith("_")
+    }
+
+
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     """``out_dir``, or a new scratch folder if none is given."""
     return str(out_dir) if out_dir else scratch_folder(spark, "output")
@@ -33,4 +47,7 @@ def equivalent_sql(query: Callable) -> str | None:
 
 
 def _expand(text: str) -> str:
-    return re.sub(r"\{\{([\w/]+)\}\}", lambda name: _expand((files(__name__) / f"{name[1]}.sql").read_text("utf-8")), text)
+    def included(match: re.Match) -> str:
+        return _expand((files(__name__) / f"{match[1]}.sql").read_text("utf-8"))
+
+    return re.sub(r"\{\{([\w/]+)\}\}", included, text)

@@ -9,7 +9,7 @@ from urllib.parse import urlparse
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import DataType, StringType, StructType
 
 from tillstar.operators.dedupe import unseen
 from tillstar.operators.frames import conform, literal_table
@@ -30,15 +30,19 @@ class Database:
     """How to reach a database and how hard to load it.
 
     ``properties`` are JDBC connection properties such as user and password. Like the URL, they are kept
-    out of the printed form. ``connections`` caps the parallel readers and writers of one table, and
-    ``text_type`` is the SQL type of unlimited text.
+    out of the printed form. ``connections`` caps the parallel readers and writers of one table.
     """
 
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     batch_size: int = 1000
     connections: int = 8
-    text_type: str = "TEXT"
+
+    def column_type(self, kind: DataType) -> str:
+        """The SQL type that holds every value of a Spark type."""
+        if isinstance(kind, StringType):
+            return "CLOB" if self.url.startswith("jdbc:derby:") else "TEXT"
+        return kind.simpleString()
 
     def reader(self, spark: SparkSession) -> DataFrameReader:
         return spark.read.format("jdbc").options(url=self.url, fetchsize=10 * self.batch_size, **self.properties)
@@ -83,7 +87,7 @@ def configured_database(spark: SparkSession) -> Iterator[Database]:
     spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", join(folder, "derby.log"))
     url = f"jdbc:derby:{join(folder, 'warehouse')}"
     try:
-        yield Database(f"{url};create=true", text_type="CLOB")
+        yield Database(f"{url};create=true")
     finally:
         # Derby reports a clean shutdown by refusing the connection.
         with suppress(ConnectionError):
@@ -156,10 +160,6 @@ class DatabaseTable(InsertOnlyTable):
     def _create_if_missing(self) -> None:
         if self._exists():
             return
-        columns = ", ".join(
-            f'"{column.name}" '
-            + (self.database.text_type if isinstance(column.dataType, StringType) else column.dataType.simpleString())
-            for column in self.schema
-        )
+        columns = ", ".join(f'"{column.name}" {self.database.column_type(column.dataType)}' for column in self.schema)
         with self.database.connect(self.spark) as connection:
             connection.createStatement().execute(f'CREATE TABLE {self.name} ({columns}, PRIMARY KEY ("{self.key}"))')

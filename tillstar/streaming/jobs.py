@@ -4,6 +4,7 @@
 None of the jobs has a watermark: a sale counts whenever it arrives, so no row may be dropped as late.
 """
 
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -17,7 +18,7 @@ from tillstar.operators.quality import daily_faults
 from tillstar.operators.totals import summarize_known
 from tillstar.schemas import DATE, DOUBLE, LONG, SALES, TIMESTAMP, schema_of
 from tillstar.sources.tables import AppendTable, UpsertTable
-from tillstar.streaming.live import Live, StreamOutput
+from tillstar.streaming.live import Live, StreamOutput, await_all
 
 # Sales loaded from the feed keep their time of arrival, which the daily close goes by.
 LIVE_SALES = schema_of(*SALES, received_at=TIMESTAMP)
@@ -97,6 +98,21 @@ def track_baskets(sales: DataFrame, output: StreamOutput) -> Live:
     return output.upsert(changes, table, "daily_baskets", partial(_adjusted_days, table))
 
 
+def run_all(feed: DataFrame, output: StreamOutput, stores: DataFrame, products: DataFrame) -> None:
+    """Run every job on one feed: until they have caught up, or with an interval, until one of them fails."""
+    with ExitStack() as running:
+        loading = running.enter_context(load_sales(feed, output))
+        sales = (loading.table if output.interval else loading.wait()).read_stream()
+        views = [
+            running.enter_context(monitor_quality(feed, output)),
+            running.enter_context(track_customers(sales, output)),
+            running.enter_context(track_region_categories(sales, output, stores, products)),
+            running.enter_context(close_store_days(sales, output)),
+            running.enter_context(track_baskets(sales, output)),
+        ]
+        await_all([query for job in (loading, *views) for query in job.queries])
+
+
 def _adjusted_days(table: UpsertTable, changes: DataFrame) -> DataFrame:
     growth = (
         changes.groupBy(*BASKET)

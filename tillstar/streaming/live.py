@@ -1,7 +1,7 @@
 """Starting streams that keep a stored table current."""
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,23 +19,26 @@ _STATE_SETTINGS = {
 }
 
 
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Block until all queries have ended, raising as soon as any one of them fails."""
+    while queries:
+        queries = [query for query in queries if not query.awaitTermination(1)]
+
+
 @dataclass(frozen=True)
-class Live:
-    """A stored table and the running queries that maintain it."""
+class Live(AbstractContextManager):
+    """A stored table and the running queries that maintain it. Leaving a ``with`` block stops them."""
 
     table: AppendTable | UpsertTable
     queries: Sequence[StreamingQuery]
 
     def wait(self) -> AppendTable | UpsertTable:
         """Block until the queries end, and return the table. If one fails, the others are stopped."""
-        try:
-            for query in self.queries:
-                query.awaitTermination()
-        finally:
-            self.stop()
+        with self:
+            await_all(self.queries)
         return self.table
 
-    def stop(self) -> None:
+    def __exit__(self, *_: object) -> None:
         for query in self.queries:
             query.stop()
 
