@@ -197,7 +197,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
             {
                 "product_id": number,
                 "product_name": any_of(*names),
-                "category": any_of("Tools", "tools", "Tools ", "Region", "a.b`c"),
+                "category": ("Tools", "tools", "Tools ", "Region", "a.b`c", None)[number % 6],
                 "unit_cost": money("0 0.35 7 5 12"),
                 "unit_price": money("0 0.1 0.5 10 10.01"),
             }

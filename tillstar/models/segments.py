@@ -25,7 +25,8 @@ def rfm_clusters(sales: DataFrame, k: int = 4, seed: int = 42) -> DataFrame:
         return buyers.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
 
     points = buyers.withColumn("point", F.array(*axes)).withColumn("features", array_to_vector("point"))
-    k_means = KMeans(k=k, seed=seed, initMode="random", tol=0.01, maxIter=100, predictionCol="cluster")
+    # The block solver fails when there are fewer distinct points than clusters.
+    k_means = KMeans(k=k, seed=seed, initMode="random", tol=0.01, maxIter=100, solver="row", predictionCol="cluster")
     assigned = k_means.fit(points).transform(points)
     means = assigned.groupBy("cluster").agg(
         F.array(*(F.avg(F.col("point")[axis]) for axis in range(len(axes)))).alias("mean")
