@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from tests.tables import frame, settings
 from tillstar.functions import arithmetic, csv_fields, dates, display, features
 from tillstar.operators.cleaning import parse_dates
-from tillstar.schemas import DATE, INT, LONG, MONEY
+from tillstar.operators.frames import literal_table
+from tillstar.schemas import DATE, DELIVERY_LINES, INT, LONG, MONEY, TableSpec, schema_of
+from tillstar.sources.delivery import check_lines
 
 
 def evaluate(spark, expression, kind, values):
@@ -117,9 +119,13 @@ def test_splitting_csv_lines(spark, line, fields):
         (DATE, {"2024-02-29": date(2024, 2, 29)}, ["2023-02-29", "2024-2-29", "2024-02-29 ", "0000-01-01", "2024"]),
     ],
 )
-def test_strict_cast(spark, kind, good, bad):
-    found = evaluate(spark, csv_fields.strict_cast(F.col("x"), kind), "string", [*good, *bad])
-    assert found == [*good.values(), *[None] * len(bad)]
+def test_a_field_needs_the_plain_form_and_the_range_of_its_type(spark, kind, good, bad):
+    schema = schema_of(id=LONG, value=kind)
+    texts = [f"1,{quote}{value}{quote}" for value in (*good, *bad) for quote in ("", '"')]
+    lines = literal_table(spark, [(n, "f", "probe", n + 2, text) for n, text in enumerate(texts)], DELIVERY_LINES)
+    checked = check_lines(lines, TableSpec("probe", schema, "probe", schema)).orderBy("line_id").collect()
+    outcomes = [*good.values(), *["bad_date" if kind == DATE else "bad_number"] * len(bad)]
+    assert [row.reason or row.value for row in checked] == [outcome for outcome in outcomes for _ in range(2)]
 
 
 @pytest.mark.parametrize("ansi", [True, False])

@@ -53,6 +53,7 @@ def failing_at(rows, condition: str, column: str):
 @pytest.mark.parametrize("broadcast_keys", [0, 100])
 def test_stored_rows_win_and_so_does_the_first_of_a_batch(spark, tmp_path, monkeypatch, broadcast_keys):
     monkeypatch.setattr(tables, "_BROADCAST_KEYS", broadcast_keys)
+    monkeypatch.setattr(tables, "fits_broadcast", lambda keys: False)
     table = AppendTable(spark, tmp_path, StructType.fromDDL(NOTES))
     table.insert_new(frame(spark, NOTES, [(1, None), (9, "stored")]))
     batch = frame(spark, f"{NOTES}, line_id int", [(1, "fills a null", 1), (2, "a later line", 3), (2, "first", 2)])

@@ -1,9 +1,11 @@
-"""Strict splitting and typing of CSV fields.
+"""Strict splitting and checking of CSV fields.
 
 Spark's CSV reader forgives stray quotes, padded numbers, thousands separators and extra decimal places.
 A delivery must be held to its exact form, which these expressions do without leaving the JVM.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DecimalType, IntegralType, StringType
@@ -26,7 +28,10 @@ def unquote(field: Column) -> Column:
     return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
 
 
-def _form(kind: DataType) -> str:
+def _form(kind: DataType) -> str | None:
+    """The pattern of a non-empty value of a type; None for text, which may be anything."""
+    if isinstance(kind, StringType):
+        return None
     if isinstance(kind, DateType):
         return "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
     if isinstance(kind, DecimalType) and kind.scale:
@@ -36,8 +41,13 @@ def _form(kind: DataType) -> str:
     raise TypeError(f"CSV fields cannot be read as {kind.simpleString()}")
 
 
-def strict_cast(text: Column, kind: DataType) -> Column:
-    """The value of ``text``, or null unless it has both the plain form and the range of its type."""
-    if isinstance(kind, StringType):
-        return text
-    return F.when(text.rlike(rf"\A{_form(kind)}\z"), text.try_cast(kind))
+def first_misshapen(line: Column, fields: Column, kinds: Sequence[DataType]) -> Column:
+    """The position, from 1, of the first of a line's unquoted ``fields`` that lacks the plain form of its type.
+
+    Null if there is none. One match of the whole line settles that for nearly all lines; only the others
+    are examined field by field.
+    """
+    forms = [_form(kind) for kind in kinds]
+    whole = ",".join(f'(?:{form}|"(?:{form})?")?' if form else f"(?:{_FIELD})" for form in forms)
+    fits = F.zip_with(fields, F.lit([form and rf"\A{form}\z" for form in forms]), lambda x, form: F.rlike(x, form))
+    return F.when(~line.rlike(rf"\A{whole}\z"), F.nullifzero(F.array_position(fits, False)).cast("int"))

@@ -1,10 +1,12 @@
 """Deliveries: CSV files handled line by line, so that a damaged line costs only itself."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType
+from pyspark.sql.types import DateType
 
-from tillstar.functions.csv_fields import split_fields, strict_cast, unquote
+from tillstar.functions.csv_fields import first_misshapen, split_fields, unquote
 from tillstar.operators.frames import conform, stack
 from tillstar.operators.joins import lookup
 from tillstar.operators.ordering import running_totals
@@ -26,33 +28,38 @@ def read_delivery_files(spark: SparkSession, folder: str) -> DataFrame:
     return conform(described, DELIVERY_LINES)
 
 
+def _with_pinned(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add costly columns through a one-row generator, so that Spark cannot repeat them in later filters."""
+    return rows.select("*", F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items())))))
+
+
 def check_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
-    """The data lines of one kind of file, with their typed values and what is wrong with them.
+    """The data lines of one kind of file, with their values in the declared types and what is wrong with them.
 
     ``reason`` is null for a good line. Otherwise it is the first that applies of bad_layout, missing_key,
-    and bad_date or bad_number for the leftmost misfit, whose column is named in ``column_name``.
+    and bad_date or bad_number for the leftmost field with the wrong form or range. ``column_name`` then
+    names the column at fault.
     """
-    columns = spec.delivered.fields
-    # Exploding a one-element array pins the split in place. Otherwise Spark inlines it into later filters
-    # and repeats it for every field.
-    split = F.explode(F.array(F.transform(split_fields(F.col("line_text")), unquote)))
-    fields = lines.where((F.col("file_kind") == spec.kind) & (F.col("line_no") > 1)).withColumn("fields", split)
-
-    texts = [F.expr(f"get(fields, {index})") for index in range(len(columns))]
-    typed = fields.select("*", *(strict_cast(text, c.dataType).alias(c.name) for text, c in zip(texts, columns)))
-
-    faults = [
-        (f"fields is null or size(fields) != {len(columns)}", "'bad_layout', null"),
-        ("get(fields, 0) is null", f"'missing_key', '{spec.key}'"),
-    ]
-    for index, column in enumerate(columns):
-        if not isinstance(column.dataType, StringType):
-            reason = "bad_date" if isinstance(column.dataType, DateType) else "bad_number"
-            faults.append((f"get(fields, {index}) is not null and {column.name} is null", f"'{reason}', '{column.name}'"))
-    first_fault = " ".join(f"when {condition} then array({fault})" for condition, fault in faults)
-    return typed.withColumn("fault", F.expr(f"case {first_fault} end")).selectExpr(
-        "* except (fields, fault)", "fault[0] as reason", "fault[1] as column_name"
-    )
+    names, kinds = spec.delivered.names, [column.dataType for column in spec.delivered]
+    text, fields = F.col("line_text"), F.col("fields")
+    data = lines.where((F.col("file_kind") == spec.kind) & (F.col("line_no") > 1))
+    split = _with_pinned(data, {"fields": F.transform(split_fields(text), unquote)})
+
+    values = {name: F.expr(f"try_cast(get(fields, {i}) as {kinds[i].simpleString()})") for i, name in enumerate(names)}
+    typed = _with_pinned(split, {**values, "misshapen": first_misshapen(text, fields, kinds)})
+
+    lost = " ".join(f"when {name} is null and get(fields, {i}) is not null then {i}" for i, name in enumerate(names))
+    misfit = F.get(F.lit(names), F.expr(f"least(misshapen - 1, case {lost} end)"))
+    date_columns = [name for name, kind in zip(names, kinds) if isinstance(kind, DateType)]
+    wrong_layout, no_key = fields.isNull() | (F.size(fields) != len(names)), F.get(fields, 0).isNull()
+    fault = {
+        "reason": F.when(wrong_layout, "bad_layout")
+        .when(no_key, "missing_key")
+        .when(F.col("misfit").isin(date_columns), "bad_date")
+        .when(F.col("misfit").isNotNull(), "bad_number"),
+        "column_name": F.when(wrong_layout, None).when(no_key, spec.key).otherwise(F.col("misfit")),
+    }
+    return _with_pinned(typed, {"misfit": misfit}).withColumns(fault).drop("fields", "misshapen", "misfit")
 
 
 def good_rows(checked: DataFrame) -> DataFrame:

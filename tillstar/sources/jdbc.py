@@ -49,7 +49,7 @@ class Database:
 
     @contextmanager
     def connect(self, spark: SparkSession) -> Iterator:
-        """A connection for DDL, opened as Spark opens its own, so that jars added with --jars are found."""
+        """A connection for single statements, opened as Spark opens its own, so that --jars applies."""
         jvm = spark._jvm
         settings = jvm.PythonUtils.toScalaMap({**self.properties, "url": self.url, "dbtable": "none"})
         try:
@@ -87,7 +87,7 @@ def configured_database(spark: SparkSession) -> Iterator[Database]:
     spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", join(folder, "derby.log"))
     url = f"jdbc:derby:{join(folder, 'warehouse')}"
     try:
-        yield Database(f"{url};create=true")
+        yield Database(f"{url};create=true", connections=4)
     finally:
         # Derby reports a clean shutdown by refusing the connection.
         with suppress(ConnectionError):
@@ -110,8 +110,7 @@ class DatabaseTable(InsertOnlyTable):
 
     def read(self) -> DataFrame:
         """The stored rows, read in parallel by ranges of the key."""
-        bounds = f'MIN("{self.key}") AS low_key, MAX("{self.key}") AS high_key'
-        low, high = self._select(bounds).first() if self._exists() else (None, None)
+        low, high = (self._extreme("MIN"), self._extreme("MAX")) if self._exists() else (None, None)
         if low is None:
             return literal_table(self.spark, [], self.schema)
         ranges = {"partitionColumn": self.key, "lowerBound": low, "upperBound": high}
@@ -144,11 +143,16 @@ class DatabaseTable(InsertOnlyTable):
         if not self._exists():
             return super().totals(**sums)
         exact_sums = (f'SUM(CAST("{column}" AS DECIMAL(28,2))) AS "{name}"' for name, column in sums.items())
-        return self._select(", ".join(['COUNT(*) AS "rows_stored"', *exact_sums]))
-
-    def _select(self, columns: str) -> DataFrame:
+        columns = ", ".join(['COUNT(*) AS "rows_stored"', *exact_sums])
         return self.database.reader(self.spark).option("query", f"SELECT {columns} FROM {self.name}").load()
 
+    def _extreme(self, function: str) -> int | None:
+        """The lowest or highest key. Asked for one at a time, it comes straight from the index."""
+        with self.database.connect(self.spark) as connection:
+            result = connection.createStatement().executeQuery(f'SELECT {function}("{self.key}") FROM {self.name}')
+            result.next()
+            return result.getObject(1)
+
     def _exists(self) -> bool:
         with self.database.connect(self.spark) as connection:
             try:

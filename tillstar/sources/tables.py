@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillstar.operators.dedupe import dedupe_keep_first, insert_new
+from tillstar.operators.dedupe import dedupe_keep_first, insert_new, unseen
 from tillstar.operators.frames import conform, literal_table
+from tillstar.operators.joins import fits_broadcast
 from tillstar.schemas import LONG, schema_of
 from tillstar.sources.files import Folder, join
 
@@ -63,7 +64,10 @@ class InsertOnlyTable(ABC):
         extent = Extent(*sizes)
         if not extent.rows:
             return Insertion(0, 0)
-        return Insertion(extent.rows, self.append(insert_new(self.keys_near(incoming, extent), incoming, self.key)))
+        stored = self.keys_near(incoming, extent)
+        if self._is_repeat(incoming, stored, extent):
+            return Insertion(extent.rows, 0)
+        return Insertion(extent.rows, self.append(insert_new(stored, incoming, self.key)))
 
     def keys_near(self, incoming: DataFrame, extent: Extent) -> DataFrame:
         """Stored keys that include all those found in ``incoming``.
@@ -72,10 +76,16 @@ class InsertOnlyTable(ABC):
         loading a little into a large table does not shuffle the table.
         """
         keys = self.read().select(self.key).where(F.col(self.key).between(extent.low, extent.high))
-        if extent.rows > _BROADCAST_KEYS:
+        if extent.rows > _BROADCAST_KEYS or fits_broadcast(keys):
             return keys
         return keys.join(F.broadcast(incoming.select(self.key)), self.key, "left_semi")
 
+    def _is_repeat(self, incoming: DataFrame, stored: DataFrame, extent: Extent) -> bool:
+        """Whether all keys are stored, found without moving whole rows. Mostly the highest key says no."""
+        if stored.where(F.col(self.key) == extent.high).isEmpty():
+            return False
+        return unseen(incoming.select(self.key).distinct(), stored, self.key).count() == 0
+
     def totals(self, **sums: str) -> DataFrame:
         """One row with ``rows_stored`` and, under the given names, the sums of the given money columns."""
         return self.read().selectExpr("count(*) as rows_stored", *(f"sum({c}) as {name}" for name, c in sums.items()))
