@@ -51,12 +51,14 @@ def skewed_facts(spark):
 def test_a_salted_join_equals_a_plain_one(spark, how):
     facts, dimension = skewed_facts(spark), spark.range(300).selectExpr("id as key", "id * 2 as value")
     assert not fits_broadcast(dimension)
-    assert_same_table(salted_join(facts, dimension, "key", how, rows_per_task=50), facts.join(dimension, "key", how))
-    assert_same_table(lookup(facts, dimension, "key", how), facts.join(dimension, "key", how))
+    assert_same_table(salted_join(facts, dimension, "key", how, rows_per_salt=50), facts.join(dimension, "key", how))
+    looked_up = lookup(facts, dimension, "key", how)
+    assert looked_up.columns[:2] == facts.columns
+    assert_same_table(looked_up, facts.join(dimension, "key", how).select(*looked_up.columns))
 
 
 def test_a_salted_join_spreads_hot_and_null_keys(spark):
-    joined = salted_join(skewed_facts(spark), spark.range(300).toDF("key"), "key", rows_per_task=50)
+    joined = salted_join(skewed_facts(spark), spark.range(300).toDF("key"), "key", rows_per_salt=50)
     tasks = Counter(rows_of(joined.withColumn("task", F.spark_partition_id()), "key", "task"))
     assert max(tasks.values()) < 2000 / 3
 
@@ -108,7 +110,8 @@ def test_rfm_scores_agree_with_pandas_quartiles(spark, buyers):
     scores = rfm_scores(sales.withColumn("transaction_date", F.date_from_unix_date("day"))).orderBy("customer_id")
     found = scores.toArrow().to_pandas()
     assert list(found.r_score) == list(4 - pd.qcut(found.recency, 4, labels=False))
-    assert list(found.f_score) == list(1 + pd.qcut(np.argsort(found.frequency, kind="stable").argsort(), 4, labels=False))
+    places = np.argsort(found.frequency, kind="stable").argsort()
+    assert list(found.f_score) == list(1 + pd.qcut(places, 4, labels=False))
     assert list(found.m_score) == list(1 + pd.qcut(found.monetary.astype(float), 4, labels=False))
 
 
@@ -138,7 +141,8 @@ def test_pair_totals_do_not_depend_on_which_baskets_are_multiplied(spark, monkey
         "lines": pairs.PairSum([("lines", "lines")]),
         "cents": pairs.PairSum([("cents", "lines"), ("lines", "cents")], "decimal(38,0)"),
     }
-    found = pairs.pair_totals(pairs.store_baskets(frame(spark, schema, baskets)), sums, min_baskets, ["shop"], wide_above)
+    stored = pairs.store_baskets(frame(spark, schema, baskets))
+    found = pairs.pair_totals(stored, sums, min_baskets, ["shop"], wide_above)
     assert sorted(rows_of(found)) == sorted((*key, *sums) for key, sums in expected.items() if sums[0] >= min_baskets)
 
 
@@ -157,9 +161,9 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     assert sorted(rows_of(found)) == sorted((node, min(part)) for part in (chain, hub, ring) for node in part)
 
 
-@pytest.mark.parametrize("broadcast_nodes", [0, 100])
-def test_pagerank_solves_the_linear_system(spark, monkeypatch, broadcast_nodes):
-    monkeypatch.setattr(graph, "_BROADCAST_NODES", broadcast_nodes)
+@pytest.mark.parametrize("broadcast_bytes", [0, 1000])
+def test_pagerank_solves_the_linear_system(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(graph, "broadcast_limit", lambda spark: broadcast_bytes)
     # A lone pair, a star and a triangle with a tail: bipartite and unconnected parts converge slowest.
     edges = [(0, 1, 1), (2, 3, 1), (2, 4, 900), (2, 5, 3), (6, 7, 2), (7, 8, 5), (6, 8, 1), (8, 9, 1)]
     weights = np.zeros((10, 10))

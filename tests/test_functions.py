@@ -51,7 +51,8 @@ def test_seasons(spark):
 
 def test_completed_years_with_a_leap_day_and_in_the_future(spark):
     opened = [date(2020, 2, 29), date(2020, 2, 28), date(2025, 3, 1), date(2026, 2, 27), date(2026, 2, 28), None]
-    assert evaluate(spark, dates.completed_years("x", F.lit(date(2025, 2, 28))), "date", opened) == [4, 5, 0, 0, -1, None]
+    ages = evaluate(spark, dates.completed_years("x", F.lit(date(2025, 2, 28))), "date", opened)
+    assert ages == [4, 5, 0, 0, -1, None]
 
 
 def test_utc_date_ignores_the_session_time_zone(spark):
@@ -64,7 +65,8 @@ def test_classes_begin_at_their_limits_and_null_takes_the_last(spark):
     assert sizes == ["Small", "Small", "Medium", "Large", "Very Large", "Very Large"]
     margins = evaluate(spark, features.margin_category("x"), "double", [29.99, 30, 50, None])
     assert margins == ["Low Margin", "Medium Margin", "High Margin", "High Margin"]
-    assert evaluate(spark, features.margin_band("x"), "double", [30, 40, 40.01, None]) == ["red", "orange", "green", "red"]
+    bands = evaluate(spark, features.margin_band("x"), "double", [30, 40, 40.01, None])
+    assert bands == ["red", "orange", "green", "red"]
 
 
 def test_discount_ranges_agree_with_pandas(spark):
@@ -115,7 +117,7 @@ def test_splitting_csv_lines(spark, line, fields):
     [
         (INT, {"-0": 0, "007": 7, "2147483647": 2**31 - 1}, ["2147483648", "+1", "1.0", " 1", "1\n", "-", "１"]),
         (LONG, {"-9223372036854775808": -(2**63), "0" * 40 + "1": 1}, ["9223372036854775808", "1e3"]),
-        (MONEY, {"1": 1, "-0.5": Decimal("-0.5"), "0" * 40 + "1.25": 1.25}, [".5", "1.", "1.005", "1" + "0" * 16, "NaN"]),
+        (MONEY, {"1": 1, "-0.5": Decimal("-0.5"), "0" * 40 + "1.25": 1.25}, [".5", "1.", "1.005", 10**16, "NaN"]),
         (DATE, {"2024-02-29": date(2024, 2, 29)}, ["2023-02-29", "2024-2-29", "2024-02-29 ", "0000-01-01", "2024"]),
     ],
 )

@@ -50,9 +50,9 @@ def failing_at(rows, condition: str, column: str):
     return rows.withColumn(column, F.when(F.expr(condition), F.raise_error("planted")).otherwise(F.col(column)))
 
 
-@pytest.mark.parametrize("broadcast_keys", [0, 100])
-def test_stored_rows_win_and_so_does_the_first_of_a_batch(spark, tmp_path, monkeypatch, broadcast_keys):
-    monkeypatch.setattr(tables, "_BROADCAST_KEYS", broadcast_keys)
+@pytest.mark.parametrize("broadcast_bytes", [0, 100])
+def test_stored_rows_win_and_so_does_the_first_of_a_batch(spark, tmp_path, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(tables, "broadcast_limit", lambda spark: broadcast_bytes)
     monkeypatch.setattr(tables, "fits_broadcast", lambda keys: False)
     table = AppendTable(spark, tmp_path, StructType.fromDDL(NOTES))
     table.insert_new(frame(spark, NOTES, [(1, None), (9, "stored")]))
@@ -87,7 +87,8 @@ def test_a_failed_table_does_not_stop_the_others(spark, awkward_dir, tmp_path):
 
     warehouse = Warehouse.in_folder(spark, tmp_path)
     loads = loading.load_warehouse(warehouse, read)
-    assert [row.status for row in loading.load_report(warehouse, loads).collect()] == ["loaded", "failed", "loaded", "loaded"]
+    report = loading.load_report(warehouse, loads).collect()
+    assert [row.status for row in report] == ["loaded", "failed", "loaded", "loaded"]
     with pytest.raises(loading.LoadError, match="dim_stores"):
         loading.require_loaded(loads)
 
@@ -177,15 +178,14 @@ def test_values_reach_the_database_unchanged(spark, awkward_dir, database):
         assert_same_table(stored, source.select(*spec.stored.names))
 
 
-def test_a_failed_database_write_is_rolled_back(spark, database):
-    one_writer = jdbc.Database(database.url, batch_size=2, connections=1)
+def test_a_failed_database_load_keeps_finished_commits_and_undoes_the_open_one(spark, database):
+    one_writer = jdbc.Database(database.url, batch_size=2, batches_per_commit=2, connections=1)
     with one_writer.connect(spark) as connection:
-        connection.createStatement().execute('CREATE TABLE notes ("id" BIGINT CHECK ("id" <> 4), "note" CLOB)')
+        connection.createStatement().execute('CREATE TABLE notes ("id" BIGINT CHECK ("id" <> 7), "note" CLOB)')
     table = jdbc.DatabaseTable(spark, one_writer, "notes", StructType.fromDDL(NOTES))
-    table.insert_new(frame(spark, NOTES, [(0, "committed")]))
     with pytest.raises(Exception, match="check constraint"):
-        table.insert_new(frame(spark, NOTES, [(number, "undone") for number in range(1, 6)]))
-    assert rows_of(table.read()) == [(0, "committed")]
+        table.insert_new(frame(spark, NOTES, [(number, "x") for number in range(12)]))
+    assert sorted(row.id for row in table.read().collect()) == [0, 1, 2, 3]
 
 
 def test_rows_committed_by_a_lost_task_are_not_sent_twice(spark, database):

@@ -41,13 +41,13 @@ def _form(kind: DataType) -> str | None:
     raise TypeError(f"CSV fields cannot be read as {kind.simpleString()}")
 
 
-def first_misshapen(line: Column, fields: Column, kinds: Sequence[DataType]) -> Column:
-    """The position, from 1, of the first of a line's unquoted ``fields`` that lacks the plain form of its type.
+def leading_well_formed(line: Column, fields: Column, kinds: Sequence[DataType]) -> Column:
+    """How many of a line's unquoted ``fields``, from the left, are empty or have the plain form of their type.
 
-    Null if there is none. One match of the whole line settles that for nearly all lines; only the others
-    are examined field by field.
+    One match of the whole line settles that for nearly all lines; only the others are examined field by field.
     """
     forms = [_form(kind) for kind in kinds]
     whole = ",".join(f'(?:{form}|"(?:{form})?")?' if form else f"(?:{_FIELD})" for form in forms)
     fits = F.zip_with(fields, F.lit([form and rf"\A{form}\z" for form in forms]), lambda x, form: F.rlike(x, form))
-    return F.when(~line.rlike(rf"\A{whole}\z"), F.nullifzero(F.array_position(fits, False)).cast("int"))
+    before_first_misfit = F.array_position(F.array_append(fits, False), False) - 1
+    return F.when(line.rlike(rf"\A{whole}\z"), len(kinds)).otherwise(before_first_misfit)

@@ -53,8 +53,8 @@ def recommend_products(
 
 def _histories(sales: DataFrame, products: DataFrame, holdout_days: int) -> DataFrame:
     """Per customer, the sets of products ``bought`` up to the cutoff and ``later``, which the catalogue bounds."""
-    counted = sales.select("customer_id", "transaction_date", "product_id").dropna()
-    lines = materialize(lookup(counted, products.select("product_id"), "product_id", "left_semi"), "purchases")
+    listed = lookup(sales, products.select("product_id"), "product_id", "left_semi")
+    lines = materialize(listed.select("customer_id", "transaction_date", "product_id").dropna(), "purchases")
     cutoff = (lines.agg(F.max("transaction_date")).first()[0] or date.today()) - timedelta(holdout_days)
     in_history = F.col("transaction_date") <= cutoff
     histories = lines.groupBy("customer_id").agg(

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillstar.operators.frames import stack
+from tillstar.operators.joins import broadcast_limit
 from tillstar.sources.scratch import checkpoint, materialize
 
-# A vector of this many nodes, at 16 bytes each, is broadcast; a longer one is joined by shuffle.
-_BROADCAST_NODES = 1_000_000
+# A node's id and one number.
+_NODE_BYTES = 16
 _MOST_ITERATIONS = 500
 
 
@@ -79,24 +80,23 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
     state = nodes.withColumns(
         {"score": start, "residual": teleport - (1 - damping) * start, "direction": F.lit(0.0), "effect": F.lit(0.0)}
     )
+    broadcast = sizes.get["nodes"] * _NODE_BYTES <= broadcast_limit(edges.sparkSession)
     previous_norm, step = float("inf"), 1.0
     for _ in range(_MOST_ITERATIONS):
-        state, sums = _apply_system(state, arcs, damping, broadcast=sizes.get["nodes"] <= _BROADCAST_NODES)
+        state, sums = _apply_system(state, arcs, damping, broadcast)
         if sums["worst"] <= tolerance * teleport:
             return state.select("node", "degree", "score")
         carry = sums["norm"] / previous_norm
         step = sums["norm"] / (sums["curvature"] - carry * sums["norm"] / step)
         previous_norm = sums["norm"]
-        direction = F.col("residual") + carry * F.col("direction")
-        effect = F.col("image") + carry * F.col("effect")
-        state = state.withColumns(
-            {
-                "score": F.col("score") + step * direction,
-                "residual": F.col("residual") - step * effect,
-                "direction": direction,
-                "effect": effect,
-            }
-        ).drop("image")
+        direction, effect = f"residual + {carry}D * direction", f"image + {carry}D * effect"
+        state = state.selectExpr(
+            *nodes.columns,
+            f"score + {step}D * ({direction}) as score",
+            f"residual - {step}D * ({effect}) as residual",
+            f"{direction} as direction",
+            f"{effect} as effect",
+        )
     raise ArithmeticError(f"PageRank did not reach a tolerance of {tolerance}")
 
 

@@ -1,54 +1,68 @@
 """Row-level joins to a dimension that hold up when one key owns much of the table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.sources.scratch import checkpoint
 
-ROWS_PER_TASK = 250_000
+# Pieces of a hot key are much smaller than a task, so that hashing deals them out evenly.
+ROWS_PER_SALT = 20_000
 # Only the heaviest keys are spread, which bounds their broadcast. All others are joined unsalted.
 _SALTED_KEYS = 10_000
-_MOST_SALTS = 20_000
+_MOST_SALTS = 100_000
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that may be broadcast: the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether Spark's size estimate of a frame is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    """Whether Spark's size estimate of a frame is within the :func:`broadcast_limit`."""
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= broadcast_limit(frame.sparkSession)
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """Join facts to a table with unique keys: by broadcast if it is small enough, otherwise salted.
+def lookup(
+    facts: DataFrame, dimension: DataFrame, key: str, how: str = "left", spread_by: str | None = None
+) -> DataFrame:
+    """Join facts to a table with unique keys: by broadcast if it is small enough, else by :func:`salted_join`.
 
-    ``how`` is "left", "inner" or "left_semi".
+    ``how`` is "left", "inner" or "left_semi". The columns of ``facts`` come first, in their order.
     """
     if fits_broadcast(dimension):
-        return facts.join(F.broadcast(dimension), key, how)
-    return salted_join(facts, dimension, key, how)
+        joined = facts.join(F.broadcast(dimension), key, how)
+    else:
+        joined = salted_join(facts, dimension, key, how, spread_by)
+    return joined.selectExpr(*(f"`{name}`" for name in dict.fromkeys([*facts.columns, *joined.columns])))
 
 
 def salted_join(
-    facts: DataFrame, dimension: DataFrame, key: str, how: str = "left", rows_per_task: int = ROWS_PER_TASK
+    facts: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    how: str = "left",
+    spread_by: str | None = None,
+    rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
     """A shuffle join that spreads each hot key, null included, over as many tasks as its rows need.
 
-    A pass over the key column finds the hot keys. Their facts take a salt from the partition they sit in,
-    which parts even identical rows and is the same when a task is retried. Their dimension rows are
-    repeated once per salt.
+    A pass over the key column finds the hot keys, whose dimension rows are repeated once per salt. Their
+    facts take a salt from ``spread_by``, by default the first column, and from the partition they sit in.
+    That parts even identical rows, and is the same when a task is retried.
     """
     hot = checkpoint(
         facts.groupBy(F.col(key).alias("_hot_key"))
         .count()
-        .where(F.col("count") > rows_per_task)
+        .where(F.col("count") > rows_per_salt)
         .orderBy(F.desc("count"))
         .limit(_SALTED_KEYS)
-        .selectExpr("_hot_key", f"cast(least(ceil(count / {rows_per_task}), {_MOST_SALTS}) as int) as _salts")
+        .selectExpr("_hot_key", f"least(ceil(count / {rows_per_salt}), {_MOST_SALTS}) as _salts")
     )
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
         marked = side.join(F.broadcast(hot), F.col(key).eqNullSafe(F.col("_hot_key")), "left")
         return marked.fillna(1, "_salts").select(*side.columns, F.expr(salt).alias("_salt"))
 
-    spread = salted(facts, "pmod(spark_partition_id(), _salts)")
+    spread = salted(facts, f"pmod(xxhash64(spark_partition_id(), `{spread_by or facts.columns[0]}`), _salts)")
     repeated = salted(dimension, "explode(sequence(0, _salts - 1))")
     return spread.join(repeated, [key, "_salt"], how).drop("_salt")

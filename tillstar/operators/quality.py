@@ -191,7 +191,7 @@ def conflicting_resends(raw: DataFrame) -> DataFrame:
         "resent",
     )
     versions = (
-        lookup(raw, resent, key, "left_semi")
+        lookup(raw, resent, key, "left_semi", spread_by="received_at")
         .groupBy(key, *compared)
         .agg(F.expr("count(*) as copies"), F.expr("min(received_at) as since"), F.expr("max(received_at) as until"))
     )

@@ -46,7 +46,8 @@ def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def season(spark: SparkSession, data_dir: str) -> DataFrame:
     """The season of each sale."""
-    return _per_sale(spark, data_dir, "transaction_date").withColumn("season", dates.season(F.month("transaction_date")))
+    of_month = dates.season(F.month("transaction_date"))
+    return _per_sale(spark, data_dir, "transaction_date").withColumn("season", of_month)
 
 
 def profit_margin_pct(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,10 @@
 """Deliveries: CSV files handled line by line, so that a damaged line costs only itself."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
+from pyspark.sql.types import DateType, StructField
 
-from tillstar.functions.csv_fields import first_misshapen, split_fields, unquote
+from tillstar.functions.csv_fields import leading_well_formed, split_fields, unquote
 from tillstar.operators.frames import conform, stack
 from tillstar.operators.joins import lookup
 from tillstar.operators.ordering import running_totals
@@ -22,17 +20,30 @@ def read_delivery_files(spark: SparkSession, folder: str) -> DataFrame:
     )
     lines = materialize(running_totals(text, ["file_order"], {"line_id": F.lit(1)}).drop("file_order"), "lines")
     starts = materialize(lines.groupBy("file_name").agg(F.min("line_id").alias("first_line_id")), "files")
-    described = lookup(lines, starts, "file_name").withColumns(
+    described = lookup(lines, starts, "file_name", spread_by="line_id").withColumns(
         {"file_kind": F.regexp_extract("file_name", "^[a-z]*", 0), "line_no": F.expr("line_id - first_line_id + 1")}
     )
     return conform(described, DELIVERY_LINES)
 
 
-def _with_pinned(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+def _with_pinned(rows: DataFrame, /, **columns: Column) -> DataFrame:
     """Add costly columns through a one-row generator, so that Spark cannot repeat them in later filters."""
     return rows.select("*", F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items())))))
 
 
+def _value(index: int, column: StructField) -> Column:
+    """A field in its column's type; null if it is empty, out of range, or not among the well-formed ones."""
+    typed = f"try_cast(get(fields, {index}) as {column.dataType.simpleString()})"
+    return F.expr(f"if({index} < well_formed, {typed}, null)")
+
+
+def _misfit(index: int, column: StructField) -> Column:
+    """The reason and the column's name if its field has text but no value."""
+    reason = "bad_date" if isinstance(column.dataType, DateType) else "bad_number"
+    lost = f"{column.name} is null and get(fields, {index}) is not null"
+    return F.expr(f"if({lost}, array('{reason}', '{column.name}'), null)")
+
+
 def check_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
     """The data lines of one kind of file, with their values in the declared types and what is wrong with them.
 
@@ -40,26 +51,20 @@ def check_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
     and bad_date or bad_number for the leftmost field with the wrong form or range. ``column_name`` then
     names the column at fault.
     """
-    names, kinds = spec.delivered.names, [column.dataType for column in spec.delivered]
-    text, fields = F.col("line_text"), F.col("fields")
-    data = lines.where((F.col("file_kind") == spec.kind) & (F.col("line_no") > 1))
-    split = _with_pinned(data, {"fields": F.transform(split_fields(text), unquote)})
-
-    values = {name: F.expr(f"try_cast(get(fields, {i}) as {kinds[i].simpleString()})") for i, name in enumerate(names)}
-    typed = _with_pinned(split, {**values, "misshapen": first_misshapen(text, fields, kinds)})
-
-    lost = " ".join(f"when {name} is null and get(fields, {i}) is not null then {i}" for i, name in enumerate(names))
-    misfit = F.get(F.lit(names), F.expr(f"least(misshapen - 1, case {lost} end)"))
-    date_columns = [name for name, kind in zip(names, kinds) if isinstance(kind, DateType)]
-    wrong_layout, no_key = fields.isNull() | (F.size(fields) != len(names)), F.get(fields, 0).isNull()
-    fault = {
-        "reason": F.when(wrong_layout, "bad_layout")
-        .when(no_key, "missing_key")
-        .when(F.col("misfit").isin(date_columns), "bad_date")
-        .when(F.col("misfit").isNotNull(), "bad_number"),
-        "column_name": F.when(wrong_layout, None).when(no_key, spec.key).otherwise(F.col("misfit")),
-    }
-    return _with_pinned(typed, {"misfit": misfit}).withColumns(fault).drop("fields", "misshapen", "misfit")
+    schema, text, fields = spec.delivered, F.col("line_text"), F.col("fields")
+    rows = lines.where((F.col("file_kind") == spec.kind) & (F.col("line_no") > 1))
+    rows = _with_pinned(rows, fields=F.transform(split_fields(text), unquote))
+    rows = _with_pinned(rows, well_formed=leading_well_formed(text, fields, [column.dataType for column in schema]))
+    rows = _with_pinned(rows, **{column.name: _value(index, column) for index, column in enumerate(schema)})
+
+    first_fault = F.coalesce(
+        F.expr(f"if(fields is null or size(fields) != {len(schema)}, array('bad_layout', null), null)"),
+        F.expr(f"if(get(fields, 0) is null, array('missing_key', '{spec.key}'), null)"),
+        *(_misfit(index, column) for index, column in enumerate(schema)),
+    )
+    return _with_pinned(rows, fault=first_fault).selectExpr(
+        "* except (fields, well_formed, fault)", "fault[0] as reason", "fault[1] as column_name"
+    )
 
 
 def good_rows(checked: DataFrame) -> DataFrame:

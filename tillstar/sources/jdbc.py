@@ -4,7 +4,7 @@ import logging
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
-from urllib.parse import urlparse
+from urllib.parse import unquote, urlparse
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import DataType, StringType, StructType
 
 from tillstar.operators.dedupe import unseen
-from tillstar.operators.frames import conform, literal_table
+from tillstar.operators.frames import conform, literal_table, stack
 from tillstar.session import is_local
 from tillstar.sources.files import join
 from tillstar.sources.scratch import materialize, scratch_folder
@@ -22,20 +22,20 @@ log = logging.getLogger(__name__)
 
 URL_SETTING = "spark.tillstar.jdbc.url"
 
-_WRITE_ATTEMPTS = 3
-
 
 @dataclass(frozen=True)
 class Database:
     """How to reach a database and how hard to load it.
 
     ``properties`` are JDBC connection properties such as user and password. Like the URL, they are kept
-    out of the printed form. ``connections`` caps the parallel readers and writers of one table.
+    out of the printed form. Rows are sent ``batch_size`` at a time and committed after at most
+    ``batches_per_commit`` batches, over at most ``connections`` connections per table.
     """
 
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     batch_size: int = 1000
+    batches_per_commit: int = 50
     connections: int = 8
 
     def column_type(self, kind: DataType) -> str:
@@ -118,25 +118,31 @@ class DatabaseTable(InsertOnlyTable):
         return conform(reader.option("dbtable", self.name).load(), self.schema)
 
     def append(self, rows: DataFrame) -> int:
-        """Write the rows, each connection a range of keys.
+        """Stage the rows in files of one commit each, and send as many at a time as there are connections.
 
-        An executor that is lost just after its commit makes the retried task break the primary key.
-        Rows are therefore staged first, and after a failure only those still missing are sent again.
+        If the load fails, finished commits stay and open ones are rolled back.
         """
         self._create_if_missing()
-        staged = materialize(conform(rows, self.schema), self.name)
-        count, pending = staged.count(), staged
-        for attempt in range(1, _WRITE_ATTEMPTS + 1) if count else ():
-            ranges = pending.repartitionByRange(self.database.connections, self.key)
-            try:
-                write_jdbc(ranges.sortWithinPartitions(self.key), self.database, self.name)
-                break
-            except (Py4JJavaError, PySparkException):
-                if attempt == _WRITE_ATTEMPTS:
-                    raise
-                log.warning("writing %s failed; sending the rows that are still missing", self.name)
-                pending = materialize(unseen(staged, self.read(), self.key), self.name)
-        return count
+        in_key_order = conform(rows, self.schema).orderBy(self.key)
+        staged = materialize(in_key_order, self.name, self.database.batch_size * self.database.batches_per_commit)
+        files, reader = sorted(map(unquote, staged.inputFiles())), self.spark.read.schema(self.schema)
+        for start in range(0, len(files), self.database.connections):
+            commits = map(reader.parquet, files[start : start + self.database.connections])
+            self._send(stack(commits))
+        return staged.count()
+
+    def _send(self, rows: DataFrame, retries: int = 2) -> None:
+        """Write the rows, and after a failure those that are still missing.
+
+        An executor that is lost just after its commit makes the retried task break the primary key.
+        """
+        try:
+            write_jdbc(rows, self.database, self.name)
+        except (Py4JJavaError, PySparkException):
+            if not retries:
+                raise
+            log.warning("writing %s failed; sending the rows that are still missing", self.name)
+            self._send(materialize(unseen(rows, self.read(), self.key), self.name), retries - 1)
 
     def totals(self, **sums: str) -> DataFrame:
         """Computed by the database, so no rows are fetched."""

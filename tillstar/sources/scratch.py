@@ -35,12 +35,12 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def materialize(frame: DataFrame, label: str) -> DataFrame:
-    """Compute a frame now into a scratch table.
+def materialize(frame: DataFrame, label: str, rows_per_file: int = 0) -> DataFrame:
+    """Compute a frame now into a scratch table, in files of at most ``rows_per_file`` if that is given.
 
     This suits large results that are read several times: readers prune columns, and Spark knows the
     true size when it picks a join.
     """
     path = join(scratch_folder(frame.sparkSession, label), "rows")
-    frame.write.parquet(path)
+    frame.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)

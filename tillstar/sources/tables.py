@@ -15,12 +15,11 @@ from pyspark.sql.types import StructType
 
 from tillstar.operators.dedupe import dedupe_keep_first, insert_new, unseen
 from tillstar.operators.frames import conform, literal_table
-from tillstar.operators.joins import fits_broadcast
+from tillstar.operators.joins import broadcast_limit, fits_broadcast
 from tillstar.schemas import LONG, schema_of
 from tillstar.sources.files import Folder, join
 
-# This many 8-byte keys may be broadcast; a larger batch is matched to the stored keys by shuffle.
-_BROADCAST_KEYS = 1_000_000
+_KEY_BYTES = 8
 _COMMIT = "commit="
 _SNAPSHOT_MARK = "_SNAPSHOT"
 
@@ -76,7 +75,7 @@ class InsertOnlyTable(ABC):
         loading a little into a large table does not shuffle the table.
         """
         keys = self.read().select(self.key).where(F.col(self.key).between(extent.low, extent.high))
-        if extent.rows > _BROADCAST_KEYS or fits_broadcast(keys):
+        if extent.rows * _KEY_BYTES > broadcast_limit(self.spark) or fits_broadcast(keys):
             return keys
         return keys.join(F.broadcast(incoming.select(self.key)), self.key, "left_semi")
 

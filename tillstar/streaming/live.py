@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillstar.session import is_local
 from tillstar.sources.files import join
 from tillstar.sources.tables import AppendTable, UpsertTable
 
@@ -88,9 +89,13 @@ class StreamOutput:
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Apply the state settings that the session leaves open, just while a query starts and copies them."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    defaults = dict(_STATE_SETTINGS)
+    if is_local(spark):
+        # State partitions are never merged, and Spark's default of 200 would swamp a single machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:
