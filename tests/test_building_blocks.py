@@ -10,13 +10,14 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_same_table
+from tests.comparison import assert_same_table, run_sql
 from tests.tables import frame, rows_of, settings
 from tillstar.operators import graph, pairs
 from tillstar.operators.distributions import describe_counts, histogram
 from tillstar.operators.joins import fits_broadcast, lookup, salted_join
 from tillstar.operators.ordering import running_totals
 from tillstar.operators.rfm import rfm_scores
+from tillstar.queries import catalog, equivalent_sql
 
 
 @pytest.fixture(autouse=True)
@@ -146,6 +147,13 @@ def test_pair_totals_do_not_depend_on_which_baskets_are_multiplied(spark, monkey
     assert sorted(rows_of(found)) == sorted((*key, *sums) for key, sums in expected.items() if sums[0] >= min_baskets)
 
 
+@pytest.mark.parametrize("name", ["cross_sell_pairs", "approx_top_product_pairs", "frequent_product_sets"])
+def test_queries_are_exact_with_wide_baskets_and_salted_joins(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(pairs, "_ALWAYS_WIDE", 3)
+    query = catalog()[name]
+    assert_same_table(query(spark, awkward_dir), run_sql(awkward_dir, equivalent_sql(query)))
+
+
 def test_a_huge_basket_of_rare_products_is_not_expanded(spark):
     huge = spark.range(1).selectExpr("sequence(1L, 200000L) as product_id")
     small = spark.range(2).selectExpr("array(1L, 2L) as product_id")

@@ -12,6 +12,7 @@ from tillstar.operators.reports import report_pack
 from tillstar.plans import end_to_end
 from tillstar.queries import catalog, equivalent_sql
 from tillstar.queries.curation import clean_transactions
+from tillstar.sources.curated import Curated
 
 CURATED = {
     "transactions_cleaned": "clean_transactions",
@@ -32,10 +33,10 @@ def assert_saved(spark, data_dir: str, folder: Path, queries_by_table: dict[str,
 
 
 def test_a_run_redoes_only_the_stage_that_failed(spark, awkward_dir, tmp_path, monkeypatch):
-    command = ("run", "--input", awkward_dir, "--output", tmp_path, "--as-of", "2025-02-28")
+    command = ("run", "--input", awkward_dir, "--output", tmp_path, "--as-of", "2025-02-28", "--partition-by", "year")
 
-    def half_written(star, out_dir):
-        star.sales.limit(3).write.parquet(f"{out_dir}/transactions_cleaned")
+    def half_written(star, curated):
+        star.sales.limit(3).write.parquet(f"{curated.folder}/transactions_cleaned")
         raise RuntimeError("planted")
 
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="planted"):
@@ -46,7 +47,10 @@ def test_a_run_redoes_only_the_stage_that_failed(spark, awkward_dir, tmp_path, m
     assert run(*command) == 0
     assert finished == set(tmp_path.glob("warehouse/**/*")) | set(tmp_path.glob("reports/**/*"))
     assert_saved(spark, awkward_dir, tmp_path / "reports", {name: name for name in report_pack()})
-    assert_saved(spark, awkward_dir, tmp_path / "curated", CURATED)
+    for table, query in CURATED.items():
+        expected = run_sql(awkward_dir, equivalent_sql(catalog()[query]))
+        assert_same_table(Curated(spark, tmp_path / "curated").read(table), expected)
+    assert (tmp_path / "curated/master_dataset/year=2024").is_dir()
     panels = {
         "revenue_trends/month": "monthly_trend",
         "products/price_vs_profit": "price_vs_profit",

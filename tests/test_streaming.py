@@ -10,9 +10,10 @@ from tests.comparison import assert_same_table, run_sql
 from tests.tables import raw_row, raw_table, rows_of
 from tillstar.cli import main
 from tillstar.queries import equivalent_sql, streams
+from tillstar.sources.raw import read_input
 from tillstar.sources.tables import AppendTable, UpsertTable
 from tillstar.streaming import jobs
-from tillstar.streaming.feed import read_feed
+from tillstar.streaming.backfill import after_loading, backfill
 from tillstar.streaming.live import StreamOutput
 
 FIRST = [
@@ -52,7 +53,7 @@ def crash_after(monkeypatch, owner: type, method: str) -> None:
 
 def test_running_jobs_follow_the_feed(spark, inbox, tmp_path):
     output = StreamOutput(str(tmp_path / "live"), "200 milliseconds")
-    with jobs.load_sales(read_feed(spark, inbox), output) as sales:
+    with jobs.load_sales(jobs.read_feed(spark, inbox), output) as sales:
         with jobs.track_customers(sales.table.read_stream(), output) as customers:
 
             def after(name, rows):
@@ -73,7 +74,7 @@ def test_a_batch_replayed_after_a_crash_counts_once(spark, inbox, tmp_path, monk
     output = StreamOutput(str(tmp_path / "live"))
 
     def catch_up():
-        sales = jobs.load_sales(read_feed(spark, inbox), output).wait()
+        sales = jobs.load_sales(jobs.read_feed(spark, inbox), output).wait()
         return sorted(rows_of(jobs.track_baskets(sales.read_stream(), output).wait().read()))
 
     land(inbox, "first", FIRST)
@@ -102,7 +103,15 @@ def test_the_stream_command_keeps_every_table_and_sets_late_sales_aside(spark, a
 
 
 @pytest.mark.parametrize("deliveries", [1, 6])
-def test_batch_boundaries_do_not_matter(spark, awkward_dir, monkeypatch, deliveries):
-    monkeypatch.setattr(streams, "DELIVERIES", deliveries)
-    query = streams.stream_basket_summary
-    assert_same_table(query(spark, awkward_dir), run_sql(awkward_dir, equivalent_sql(query)))
+def test_batch_boundaries_do_not_matter(spark, awkward_dir, tmp_path, deliveries):
+    raw = read_input(spark, awkward_dir, "raw_transactions")
+    days = backfill(raw, after_loading(jobs.track_baskets), str(tmp_path), deliveries)
+    assert_same_table(days.drop("lines"), run_sql(awkward_dir, equivalent_sql(streams.stream_basket_summary)))
+
+
+def test_an_interrupted_backfill_resumes(spark, awkward_dir, tmp_path, monkeypatch):
+    query = streams.stream_quality_monitor
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="planted"):
+        crash_after(patch, UpsertTable, "upsert")
+        query(spark, awkward_dir, tmp_path)
+    assert_same_table(query(spark, awkward_dir, tmp_path), run_sql(awkward_dir, equivalent_sql(query)))

@@ -19,13 +19,12 @@ from tillstar.plans.publishing import publish_reports
 from tillstar.queries import catalog
 from tillstar.session import build_session
 from tillstar.sources import csv, raw, sample_data
-from tillstar.sources.curated import read_curated
+from tillstar.sources.curated import Curated
 from tillstar.sources.delivery import read_delivery_files
 from tillstar.sources.jdbc import Database
 from tillstar.sources.outputs import save
 from tillstar.sources.warehouse import Warehouse
-from tillstar.streaming.feed import read_feed
-from tillstar.streaming.jobs import run_all
+from tillstar.streaming.jobs import read_feed, run_all
 from tillstar.streaming.live import StreamOutput
 
 log = logging.getLogger("tillstar")
@@ -43,6 +42,7 @@ _OPTIONS = {
     "--csv": {"action": "store_true", "help": "the input is a CSV export instead of Parquet tables"},
     "--as-of": {"type": date.fromisoformat, "help": "day on which store ages are taken (default: today)"},
     "--formatted": {"action": "store_true", "help": "also save copies with money and percentages as text"},
+    "--partition-by": {"nargs": "+", "default": (), "help": "columns to partition curated sales by, like year month"},
     "--stop-after": {"choices": STAGES, "default": STAGES[-1], "help": "last stage to run"},
     "--inbox": {"required": True, "help": "folder in which raw transactions land as Parquet files"},
     "--interval": {"help": "keep running at an interval such as '1 minute' (default: catch up and end)"},
@@ -106,12 +106,12 @@ def _analyze(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _dashboards(spark: SparkSession, args: Arguments) -> None:
     """Publish the five dashboards from a folder of curated tables."""
-    publish_dashboards(read_curated(spark, args.input).star, args.output)
+    publish_dashboards(Curated(spark, args.input).star(), args.output)
 
 
 def _run(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run warehouse, reports, curated tables and dashboards, skipping finished stages, and reconcile them."""
-    job = EndToEnd(spark, args.input, args.output, args.as_of)
+    job = EndToEnd(spark, args.input, args.output, args.as_of, args.partition_by)
     job.run(args.stop_after)
     return job.reconcile()
 
@@ -137,7 +137,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], DataFrame | None]
     "sql": (_sql, ("--warehouse", "statement")),
     "analyze": (_analyze, ("--input", "--csv", "--output")),
     "dashboards": (_dashboards, ("--input", "--output")),
-    "run": (_run, ("--input", "--output", "--as-of", "--stop-after")),
+    "run": (_run, ("--input", "--output", "--as-of", "--partition-by", "--stop-after")),
     "stream": (_stream, ("--inbox", "--input", "--output", "--interval")),
     "query": (_query, ("name", "--input", "--save-in")),
 }

@@ -5,9 +5,11 @@ from pyspark.sql import DataFrame
 from tillstar.operators import exploration, quality
 from tillstar.operators.baskets import basket_summary
 from tillstar.operators.cohorts import cohort_matrix
+from tillstar.operators.dedupe import first_sendings
 from tillstar.operators.frames import side_by_side
 from tillstar.operators.rfm import rfm_distribution, rfm_scores
-from tillstar.plans.curation import build_curated, first_sendings
+from tillstar.plans.curation import build_curated
+from tillstar.sources.curated import Curated
 from tillstar.sources.outputs import save, save_all
 from tillstar.star import Star
 
@@ -17,10 +19,10 @@ def clean_and_analyze(raw: Star, out_dir: str) -> DataFrame:
 
     Repeats are removed once, on the way into the curated tables, which all analyses then read.
     """
-    curated = build_curated(first_sendings(raw), out_dir)
-    sales, master = curated.star.sales, curated.master
+    curated = build_curated(first_sendings(raw), Curated(raw.sales.sparkSession, out_dir))
+    sales, master = curated.read("transactions_cleaned"), curated.master()
     saved = save_all(
-        sales.sparkSession,
+        curated.spark,
         {
             "rfm_distribution": lambda: rfm_distribution(save(rfm_scores(sales), out_dir, "rfm_scores")),
             "audit_data_quality": lambda: quality.audit(raw.sales, sales),

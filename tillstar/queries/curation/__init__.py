@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from tillstar.functions import dates, features
 from tillstar.operators import cleaning, dedupe, entities, pricing
-from tillstar.plans.curation import build_curated, first_sendings, write_cleaned_transactions
+from tillstar.plans.curation import build_curated, write_cleaned_transactions
 from tillstar.queries import output_folder
 from tillstar.schemas import MASTER_DATASET, SALES, TRANSACTIONS_CLEANED
-from tillstar.sources import curated
+from tillstar.sources.curated import Curated
 from tillstar.sources.raw import read_input, read_raw, read_sales
 from tillstar.sources.scratch import materialize
 from tillstar.star import Star
@@ -80,9 +80,9 @@ def transaction_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_transactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save transactions_cleaned, with a report of the repeats removed, and return it."""
-    raw = read_input(spark, data_dir, "raw_transactions")
-    cleaned, _ = write_cleaned_transactions(raw, output_folder(spark, out_dir))
-    return cleaned
+    curated = Curated(spark, output_folder(spark, out_dir))
+    write_cleaned_transactions(read_input(spark, data_dir, "raw_transactions"), curated)
+    return curated.read("transactions_cleaned")
 
 
 def customer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,13 +110,13 @@ def master_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_master_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save the five curated tables, and return each stored sale's keys, money and dimension attributes."""
-    master = build_curated(first_sendings(read_raw(spark, data_dir)), output_folder(spark, out_dir)).master
+    curated = Curated(spark, output_folder(spark, out_dir))
+    master = build_curated(dedupe.first_sendings(read_raw(spark, data_dir)), curated).master()
     own = ("transaction_id", "transaction_date", "store_id", "customer_id", "product_id", "total_amount", "profit")
     return master.select(*own, *MASTER_DATASET.names[len(TRANSACTIONS_CLEANED) :])
 
 
 def read_curated(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save the curated tables as CSV, for tools that need it, and return the master dataset read from there."""
-    out_dir = output_folder(spark, out_dir)
-    build_curated(first_sendings(read_raw(spark, data_dir)), out_dir, csv=True)
-    return curated.read_curated(spark, out_dir, csv=True).master
+    curated = Curated(spark, output_folder(spark, out_dir), csv=True)
+    return build_curated(dedupe.first_sendings(read_raw(spark, data_dir)), curated).master()

@@ -5,8 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.operators import reports
+from tillstar.operators.dedupe import first_sendings
 from tillstar.operators.frames import conform
-from tillstar.plans.curation import first_sendings
 from tillstar.plans.publishing import publish_reports
 from tillstar.queries import output_folder
 from tillstar.schemas import SALES

@@ -1,10 +1,10 @@
 """The streaming jobs, run over the stored export as if it were arriving now.
 
 The export lands in a few deliveries, in order of arrival. After each, the job is started from its
-checkpoint, catches up and stops. What is returned is its stored table at the end. ``out_dir`` must be new.
+checkpoint, catches up and stops. What is returned is its stored table at the end.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,25 +13,14 @@ from tillstar.queries import output_folder
 from tillstar.schemas import SALES
 from tillstar.sources.raw import read_input
 from tillstar.streaming import jobs
-from tillstar.streaming.feed import read_feed, replay
-from tillstar.streaming.live import Live, StreamOutput
+from tillstar.streaming.backfill import Job, after_loading, backfill
 
 DELIVERIES = 3
 
-Job = Callable[[DataFrame, StreamOutput], Live]
-
 
 def _replayed(spark: SparkSession, data_dir: str, out_dir: str | None, job: Job, columns: Sequence[str]) -> DataFrame:
     raw = read_input(spark, data_dir, "raw_transactions").select("transaction_id", *columns, "received_at")
-    output = StreamOutput(output_folder(spark, out_dir))
-    for _ in replay(raw, output.path("inbox"), DELIVERIES):
-        table = job(read_feed(spark, output.path("inbox"), raw.schema), output).wait()
-    return table.read()
-
-
-def _on_sales(view: Job) -> Job:
-    """A job that loads the feed's new sales and then lets ``view`` catch up with them."""
-    return lambda feed, output: view(jobs.load_sales(feed, output).wait().read_stream(), output)
+    return backfill(raw, job, output_folder(spark, out_dir), DELIVERIES)
 
 
 def stream_warehouse_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -48,14 +37,14 @@ def stream_daily_store_close(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, grace_days: int = 2
 ) -> DataFrame:
     """Each store's trading days, with the sales that arrived after the close accounted for apart."""
-    job = _on_sales(partial(jobs.close_store_days, grace_days=grace_days))
+    job = after_loading(partial(jobs.close_store_days, grace_days=grace_days))
     return _replayed(spark, data_dir, out_dir, job, ["transaction_date", "store_id", "total_amount"])
 
 
 def stream_region_category_revenue(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The monthly grid of region by category, enriched from the store and product tables."""
     stores, products = read_input(spark, data_dir, "raw_stores"), read_input(spark, data_dir, "raw_products")
-    job = _on_sales(partial(jobs.track_region_categories, stores=stores, products=products))
+    job = after_loading(partial(jobs.track_region_categories, stores=stores, products=products))
     columns = ["transaction_date", "store_id", "product_id", "total_amount", "profit"]
     return _replayed(spark, data_dir, out_dir, job, columns)
 
@@ -63,10 +52,10 @@ def stream_region_category_revenue(spark: SparkSession, data_dir: str, out_dir:
 def stream_customer_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every buyer's lifetime value, purchase count and tenure."""
     columns = ["transaction_date", "customer_id", "total_amount"]
-    return _replayed(spark, data_dir, out_dir, _on_sales(jobs.track_customers), columns).drop("first_purchase")
+    return _replayed(spark, data_dir, out_dir, after_loading(jobs.track_customers), columns).drop("first_purchase")
 
 
 def stream_basket_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The number and sizes of each day's baskets."""
     columns = ["transaction_date", "customer_id"]
-    return _replayed(spark, data_dir, out_dir, _on_sales(jobs.track_baskets), columns).drop("lines")
+    return _replayed(spark, data_dir, out_dir, after_loading(jobs.track_baskets), columns).drop("lines")

@@ -1,19 +1,26 @@
 """Published results: Parquet tables saved by name in an output folder."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillstar.session import run_together
 from tillstar.sources.files import join
 
 
-def save(frame: DataFrame, out_dir: str, name: str) -> DataFrame:
+def save(frame: DataFrame, out_dir: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a table in place of its earlier version, and return it as read back."""
     path = join(out_dir, name)
-    frame.write.mode("overwrite").parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    frame.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", list(partition_by))
+    return read_saved(frame.sparkSession, out_dir, name, frame.schema)
+
+
+def read_saved(spark: SparkSession, out_dir: str, name: str, schema: StructType) -> DataFrame:
+    """The columns of ``schema`` from a saved table, in that order even if some are partition columns."""
+    table = spark.read.schema(schema).parquet(join(out_dir, name))
+    return table if table.columns == schema.names else table.select(*schema.names)
 
 
 def save_all(

@@ -7,8 +7,9 @@ None of the jobs has a watermark: a sale counts whenever it arrives, so no row m
 from contextlib import ExitStack
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillstar.functions.dates import utc_date
 from tillstar.operators.baskets import BASKET, basket_sizes
@@ -16,7 +17,7 @@ from tillstar.operators.entities import buyer_totals
 from tillstar.operators.frames import stack
 from tillstar.operators.quality import daily_faults
 from tillstar.operators.totals import summarize_known
-from tillstar.schemas import DATE, DOUBLE, LONG, SALES, TIMESTAMP, schema_of
+from tillstar.schemas import DATE, DOUBLE, LONG, RAW_TRANSACTIONS, SALES, TIMESTAMP, schema_of
 from tillstar.sources.tables import AppendTable, UpsertTable
 from tillstar.streaming.live import Live, StreamOutput, await_all
 
@@ -33,6 +34,11 @@ _DAILY_BASKETS = schema_of(
 )
 
 
+def read_feed(spark: SparkSession, inbox: str, schema: StructType = RAW_TRANSACTIONS) -> DataFrame:
+    """The feed: Parquet files that land, in order of arrival, at any depth of ``inbox``."""
+    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(str(inbox))
+
+
 def load_sales(feed: DataFrame, output: StreamOutput) -> Live:
     """Insert the earliest row of each new transaction id into fact_sales, with the columns the feed has.
 
