@@ -119,6 +119,16 @@ def test_from_sample_data_to_reports(spark, tmp_path, capsys):
     assert run("load", "--input", delivery, "--csv", "--warehouse", warehouse) == 1
 
 
+def test_files_that_are_not_earlier_output_are_never_replaced(spark, awkward_dir, tmp_path):
+    (tmp_path / "critical_nulls").mkdir()
+    kept = [tmp_path / "products.csv", tmp_path / "critical_nulls/notes.txt"]
+    for path in kept:
+        path.write_text("someone's own file")
+    assert run("export", "--input", awkward_dir, "--output", tmp_path) == 1
+    assert run("query", "critical_nulls", "--input", awkward_dir, "--save-in", tmp_path) == 1
+    assert all(path.read_text() == "someone's own file" for path in kept)
+
+
 def test_saving_a_ready_made_query(spark, awkward_dir, tmp_path):
     assert run("query", "orphan_keys", "--input", awkward_dir, "--save-in", tmp_path) == 0
     assert_saved(spark, awkward_dir, tmp_path, {"orphan_keys": "orphan_keys"})

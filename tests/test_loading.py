@@ -50,16 +50,16 @@ def failing_at(rows, condition: str, column: str):
     return rows.withColumn(column, F.when(F.expr(condition), F.raise_error("planted")).otherwise(F.col(column)))
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, 100])
+@pytest.mark.parametrize("broadcast_bytes", [0, 8, 16, 100])
 def test_stored_rows_win_and_so_does_the_first_of_a_batch(spark, tmp_path, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(tables, "broadcast_limit", lambda spark: broadcast_bytes)
     monkeypatch.setattr(tables, "fits_broadcast", lambda keys: False)
     table = AppendTable(spark, tmp_path, StructType.fromDDL(NOTES))
     table.insert_new(frame(spark, NOTES, [(1, None), (9, "stored")]))
-    batch = frame(spark, f"{NOTES}, line_id int", [(1, "fills a null", 1), (2, "a later line", 3), (2, "first", 2)])
+    batch = frame(spark, f"{NOTES}, line_id int", [(1, "fills a null", 1), (-2, "later", 3), (-2, "first", 2)])
     assert table.insert_new(batch) == (3, 1)
     assert table.insert_new(batch) == (3, 0)
-    assert sorted(rows_of(table.read())) == [(1, None), (2, "first"), (9, "stored")]
+    assert sorted(rows_of(table.read())) == [(-2, "first"), (1, None), (9, "stored")]
     assert [path.name for path in sorted(tmp_path.iterdir())] == ["commit=0000000001", "commit=0000000002"]
 
 
@@ -71,7 +71,7 @@ def test_rows_without_a_key_are_refused(spark, tmp_path):
 
 
 def test_upserts_replace_rows_once_across_snapshots(spark, tmp_path):
-    table = UpsertTable(spark, tmp_path, StructType.fromDDL(NOTES), ["id"], snapshot_every=2)
+    table = UpsertTable(spark, tmp_path, StructType.fromDDL(NOTES), ["id"], min_changes=2)
     expected = {}
     for commit, changes in enumerate([{1: "a", None: "n"}, {2: "b", None: "m"}, {1: None}, {}, {2: "c"}, {3: "d"}], 1):
         assert table.upsert(frame(spark, NOTES, list(changes.items())), commit)
@@ -79,6 +79,26 @@ def test_upserts_replace_rows_once_across_snapshots(spark, tmp_path):
         assert sorted(rows_of(table.read()), key=str) == sorted(expected.items(), key=str)
     assert not table.upsert(frame(spark, NOTES, [(1, "replayed")]), 6)
     assert dict(rows_of(table.read())) == expected
+    assert sorted(mark.parent.name[-1] for mark in tmp_path.glob("*/_SNAPSHOT")) == ["1", "4"]
+    with pytest.raises(ValueError, match="is at commit 6"):
+        table.upsert(frame(spark, NOTES, [(1, "from a stream that lost its checkpoint")]), 1)
+
+
+def test_small_upserts_do_not_rewrite_a_large_table(spark, tmp_path):
+    table = UpsertTable(spark, tmp_path, StructType.fromDDL(NOTES), ["id"], min_changes=1)
+    table.upsert(spark.range(5000).selectExpr("id", "md5(string(id)) as note"), 1)
+    for commit in (2, 3, 4):
+        table.upsert(frame(spark, NOTES, [(commit, "changed")]), commit)
+    assert spark.read.parquet(str(tmp_path)).count() == 5003 and table.read().count() == 5000
+
+
+def test_a_batch_is_matched_against_nearby_keys_only(spark, tmp_path):
+    table = AppendTable(spark, tmp_path, StructType.fromDDL(NOTES))
+    table.insert_new(spark.range(100_000).selectExpr("id", "'stored' as note"))
+    batch = spark.range(99_990, 101_000).union(spark.range(5, 6)).selectExpr("id", "'sent' as note")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 800}):
+        assert table.keys_near(batch, tables.Extent(1011, 5, 100_999)).count() < 200
+        assert table.insert_new(batch) == (1011, 1000)
 
 
 def test_a_failed_table_does_not_stop_the_others(spark, awkward_dir, tmp_path):
@@ -149,6 +169,15 @@ def test_an_export_reads_back_exactly_and_a_rerun_replaces_it(spark, small_dir,
     assert spark.read.parquet(str(tmp_path / "summary")).first()[:4] == (20, 12, 40, 200)
 
 
+def test_a_file_without_line_breaks_in_its_fields_is_read_in_parallel(spark, tmp_path):
+    path = tmp_path / "notes.csv"
+    path.write_text("id,note\n" + "".join(f'{number},"a, b"\n' for number in range(2000)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 4096}):
+        notes = csv.read_csv_table(spark, path, StructType.fromDDL(NOTES), line_breaks=False)
+        assert sorted(rows_of(notes)) == [(number, "a, b") for number in range(2000)]
+        assert notes.select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_reading_foreign_csv(spark, tmp_path):
     path = tmp_path / "products.csv"
     path.write_bytes(",".join(PRODUCTS.names).encode() + b'\r\n1,"A, b","","",2.5\r\n')

@@ -161,7 +161,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         result = args.action(build_session(), args)
-    except (raw.InputError, loading.LoadError, ReconciliationError, ConnectionError) as error:
+    except (raw.InputError, loading.LoadError, ReconciliationError, ConnectionError, FileExistsError) as error:
         log.error("%s", error)
         return 1
     if result is not None:

@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tillstar.operators.frames import stack
 from tillstar.operators.joins import broadcast_limit
 from tillstar.sources.scratch import checkpoint, materialize
 
-# A node's id and one number.
-_NODE_BYTES = 16
+# The state of one node in PageRank is seven numbers.
+_NODE_BYTES = 56
 _MOST_ITERATIONS = 500
 
 
@@ -102,16 +101,16 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
 
 def _apply_system(state: DataFrame, arcs: DataFrame, damping: float, broadcast: bool) -> tuple[DataFrame, dict]:
     """Checkpoint the state with the ``image`` of its residual, and observe the sums that steer the next step."""
-    outflow = state.selectExpr("node as source", "residual / strength as rate")
-    flows = arcs.join(F.broadcast(outflow) if broadcast else outflow, "source")
+    shared = F.broadcast(state) if broadcast else state
+    inflows = (
+        arcs.join(shared.selectExpr("node as source", "residual / strength as rate"), "source")
+        .groupBy("node")
+        .agg(F.expr("sum(rate * weight) as inflow"))
+    )
     sums = Observation()
     advanced = checkpoint(
-        stack([state, flows.selectExpr("node", "rate * weight as inflow")])
-        .groupBy("node")
-        .agg(
-            *(F.expr(f"max({name}) as {name}") for name in state.columns if name != "node"),
-            (F.max("residual") - damping * F.sum("inflow")).alias("image"),
-        )
+        inflows.join(shared, "node")
+        .selectExpr("* except (inflow)", f"residual - {damping}D * inflow as image")
         .observe(
             sums,
             F.expr("max(abs(residual)) as worst"),

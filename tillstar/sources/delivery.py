@@ -9,21 +9,40 @@ from tillstar.operators.frames import conform, stack
 from tillstar.operators.joins import lookup
 from tillstar.operators.ordering import running_totals
 from tillstar.schemas import DELIVERY_LINES, STAR_TABLES, TableSpec
-from tillstar.sources.csv import with_file_order
 from tillstar.sources.scratch import materialize
 
 
 def read_delivery_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The numbered lines of the files in a folder, which are named like ``transactions_000002.csv``."""
-    text = with_file_order(spark.read.text(str(folder))).selectExpr(
-        "_metadata.file_name", "value as line_text", "file_order"
+    """The numbered lines of the files in a folder, which are named like ``transactions_000002.csv``.
+
+    Lines are numbered within each split of a file and offset by the sizes of the splits before it, so
+    a file of any size is read in parallel and the text is never sorted.
+    """
+    lines = materialize(
+        spark.read.text(str(folder)).selectExpr(
+            "monotonically_increasing_id() as row",
+            "struct(_metadata.file_name, _metadata.file_path, _metadata.file_block_start) as split",
+            "value as line_text",
+        ),
+        "lines",
+    )
+    sizes = lines.groupBy("split").agg(F.min("row").alias("first_row"), F.count("*").alias("size"))
+    offsets = materialize(
+        running_totals(sizes, ["split"], {"through": F.col("size")}).selectExpr(
+            "split",
+            "through - size - first_row + 1 as row_to_line_id",
+            "min(through - size) over (partition by split.file_path) as lines_before_file",
+        ),
+        "splits",
     )
-    lines = materialize(running_totals(text, ["file_order"], {"line_id": F.lit(1)}).drop("file_order"), "lines")
-    starts = materialize(lines.groupBy("file_name").agg(F.min("line_id").alias("first_line_id")), "files")
-    described = lookup(lines, starts, "file_name", spread_by="line_id").withColumns(
-        {"file_kind": F.regexp_extract("file_name", "^[a-z]*", 0), "line_no": F.expr("line_id - first_line_id + 1")}
+    numbered = lookup(lines, offsets, "split").selectExpr(
+        "row + row_to_line_id as line_id",
+        "split.file_name",
+        "regexp_extract(split.file_name, '^[a-z]*', 0) as file_kind",
+        "row + row_to_line_id - lines_before_file as line_no",
+        "line_text",
     )
-    return conform(described, DELIVERY_LINES)
+    return conform(numbered, DELIVERY_LINES)
 
 
 def _with_pinned(rows: DataFrame, /, **columns: Column) -> DataFrame:

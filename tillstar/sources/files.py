@@ -30,6 +30,10 @@ class Folder:
     def exists(self, *names: str) -> bool:
         return self._system.exists(self._locate(*names))
 
+    def size(self, name: str) -> int:
+        """The bytes in and below an entry."""
+        return self._system.getContentSummary(self._locate(name)).getLength()
+
     def names(self) -> list[str]:
         """The sorted names of the entries; none if the folder is missing."""
         entries = self._system.listStatus(self._locate()) if self.exists() else []

@@ -1,5 +1,6 @@
 """Published results: Parquet tables saved by name in an output folder."""
 
+import re
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
@@ -7,12 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillstar.session import run_together
-from tillstar.sources.files import join
+from tillstar.sources.files import Folder, join
+
+# Data files, hidden bookkeeping and partition folders.
+_SPARK_ENTRY = re.compile(r"part-|[_.]|\w+=")
+
+
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Raise ``FileExistsError`` if ``path`` holds anything but a table that Spark wrote, or part of one."""
+    if foreign := [name for name in Folder(spark, path).names() if not _SPARK_ENTRY.match(name)]:
+        raise FileExistsError(f"{path} is not earlier output and will not be replaced: it holds {foreign[0]}")
 
 
 def save(frame: DataFrame, out_dir: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a table in place of its earlier version, and return it as read back."""
     path = join(out_dir, name)
+    check_replaceable(frame.sparkSession, path)
     frame.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", list(partition_by))
     return read_saved(frame.sparkSession, out_dir, name, frame.schema)
 

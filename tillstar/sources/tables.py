@@ -18,8 +18,11 @@ from tillstar.operators.frames import conform, literal_table
 from tillstar.operators.joins import broadcast_limit, fits_broadcast
 from tillstar.schemas import LONG, schema_of
 from tillstar.sources.files import Folder, join
+from tillstar.sources.scratch import checkpoint
 
 _KEY_BYTES = 8
+# New ids mostly run consecutively, so a batch touches far fewer blocks of 64 keys than it has rows.
+_BLOCK_BITS = 6
 _COMMIT = "commit="
 _SNAPSHOT_MARK = "_SNAPSHOT"
 
@@ -71,13 +74,21 @@ class InsertOnlyTable(ABC):
     def keys_near(self, incoming: DataFrame, extent: Extent) -> DataFrame:
         """Stored keys that include all those found in ``incoming``.
 
-        The key range lets the scan skip stored data, and a small batch is matched by broadcast, so
-        loading a little into a large table does not shuffle the table.
+        The key range lets the scan skip stored data. If the blocks of keys that ``incoming`` touches are
+        few enough to broadcast, only those are kept, so loading a little into a large table does not
+        shuffle the table.
         """
         keys = self.read().select(self.key).where(F.col(self.key).between(extent.low, extent.high))
-        if extent.rows * _KEY_BYTES > broadcast_limit(self.spark) or fits_broadcast(keys):
+        most_blocks = broadcast_limit(self.spark) // _KEY_BYTES
+        if most_blocks <= 0 or fits_broadcast(keys):
             return keys
-        return keys.join(F.broadcast(incoming.select(self.key)), self.key, "left_semi")
+        block = F.shiftright(self.key, _BLOCK_BITS)
+        touched = incoming.select(block.alias("_block"))
+        if extent.rows > most_blocks:
+            touched = checkpoint(touched.distinct())
+            if touched.count() > most_blocks:
+                return keys
+        return keys.join(F.broadcast(touched), block == F.col("_block"), "left_semi")
 
     def _is_repeat(self, incoming: DataFrame, stored: DataFrame, extent: Extent) -> bool:
         """Whether all keys are stored, found without moving whole rows. Mostly the highest key says no."""
@@ -108,6 +119,9 @@ class _Commits:
     def last(self) -> int:
         return max(self.numbers(), default=0)
 
+    def size(self, number: int) -> int:
+        return self.folder.size(self.name(number))
+
     def read(self, numbers: Sequence[int]) -> DataFrame:
         """The rows of some commits, with the ``commit`` of each."""
         schema = schema_of(*self.schema, commit=LONG)
@@ -157,15 +171,16 @@ class AppendTable(InsertOnlyTable):
 class UpsertTable:
     """A Parquet table in which a later row replaces the earlier one of its key.
 
-    An upsert writes only the changed rows, and reading picks each key's latest. Every ``snapshot_every``
-    commits the whole table is written instead, after which older commits are no longer read.
+    An upsert writes only the changed rows, and reading picks each key's latest. Once there are
+    ``min_changes`` commits of changes and they outweigh the last snapshot, the whole table is written
+    instead, and older commits are no longer read. The work thus follows the changes, not the table.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], snapshot_every: int = 16
+        self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], min_changes: int = 16
     ) -> None:
         self.key = list(key)
-        self._snapshot_every = snapshot_every
+        self._min_changes = min_changes
         self._commits = _Commits(spark, path, schema)
 
     def last_commit(self) -> int:
@@ -181,21 +196,27 @@ class UpsertTable:
     def upsert(self, rows: DataFrame, commit: int) -> bool:
         """Store rows with distinct keys under a rising commit number.
 
-        Returns False, without evaluating ``rows``, if the table has reached that number already, so a
-        batch that is replayed after a crash is applied once.
+        Returns False, without evaluating ``rows``, if that is the number of the latest commit, so a batch
+        that is replayed after a crash is applied once.
         """
         live = self._live_commits()
-        if live and commit <= live[-1]:
+        if live and commit < live[-1]:
+            raise ValueError(f"{self._commits.folder.path} is at commit {live[-1]}, but its writer at {commit}")
+        if commit in live:
             return False
-        if 0 < len(live) < self._snapshot_every:
-            self._commits.write(rows, commit)
-            return True
-        if live:
+        if not live:
+            self._commits.write(rows, commit, _SNAPSHOT_MARK)
+        elif self._snapshot_due(*live):
             changes = conform(rows, self._commits.schema).withColumn("commit", F.lit(commit))
-            rows = self._latest(self._commits.read(live).unionByName(changes))
-        self._commits.write(rows, commit, _SNAPSHOT_MARK)
+            self._commits.write(self._latest(self._commits.read(live).unionByName(changes)), commit, _SNAPSHOT_MARK)
+        else:
+            self._commits.write(rows, commit)
         return True
 
+    def _snapshot_due(self, snapshot: int, *changes: int) -> bool:
+        size = self._commits.size
+        return len(changes) >= self._min_changes and sum(map(size, changes)) >= size(snapshot)
+
     def _latest(self, versions: DataFrame) -> DataFrame:
         return dedupe_keep_first(versions, self.key, [F.desc("commit")])
 
