@@ -9,12 +9,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.operators.pricing import priced_transactions
 from tillstar.plans import loading
 from tillstar.plans.analysis import clean_and_analyze
 from tillstar.plans.dashboards import publish_dashboards
 from tillstar.plans.end_to_end import STAGES, EndToEnd, ReconciliationError
-from tillstar.plans.export import export_star
+from tillstar.plans.export import export_star, export_till_lines
 from tillstar.plans.publishing import publish_reports
 from tillstar.queries import catalog
 from tillstar.session import build_session
@@ -64,14 +63,13 @@ def _warehouse(spark: SparkSession, place: str) -> Warehouse:
 
 def _generate(spark: SparkSession, args: Arguments) -> DataFrame:
     """Write a CSV export of a made-up shop chain."""
-    return export_star(sample_data.generate_star(spark, args.sales, args.customers, args.seed), args.output)[1]
+    return export_star(sample_data.generate_star(spark, args.sales, args.customers, args.seed), args.output).summary
 
 
 def _export(spark: SparkSession, args: Arguments) -> DataFrame:
     """Price the till lines and write them, with the dimensions, as a CSV export."""
-    tables = raw.read_raw(spark, args.input)
-    priced = priced_transactions(raw.read_input(spark, args.input, "till_lines"), tables.products)
-    return export_star(tables._replace(sales=priced), args.output)[1]
+    lines = raw.read_lines(spark, args.input, "till_lines")
+    return export_till_lines(lines, raw.read_raw(spark, args.input), args.output).summary
 
 
 def _load(spark: SparkSession, args: Arguments) -> None:

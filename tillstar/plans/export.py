@@ -1,9 +1,11 @@
 """Exporting the four base tables as CSV."""
 
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from tillstar.operators.pricing import priced_transactions
 from tillstar.operators.quality import dataset_summary
 from tillstar.schemas import STAR_TABLES, TableSpec
 from tillstar.session import run_together
@@ -12,11 +14,20 @@ from tillstar.sources.outputs import save
 from tillstar.star import Star
 
 
-def export_star(star: Star, out_dir: str) -> tuple[Star, DataFrame]:
-    """Replace the export in ``out_dir``. Returns its tables as read back, and its saved ``summary``.
+class Export(NamedTuple):
+    """An export's tables as read back, and the summary taken from them: what a receiver will find."""
 
-    The summary is taken from the written files, so it shows what a receiver will find in them.
-    """
+    tables: Star
+    summary: DataFrame
+
+
+def export_till_lines(till_lines: DataFrame, dimensions: Star, out_dir: str) -> Export:
+    """Price till lines and export them with the products, stores and customers of a star."""
+    return export_star(dimensions._replace(sales=priced_transactions(till_lines, dimensions.products)), out_dir)
+
+
+def export_star(star: Star, out_dir: str) -> Export:
+    """Replace the four CSV tables and their ``summary`` in ``out_dir``."""
     spark = star.sales.sparkSession
 
     def export(spec: TableSpec, table: DataFrame) -> DataFrame:
@@ -25,4 +36,4 @@ def export_star(star: Star, out_dir: str) -> tuple[Star, DataFrame]:
         return read_csv_table(spark, path, spec.delivered, verbatim=True)
 
     exported = Star(*run_together(spark, (partial(export, spec, table) for spec, table in zip(STAR_TABLES, star))))
-    return exported, save(dataset_summary(exported), out_dir, "summary")
+    return Export(exported, save(dataset_summary(exported), out_dir, "summary"))

@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.operators import dedupe, frames, quality
-from tillstar.operators.pricing import priced_transactions
 from tillstar.plans import loading
 from tillstar.plans.end_to_end import EndToEnd
-from tillstar.plans.export import export_star
+from tillstar.plans.export import export_till_lines
 from tillstar.queries import output_folder
 from tillstar.queries.reports import REPORTING_DAY
 from tillstar.schemas import CUSTOMERS, DIM_CUSTOMERS, FACT_SALES, SALES, TRANSACTIONS
@@ -20,7 +19,7 @@ from tillstar.sources.delivery import check_lines, good_rows, rejected_lines
 from tillstar.sources.files import join
 from tillstar.sources.jdbc import Database, configured_database
 from tillstar.sources.outputs import save
-from tillstar.sources.raw import read_input, read_raw, read_raw_table, read_sales, read_star
+from tillstar.sources.raw import read_input, read_lines, read_raw, read_raw_table, read_sales, read_star
 from tillstar.sources.scratch import checkpoint
 from tillstar.sources.warehouse import Warehouse
 
@@ -33,10 +32,8 @@ def generate_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_priced_transactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Price the till lines, export them and the dimensions as CSV, and return the transactions read back."""
-    raw = read_raw(spark, data_dir)
-    priced = priced_transactions(read_input(spark, data_dir, "till_lines"), raw.products)
-    exported, _ = export_star(raw._replace(sales=priced), output_folder(spark, out_dir))
-    return exported.sales
+    lines = read_lines(spark, data_dir, "till_lines")
+    return export_till_lines(lines, read_raw(spark, data_dir), output_folder(spark, out_dir)).tables.sales
 
 
 def write_csv_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -48,13 +45,13 @@ def write_csv_table(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def read_csv_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The good lines of the delivered transaction files as typed rows, repeats included."""
-    checked = check_lines(read_input(spark, data_dir, "delivery_lines"), FACT_SALES)
+    checked = check_lines(read_lines(spark, data_dir, "delivery_lines"), FACT_SALES)
     return good_rows(checked).select("file_name", *TRANSACTIONS.names)
 
 
 def quarantine_csv_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save the delivered lines that fail validation, each with its reason, as ``quarantine``."""
-    rejected = rejected_lines(read_input(spark, data_dir, "delivery_lines"))
+    rejected = rejected_lines(read_lines(spark, data_dir, "delivery_lines"))
     return save(rejected, output_folder(spark, out_dir), "quarantine")
 
 
@@ -65,7 +62,7 @@ def conform(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def insert_new(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the delivery: the sales that loading it would add."""
-    delivered = good_rows(check_lines(read_input(spark, data_dir, "delivery_lines"), FACT_SALES))
+    delivered = good_rows(check_lines(read_lines(spark, data_dir, "delivery_lines"), FACT_SALES))
     return frames.conform(dedupe.insert_new(read_sales(spark, data_dir), delivered, "transaction_id"), SALES)
 
 
@@ -87,7 +84,7 @@ def load_csv_delivery(spark: SparkSession, data_dir: str, out_dir: str | None =
     out_dir = output_folder(spark, out_dir)
     warehouse = Warehouse.in_folder(spark, out_dir)
     loading.require_loaded(loading.load_warehouse(warehouse, partial(read_raw_table, spark, data_dir)))
-    return loading.load_delivery(warehouse, read_input(spark, data_dir, "delivery_lines"), out_dir)
+    return loading.load_delivery(warehouse, read_lines(spark, data_dir, "delivery_lines"), out_dir)
 
 
 def insert_new_customers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -95,7 +92,7 @@ def insert_new_customers(spark: SparkSession, data_dir: str, out_dir: str | None
     table = Warehouse.in_folder(spark, output_folder(spark, out_dir)).table(DIM_CUSTOMERS)
     table.insert_new(read_input(spark, data_dir, "raw_customers"))
     earlier, last_commit = table.read(), table.last_commit()
-    table.insert_new(good_rows(check_lines(read_input(spark, data_dir, "delivery_lines"), DIM_CUSTOMERS)))
+    table.insert_new(good_rows(check_lines(read_lines(spark, data_dir, "delivery_lines"), DIM_CUSTOMERS)))
     added = table.read(after=last_commit)
     return earlier.withColumn("is_new", F.lit(False)).union(added.withColumn("is_new", F.lit(True)))
 

@@ -22,6 +22,16 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[name]).parquet(input_path(data_dir, name))
 
 
+def read_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """till_lines or delivery_lines, spread out if their files have fewer splits than the cluster has cores.
+
+    These lines become or come from CSV text, which costs far more per row than the shuffle does.
+    """
+    lines = read_input(spark, data_dir, name)
+    enough = lines.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+    return lines if enough else lines.repartition(lines.columns[0])
+
+
 def read_raw_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     """The raw table that one table of the warehouse is loaded from."""
     return read_input(spark, data_dir, spec.raw_name)
