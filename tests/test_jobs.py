@@ -120,8 +120,8 @@ def test_from_sample_data_to_reports(spark, tmp_path, capsys):
 
 
 def test_files_that_are_not_earlier_output_are_never_replaced(spark, awkward_dir, tmp_path):
-    (tmp_path / "critical_nulls").mkdir()
-    kept = [tmp_path / "products.csv", tmp_path / "critical_nulls/notes.txt"]
+    (tmp_path / "result").mkdir()
+    kept = [tmp_path / "products.csv", tmp_path / "result/notes.txt"]
     for path in kept:
         path.write_text("someone's own file")
     assert run("export", "--input", awkward_dir, "--output", tmp_path) == 1
@@ -129,6 +129,15 @@ def test_files_that_are_not_earlier_output_are_never_replaced(spark, awkward_dir
     assert all(path.read_text() == "someone's own file" for path in kept)
 
 
-def test_saving_a_ready_made_query(spark, awkward_dir, tmp_path):
-    assert run("query", "orphan_keys", "--input", awkward_dir, "--save-in", tmp_path) == 0
-    assert_saved(spark, awkward_dir, tmp_path, {"orphan_keys": "orphan_keys"})
+def test_saving_a_ready_made_query_and_its_tables(spark, awkward_dir, tmp_path):
+    for name in ("orphan_keys", "dashboard_revenue_trends"):
+        assert run("query", name, "--input", awkward_dir, "--save-in", tmp_path) == 0
+        assert_saved(spark, awkward_dir, tmp_path, {"result": name})
+    assert_saved(spark, awkward_dir, tmp_path, {"season": "season_revenue"})
+
+
+def test_the_help_says_what_each_query_does(capsys):
+    with pytest.raises(SystemExit):
+        run("query", "--help")
+    shown = capsys.readouterr().out
+    assert all(name in shown and query.__doc__ in shown for name, query in catalog().items())

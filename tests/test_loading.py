@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from tests.comparison import assert_same_table, run_sql
 from tests.tables import frame, rows_of, settings
-from tillstar.plans import loading
+from tillstar.plans import loading, stepwise
 from tillstar.plans.refresh import CustomerMetricsStore
 from tillstar.queries import equivalent_sql
 from tillstar.queries import loading as queries
@@ -117,21 +117,22 @@ def test_a_load_that_dies_within_a_commit_can_be_resumed(spark, raw, all_sales,
     table = AppendTable(spark, tmp_path, SALES)
     stored = []
     with pytest.raises(Exception, match="planted"):
-        stored.extend(loading.load_in_commits(table, failing_at(raw, "transaction_id = 1001", "quantity"), 3))
+        stored.extend(stepwise.load_in_commits(table, failing_at(raw, "transaction_id = 1001", "quantity"), 3))
     assert len(stored) == 2 and table.read().count() == spark.read.parquet(str(tmp_path)).count() == sum(stored)
 
     committed = data_files(tmp_path)
-    assert sum(loading.load_in_commits(AppendTable(spark, tmp_path, SALES), raw, 2)) == len(all_sales) - sum(stored)
+    assert sum(stepwise.load_in_commits(AppendTable(spark, tmp_path, SALES), raw, 2)) == len(all_sales) - sum(stored)
     assert committed.items() < data_files(tmp_path).items()
     assert_same_table(table.read(), all_sales)
-    assert not list(loading.load_in_commits(table, raw, 2))
+    assert not list(stepwise.load_in_commits(table, raw, 2))
 
 
 def test_loading_by_period_ends_like_a_single_load(spark, raw, all_sales, tmp_path):
     table = AppendTable(spark, tmp_path / "sales", SALES)
-    first = loading.load_by_period(table, raw.where("unix_seconds(received_at) < 1672531200"), tmp_path / "log", "year")
+    early = raw.where("received_at < '2023-01-01T00:00:00Z'")
+    first = stepwise.load_by_period(table, early, tmp_path / "log", "year")
     assert sorted(row.load_start.year for row in first.collect()) == [2021, 2022]
-    loading.load_by_period(table, raw, tmp_path / "log", "year")
+    stepwise.load_by_period(table, raw, tmp_path / "log", "year")
     assert_same_table(table.read(), all_sales)
     entries = [json.loads(path.read_text()) for path in sorted(tmp_path.glob("log/*.json"))]
     for original, repeated in zip(entries[:2], entries[2:4], strict=True):

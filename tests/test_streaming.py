@@ -89,12 +89,13 @@ def test_a_batch_replayed_after_a_crash_counts_once(spark, inbox, tmp_path, monk
 
 
 def test_the_stream_command_keeps_every_table_and_sets_late_sales_aside(spark, awkward_dir, inbox, tmp_path):
-    land(inbox, "all", SECOND + FIRST)
     live = tmp_path / "live"
-    assert main(["stream", "--inbox", str(inbox), "--input", awkward_dir, "--output", str(live)]) == 0
+    for name, rows in (("first", FIRST), ("second", SECOND)):
+        land(inbox, name, rows)
+        assert main(["stream", "--inbox", str(inbox), "--input", awkward_dir, "--output", str(live)]) == 0
 
     def stored(name, *columns):
-        return sorted(rows_of(spark.read.parquet(str(live / name)), *columns))
+        return sorted(rows_of(jobs.read_live(spark, live, name), *columns))
 
     assert stored("fact_sales", "transaction_id", "total_amount") == [(1, 10), (2, 5), (3, 20), (4, None)]
     assert stored("late_sales", "transaction_id") == [(3,), (4,)]

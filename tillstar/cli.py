@@ -1,6 +1,7 @@
 """Retail sales warehousing and analytics on Apache Spark."""
 
 import argparse
+import inspect
 import logging
 import os
 from collections.abc import Callable, Sequence
@@ -48,8 +49,8 @@ _OPTIONS = {
     "--sales": {"type": int, "default": 50_000, "help": "number of sales"},
     "--customers": {"type": int, "default": 5000, "help": "number of customers"},
     "--seed": {"type": int, "default": sample_data.SEED},
-    "--save-in": {"help": "folder in which to save the whole result"},
-    "name": {"choices": sorted(catalog()), "metavar": "name", "help": "one of %(choices)s"},
+    "--save-in": {"help": "folder for the whole result and for any tables that the query stores"},
+    "name": {"choices": sorted(catalog()), "metavar": "name", "help": "one of the queries listed below"},
     "statement": {"help": "SQL over fact_sales, dim_products, dim_stores and dim_customers"},
 }
 
@@ -122,8 +123,10 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
 
 def _query(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run one ready-made query on the input tables."""
-    result = catalog()[args.name](spark, args.input)
-    return save(result, args.save_in, args.name) if args.save_in else result
+    query = catalog()[args.name]
+    stores_tables = "out_dir" in inspect.signature(query).parameters
+    result = query(spark, args.input, out_dir=args.save_in) if stores_tables else query(spark, args.input)
+    return save(result, args.save_in, "result") if args.save_in else result
 
 
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], DataFrame | None], Sequence[str]]] = {
@@ -145,10 +148,13 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillstar", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, (action, options) in _COMMANDS.items():
-        command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
+        command = commands.add_parser(
+            name, help=action.__doc__, description=action.__doc__, formatter_class=argparse.RawDescriptionHelpFormatter
+        )
         command.set_defaults(action=action)
         for option in options:
             command.add_argument(option, **_OPTIONS[option])
+    commands.choices["query"].epilog = "\n".join(f"{name:32}{query.__doc__}" for name, query in catalog().items())
     return parser
 
 

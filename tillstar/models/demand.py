@@ -14,16 +14,15 @@ from tillstar.sources.scratch import checkpoint
 _YEAR = 365
 
 
-def _days(first: date, count: int) -> Column:
-    """A generator of ``count`` consecutive days."""
-    offsets = F.slice(F.sequence(F.lit(0), F.lit(count)), 1, count)
-    return F.explode(F.transform(offsets, lambda offset: F.date_add(F.lit(first), offset))).alias("day")
+def _days(first: date, last: date) -> Column:
+    """A generator of each ``day`` from ``first`` to ``last``; of none if ``last`` comes earlier."""
+    return F.explode(F.when(F.lit(first <= last), F.sequence(F.lit(first), F.lit(last)))).alias("day")
 
 
-def _calendar_features(cutoff: date, history_days: int) -> list[Column]:
+def _calendar_features(first: date, cutoff: date) -> list[Column]:
     """Weekdays, and with more than a year to tell them apart, months and a trend."""
     features = [F.expr(f"double(weekday(day) = {weekday})") for weekday in range(1, 7)]
-    if history_days > _YEAR:
+    if (cutoff - first).days >= _YEAR:
         features += [F.expr(f"double(month(day) = {month})") for month in range(2, 13)]
         features.append(F.datediff("day", F.lit(cutoff)) / _YEAR)
     return features
@@ -46,17 +45,17 @@ def category_demand(sales: DataFrame, products: DataFrame, horizon: int = 28, cu
     if latest is None:
         first = latest = date.today()
     cutoff = cutoff or latest - timedelta(horizon)
-    history, history_days = daily.where(F.col("day") <= cutoff), max((cutoff - first).days + 1, 0)
+    history = daily.where(F.col("day") <= cutoff)
 
-    every_day = sales.sparkSession.range(1).select(_days(first, history_days), F.lit(0).alias("sold"))
+    every_day = sales.sparkSession.range(1).select(_days(first, cutoff), F.lit(0).alias("sold"))
     chain = every_day.unionByName(history.drop("category")).groupBy("day").agg(F.sum("sold").alias("sold"))
-    expected = fit_glm(chain, _calendar_features(cutoff, history_days), F.col("sold"), "poisson", prior=F.lit(0.0))
+    expected = fit_glm(chain, _calendar_features(first, cutoff), F.col("sold"), "poisson", prior=F.lit(0.0))
 
     return (
         history.groupBy("category")
         .agg(F.sum("sold").alias("sold"))
         .select("category", ratio("sold", grand_total("sold")).alias("share"))
-        .select("*", _days(cutoff + timedelta(1), horizon))
+        .select("*", _days(cutoff + timedelta(1), cutoff + timedelta(horizon)))
         .join(daily, ["category", "day"], "left")
         .select(
             "category",

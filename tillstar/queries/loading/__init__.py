@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.operators import dedupe, frames, quality
-from tillstar.plans import loading
+from tillstar.plans import loading, stepwise
 from tillstar.plans.end_to_end import EndToEnd
 from tillstar.plans.export import export_till_lines
 from tillstar.queries import output_folder
@@ -101,8 +101,8 @@ def resume_interrupted_load(spark: SparkSession, data_dir: str, out_dir: str | N
     """Stop a load of the sales after the first of three commits, restart it, and return fact_sales."""
     warehouse = Warehouse.in_folder(spark, output_folder(spark, out_dir))
     raw = read_input(spark, data_dir, "raw_transactions")
-    next(loading.load_in_commits(warehouse.table(FACT_SALES), raw, commits=3), None)
-    list(loading.load_in_commits(warehouse.table(FACT_SALES), raw, commits=2))
+    next(stepwise.load_in_commits(warehouse.table(FACT_SALES), raw, commits=3), None)
+    list(stepwise.load_in_commits(warehouse.table(FACT_SALES), raw, commits=2))
     return warehouse.table(FACT_SALES).read()
 
 
@@ -110,7 +110,7 @@ def incremental_sales_load(spark: SparkSession, data_dir: str, out_dir: str | No
     """Load the sales quarter by quarter of their arrival, and return the log of what each load did."""
     out_dir = output_folder(spark, out_dir)
     table = Warehouse.in_folder(spark, out_dir).table(FACT_SALES)
-    return loading.load_by_period(table, read_input(spark, data_dir, "raw_transactions"), join(out_dir, "load_log"))
+    return stepwise.load_by_period(table, read_input(spark, data_dir, "raw_transactions"), join(out_dir, "load_log"))
 
 
 def load_relational_database(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:

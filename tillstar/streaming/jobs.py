@@ -18,12 +18,22 @@ from tillstar.operators.frames import stack
 from tillstar.operators.quality import daily_faults
 from tillstar.operators.totals import summarize_known
 from tillstar.schemas import DATE, DOUBLE, LONG, RAW_TRANSACTIONS, SALES, TIMESTAMP, schema_of
+from tillstar.sources.files import join
 from tillstar.sources.tables import AppendTable, UpsertTable
 from tillstar.streaming.live import Live, StreamOutput, await_all
 
 # Sales loaded from the feed keep their time of arrival, which the daily close goes by.
 LIVE_SALES = schema_of(*SALES, received_at=TIMESTAMP)
 
+# The tables of totals that the jobs keep, and their keys.
+KEYS = {
+    "daily_faults": ("received_date",),
+    "customer_metrics": ("customer_id",),
+    "region_category_revenue": ("month", "region", "category"),
+    "daily_store_close": ("store_id", "transaction_date"),
+    "daily_baskets": ("transaction_date",),
+}
+
 _DAILY_BASKETS = schema_of(
     transaction_date=DATE,
     baskets=LONG,
@@ -39,6 +49,16 @@ def read_feed(spark: SparkSession, inbox: str, schema: StructType = RAW_TRANSACT
     return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(str(inbox))
 
 
+def read_live(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The current rows of fact_sales, late_sales or a table of totals, also while its job is running."""
+    stored = spark.read.parquet(join(folder, name)).drop("commit")
+    return UpsertTable(spark, join(folder, name), stored.schema, KEYS[name]).read() if name in KEYS else stored
+
+
+def _keep_current(name: str, totals: DataFrame, output: StreamOutput) -> Live:
+    return output.upsert(totals, UpsertTable(totals.sparkSession, output.path(name), totals.schema, KEYS[name]), name)
+
+
 def load_sales(feed: DataFrame, output: StreamOutput) -> Live:
     """Insert the earliest row of each new transaction id into fact_sales, with the columns the feed has.
 
@@ -53,22 +73,24 @@ def load_sales(feed: DataFrame, output: StreamOutput) -> Live:
 
 def monitor_quality(feed: DataFrame, output: StreamOutput) -> Live:
     """Keep daily_faults: the rows received and their faults per day of arrival, repeats included."""
-    return output.keep_current(daily_faults(feed), "daily_faults", ["received_date"])
+    return _keep_current("daily_faults", daily_faults(feed), output)
 
 
 def track_customers(sales: DataFrame, output: StreamOutput) -> Live:
     """Keep customer_metrics: every buyer's lifetime value, purchases and tenure."""
-    return output.keep_current(buyer_totals(sales), "customer_metrics", ["customer_id"])
+    return _keep_current("customer_metrics", buyer_totals(sales), output)
 
 
 def track_region_categories(sales: DataFrame, output: StreamOutput, stores: DataFrame, products: DataFrame) -> Live:
     """Keep region_category_revenue by the month of the sale, however late it arrives."""
-    labelled = sales.join(stores.select("store_id", "region"), "store_id").join(
-        products.select("product_id", "category"), "product_id"
+    labelled = (
+        sales.join(stores.select("store_id", "region"), "store_id")
+        .join(products.select("product_id", "category"), "product_id")
+        .withColumn("month", F.trunc("transaction_date", "month"))
     )
-    key = ["month", "region", "category"]
-    grid = summarize_known(labelled.withColumn("month", F.trunc("transaction_date", "month")), *key)
-    return output.keep_current(grid.select(*key, "transactions", "revenue", "profit"), "region_category_revenue", key)
+    key = KEYS["region_category_revenue"]
+    grid = summarize_known(labelled, *key).select(*key, "transactions", "revenue", "profit")
+    return _keep_current("region_category_revenue", grid, output)
 
 
 def close_store_days(sales: DataFrame, output: StreamOutput, grace_days: int = 2) -> Live:
@@ -77,17 +99,16 @@ def close_store_days(sales: DataFrame, output: StreamOutput, grace_days: int = 2
     A day closes ``grace_days`` UTC days after its date. Later sales are totalled apart, so the figures
     of a closed day never change.
     """
-    key = ["store_id", "transaction_date"]
     dated = sales.where("transaction_date is not null").withColumn(
         "late", F.datediff(utc_date("received_at"), "transaction_date") > grace_days
     )
-    days = dated.groupBy(*key).agg(
+    days = dated.groupBy(*KEYS["daily_store_close"]).agg(
         F.expr("count_if(not late) as transactions"),
         F.expr("coalesce(sum(if(late, null, total_amount)), 0) as revenue"),
         F.expr("count_if(late) as late_transactions"),
         F.expr("coalesce(sum(if(late, total_amount, null)), 0) as late_revenue"),
     )
-    close = output.keep_current(days, "daily_store_close", key)
+    close = _keep_current("daily_store_close", days, output)
     late = dated.where("late").drop("late").writeStream.format("parquet").option("path", output.path("late_sales"))
     return Live(close.table, [*close.queries, output.start(sales.sparkSession, late, "late_sales")])
 
@@ -98,7 +119,7 @@ def track_baskets(sales: DataFrame, output: StreamOutput) -> Live:
     Spark keeps the size of every basket. Each batch brings the new sizes together with the lines that
     caused them, which tells the earlier sizes too, so a day is adjusted without revisiting its baskets.
     """
-    table = UpsertTable(sales.sparkSession, output.path("daily_baskets"), _DAILY_BASKETS, ["transaction_date"])
+    table = UpsertTable(sales.sparkSession, output.path("daily_baskets"), _DAILY_BASKETS, KEYS["daily_baskets"])
     lines = sales.dropna(subset=BASKET).select(*BASKET)
     changes = stack([basket_sizes(lines), lines.withColumn("added", F.lit(1))])
     return output.upsert(changes, table, "daily_baskets", partial(_adjusted_days, table))

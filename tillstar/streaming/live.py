@@ -81,10 +81,6 @@ class StreamOutput:
         writer = changes.writeStream.outputMode("update").foreachBatch(apply)
         return Live(table, [self.start(changes.sparkSession, writer, name)])
 
-    def keep_current(self, totals: DataFrame, name: str, key: Sequence[str]) -> Live:
-        """Mirror a streaming aggregation in the table ``name``."""
-        return self.upsert(totals, UpsertTable(totals.sparkSession, self.path(name), totals.schema, key), name)
-
 
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
