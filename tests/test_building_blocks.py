@@ -75,6 +75,16 @@ def test_running_totals_cross_partitions(spark):
     assert sorted(rows_of(ranked, "place", "id", "sum", "sum_overall")) == expected
 
 
+def test_results_survive_the_loss_of_all_shuffle_output(spark):
+    joined = salted_join(skewed_facts(spark), spark.range(300).toDF("key"), "key", rows_per_salt=50)
+    ranked = running_totals(joined, ["id"], {"place": F.lit(1)})
+    environment = spark.sparkContext._jsc.sc().env()
+    for _ in range(2):
+        assert sorted(row.id for row in joined.collect()) == list(range(6000))
+        assert sorted((row.id, row.place) for row in ranked.collect()) == list(enumerate(range(1, 6001)))
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+
 @pytest.mark.parametrize(
     "values",
     [[5.0], [1.0, 2.0, 3.0, 10.0, None], [3.0] * 9, [1e9 + n / 100 for n in range(102)] + [1e9] * 60],

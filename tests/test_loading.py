@@ -10,13 +10,14 @@ from pyspark.sql.types import StructType
 
 from tests.comparison import assert_same_table, run_sql
 from tests.tables import frame, rows_of, settings
+from tillstar import scratch
 from tillstar.plans import loading, stepwise
 from tillstar.plans.refresh import CustomerMetricsStore
 from tillstar.queries import equivalent_sql
 from tillstar.queries import loading as queries
 from tillstar.queries.customers import refresh_customer_metrics
 from tillstar.schemas import DIM_STORES, PRODUCTS, SALES, STAR_TABLES
-from tillstar.sources import csv, jdbc, scratch, tables
+from tillstar.sources import csv, jdbc, tables
 from tillstar.sources.delivery import read_delivery_files
 from tillstar.sources.raw import read_input, read_raw_table, read_star
 from tillstar.sources.tables import AppendTable, UpsertTable

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tillstar.models.regression import fit_glm
 from tillstar.operators.totals import summarize
+from tillstar.scratch import materialize
 from tillstar.session import run_together
-from tillstar.sources.scratch import materialize
 
 HORIZON_DAYS = 180
 

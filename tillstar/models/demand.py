@@ -9,7 +9,7 @@ from tillstar.functions.arithmetic import ratio
 from tillstar.models.regression import fit_glm
 from tillstar.operators.entities import with_category
 from tillstar.operators.frames import grand_total
-from tillstar.sources.scratch import checkpoint
+from tillstar.scratch import checkpoint
 
 _YEAR = 365
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.joins import lookup
-from tillstar.sources.scratch import checkpoint, materialize
+from tillstar.scratch import checkpoint, materialize
 
 # The most numbers that the model may hold, and so broadcast. A larger catalogue gets shorter vectors.
 _MODEL_CELLS = 32_000_000
@@ -119,10 +119,11 @@ def _best_unbought(histories: DataFrame, model: _Model, k: int) -> DataFrame:
 
     def choose(block: pa.RecordBatch) -> pa.RecordBatch:
         ids, profile, appeal = shared.value
-        breadth = block["bought"].value_lengths().to_numpy()
-        slots = np.searchsorted(ids, block["bought"].flatten().to_numpy())
-        scores = np.add.reduceat(profile[slots], np.cumsum(breadth) - breadth) @ appeal.T
-        scores[np.repeat(np.arange(len(block)), breadth), slots] = -np.inf
+        owners = np.repeat(np.arange(len(block)), block["bought"].value_lengths().to_numpy())
+        bought = np.zeros((len(block), len(ids)), bool)
+        bought[owners, np.searchsorted(ids, block["bought"].flatten().to_numpy())] = True
+        scores = bought @ profile @ appeal.T
+        scores[bought] = -np.inf
 
         wanted = min(k, len(ids))
         best = np.argpartition(scores, -wanted, axis=1)[:, -wanted:]

@@ -7,7 +7,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tillstar.sources.scratch import checkpoint
+from tillstar.scratch import checkpoint
 
 # Just enough of a penalty to keep constant or collinear features solvable.
 _RIDGE = 1e-4

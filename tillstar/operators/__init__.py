@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames. They know nothing of where tables are stored."""
+"""Transformations from DataFrames to DataFrames, wherever those come from.
+
+Most only build a plan. Those that read an intermediate result more than once compute it when called,
+into the shared scratch folder.
+"""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillstar.operators.joins import broadcast_limit
-from tillstar.sources.scratch import checkpoint, materialize
+from tillstar.scratch import checkpoint, materialize
 
 # The state of one node in PageRank is seven numbers.
 _NODE_BYTES = 56

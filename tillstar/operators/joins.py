@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.sources.scratch import checkpoint
+from tillstar.scratch import checkpoint
 
 # Pieces of a hot key are much smaller than a task, so that hashing deals them out evenly.
 ROWS_PER_SALT = 20_000

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.arithmetic import ColumnOrName
-from tillstar.sources.scratch import checkpoint
+from tillstar.scratch import checkpoint
 
 
 def running_totals(

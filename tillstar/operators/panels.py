@@ -24,7 +24,7 @@ from tillstar.operators.distributions import histogram, median_of
 from tillstar.operators.exploration import segment_totals
 from tillstar.operators.frames import grand_total, in_label_order, numbered
 from tillstar.operators.totals import summarize, summarize_known, zero_filled
-from tillstar.sources.scratch import checkpoint
+from tillstar.scratch import checkpoint
 
 MARGIN_TARGET_PCT = 35
 

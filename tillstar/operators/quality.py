@@ -15,7 +15,7 @@ from tillstar.operators.frames import side_by_side, stack
 from tillstar.operators.joins import lookup
 from tillstar.operators.totals import summarize, zero_filled
 from tillstar.schemas import DIMENSIONS, MONEY, STAR_TABLES
-from tillstar.sources.scratch import checkpoint, materialize
+from tillstar.scratch import checkpoint, materialize
 from tillstar.star import Star
 
 # The columns that no sale should lack, and those that should not be negative.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillstar.operators.frames import grand_total, numbered
 from tillstar.operators.ordering import running_totals
 from tillstar.operators.totals import summarize, zero_filled
-from tillstar.sources.scratch import materialize
+from tillstar.scratch import materialize
 
 _QUARTERS = (1, 2, 3)
 

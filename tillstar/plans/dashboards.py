@@ -10,14 +10,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.files import join
 from tillstar.operators import panels
 from tillstar.operators.frames import stack
 from tillstar.operators.joins import lookup
 from tillstar.operators.totals import member_totals, summarize, summarize_known
+from tillstar.scratch import checkpoint
 from tillstar.session import run_together
-from tillstar.sources.files import join
 from tillstar.sources.outputs import save_all
-from tillstar.sources.scratch import checkpoint
 from tillstar.star import Star
 
 Panels = Mapping[str, Callable[[DataFrame], DataFrame]]

@@ -6,11 +6,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from tillstar.files import join
 from tillstar.operators.frames import conform, stack
 from tillstar.operators.reports import format_report, report_pack
 from tillstar.operators.totals import summarize
 from tillstar.schemas import INT, LONG, TEXT, TOTAL, schema_of
-from tillstar.sources.files import join
 from tillstar.sources.outputs import save_all
 from tillstar.star import Star
 

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.files import join
 from tillstar.operators.entities import buyer_totals
 from tillstar.schemas import DATE, LONG, SALES, TOTAL, pick, schema_of
-from tillstar.sources.files import join
 from tillstar.sources.tables import AppendTable, UpsertTable
 
 _COUNTED = pick(SALES, "transaction_id", "transaction_date", "customer_id", "total_amount")

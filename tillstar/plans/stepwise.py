@@ -8,12 +8,12 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tillstar.files import Folder
 from tillstar.functions.dates import utc_date
 from tillstar.operators.dedupe import unseen
 from tillstar.schemas import DATE, LONG, TOTAL, schema_of
-from tillstar.sources.files import Folder
+from tillstar.scratch import scratch_folder
 from tillstar.sources.outputs import save
-from tillstar.sources.scratch import scratch_folder
 from tillstar.sources.tables import AppendTable, Extent, InsertOnlyTable
 
 LOAD_LOG = schema_of(

@@ -16,7 +16,7 @@ from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.sources.scratch import scratch_folder
+from tillstar.scratch import scratch_folder
 
 
 def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -8,9 +8,9 @@ from tillstar.operators import cleaning, dedupe, entities, pricing
 from tillstar.plans.curation import build_curated, write_cleaned_transactions
 from tillstar.queries import output_folder
 from tillstar.schemas import MASTER_DATASET, SALES, TRANSACTIONS_CLEANED
+from tillstar.scratch import materialize
 from tillstar.sources.curated import Curated
 from tillstar.sources.raw import read_input, read_raw, read_sales
-from tillstar.sources.scratch import materialize
 from tillstar.star import Star
 
 

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.files import join
 from tillstar.operators import dedupe, frames, quality
 from tillstar.plans import loading, stepwise
 from tillstar.plans.end_to_end import EndToEnd
@@ -14,13 +15,12 @@ from tillstar.plans.export import export_till_lines
 from tillstar.queries import output_folder
 from tillstar.queries.reports import REPORTING_DAY
 from tillstar.schemas import CUSTOMERS, DIM_CUSTOMERS, FACT_SALES, SALES, TRANSACTIONS
+from tillstar.scratch import checkpoint
 from tillstar.sources import csv, sample_data
 from tillstar.sources.delivery import check_lines, good_rows, rejected_lines
-from tillstar.sources.files import join
 from tillstar.sources.jdbc import Database, configured_database
 from tillstar.sources.outputs import save
 from tillstar.sources.raw import read_input, read_lines, read_raw, read_raw_table, read_sales, read_star
-from tillstar.sources.scratch import checkpoint
 from tillstar.sources.warehouse import Warehouse
 
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.operators import quality
+from tillstar.scratch import materialize
 from tillstar.sources.raw import read_input, read_raw, read_sales, read_star
-from tillstar.sources.scratch import materialize
 
 
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:

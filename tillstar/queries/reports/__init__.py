@@ -10,8 +10,8 @@ from tillstar.operators.frames import conform
 from tillstar.plans.publishing import publish_reports
 from tillstar.queries import output_folder
 from tillstar.schemas import SALES
+from tillstar.scratch import materialize
 from tillstar.sources.raw import read_raw, read_star
-from tillstar.sources.scratch import materialize
 
 # The day on which store ages are taken unless the caller names another, so that results are repeatable.
 REPORTING_DAY = date(2025, 2, 28)

@@ -7,8 +7,8 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstar.files import Folder, join
 from tillstar.session import is_local
-from tillstar.sources.files import Folder, join
 
 
 def shared_folder(spark: SparkSession) -> str:

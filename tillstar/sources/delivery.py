@@ -9,7 +9,7 @@ from tillstar.operators.frames import conform, stack
 from tillstar.operators.joins import lookup
 from tillstar.operators.ordering import running_totals
 from tillstar.schemas import DELIVERY_LINES, STAR_TABLES, TableSpec
-from tillstar.sources.scratch import materialize
+from tillstar.scratch import materialize
 
 
 def read_delivery_files(spark: SparkSession, folder: str) -> DataFrame:

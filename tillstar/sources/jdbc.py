@@ -11,11 +11,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import DataType, StringType, StructType
 
+from tillstar.files import join
 from tillstar.operators.dedupe import unseen
 from tillstar.operators.frames import conform, literal_table, stack
+from tillstar.scratch import materialize, scratch_folder
 from tillstar.session import is_local
-from tillstar.sources.files import join
-from tillstar.sources.scratch import materialize, scratch_folder
 from tillstar.sources.tables import InsertOnlyTable
 
 log = logging.getLogger(__name__)
@@ -45,7 +45,8 @@ class Database:
         return kind.simpleString()
 
     def reader(self, spark: SparkSession) -> DataFrameReader:
-        return spark.read.format("jdbc").options(url=self.url, fetchsize=10 * self.batch_size, **self.properties)
+        reader = spark.read.format("jdbc").options(url=self.url, fetchsize=10 * self.batch_size)
+        return reader.options(**self.properties)
 
     @contextmanager
     def connect(self, spark: SparkSession) -> Iterator:

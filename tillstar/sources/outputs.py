@@ -7,8 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillstar.files import Folder, join
 from tillstar.session import run_together
-from tillstar.sources.files import Folder, join
 
 # Data files, hidden bookkeeping and partition folders.
 _SPARK_ENTRY = re.compile(r"part-|[_.]|\w+=")

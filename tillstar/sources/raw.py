@@ -3,9 +3,9 @@
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstar.files import join
 from tillstar.operators.dedupe import first_values
 from tillstar.schemas import DIMENSIONS, INPUT_TABLES, STAR_TABLES, TableSpec
-from tillstar.sources.files import join
 from tillstar.star import Star
 
 

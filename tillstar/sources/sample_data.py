@@ -14,7 +14,7 @@ from tillstar.operators.frames import conform, literal_table
 from tillstar.operators.ordering import running_totals
 from tillstar.operators.pricing import price_lines, raw_calendar
 from tillstar.schemas import CUSTOMERS, PRODUCTS, STORES, TRANSACTIONS, pick
-from tillstar.sources.scratch import materialize
+from tillstar.scratch import materialize
 from tillstar.star import Star
 
 # The sample chain: its seed, trading period, product range, regions, segments and means of payment.

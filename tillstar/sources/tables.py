@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillstar.files import Folder, join
 from tillstar.operators.dedupe import dedupe_keep_first, insert_new, unseen
 from tillstar.operators.frames import conform, literal_table
 from tillstar.operators.joins import broadcast_limit, fits_broadcast
 from tillstar.schemas import LONG, schema_of
-from tillstar.sources.files import Folder, join
-from tillstar.sources.scratch import checkpoint
+from tillstar.scratch import checkpoint
 
 _KEY_BYTES = 8
 # New ids mostly run consecutively, so a batch touches far fewer blocks of 64 keys than it has rows.

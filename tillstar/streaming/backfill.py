@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.sources.files import Folder, join
+from tillstar.files import Folder, join
 from tillstar.streaming.jobs import load_sales, read_feed
 from tillstar.streaming.live import Live, StreamOutput
 

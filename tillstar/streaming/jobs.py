@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillstar.files import join
 from tillstar.functions.dates import utc_date
 from tillstar.operators.baskets import BASKET, basket_sizes
 from tillstar.operators.entities import buyer_totals
@@ -18,7 +19,6 @@ from tillstar.operators.frames import stack
 from tillstar.operators.quality import daily_faults
 from tillstar.operators.totals import summarize_known
 from tillstar.schemas import DATE, DOUBLE, LONG, RAW_TRANSACTIONS, SALES, TIMESTAMP, schema_of
-from tillstar.sources.files import join
 from tillstar.sources.tables import AppendTable, UpsertTable
 from tillstar.streaming.live import Live, StreamOutput, await_all
 

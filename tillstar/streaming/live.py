@@ -7,8 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillstar.files import join
 from tillstar.session import is_local
-from tillstar.sources.files import join
 from tillstar.sources.tables import AppendTable, UpsertTable
 
 # Customers and baskets are never forgotten, so their state belongs on disk rather than on the heap.
