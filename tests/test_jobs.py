@@ -99,10 +99,11 @@ def test_cleaning_replaces_its_table_and_reports_the_repeats(spark, small_dir, a
     assert rows_of(spark.read.parquet(str(tmp_path / "cleaning_report"))) == [(received, received - 407)]
 
 
-def test_from_sample_data_to_reports(spark, tmp_path, capsys):
+def test_from_sample_data_to_reports(spark, tmp_path, capsys, caplog):
     export, warehouse, delivery = tmp_path / "export", tmp_path / "warehouse", tmp_path / "delivery"
     delivery.mkdir()
     (delivery / "products_1.csv").write_text("header\n40,Kite,Toys,3,9\n1,Stored,Toys,1,2\n41,Damaged\n")
+    (delivery / "notes.txt").write_text("not a table\n")
 
     assert run("generate", "--output", export, "--sales", 700, "--customers", 30) == 0
     assert run("load", "--input", export, "--csv", "--warehouse", warehouse) == 0
@@ -113,6 +114,8 @@ def test_from_sample_data_to_reports(spark, tmp_path, capsys):
     assert overview == {"Products": "40", "Stores": "15", "Customers": "30", "Transactions": "700"}
     assert spark.read.parquet(str(tmp_path / "reports/formatted/business_totals")).first().total_revenue[0] == "$"
     assert rows_of(spark.read.parquet(str(tmp_path / "quarantine")), "line_no", "reason") == [(4, "bad_layout")]
+    assert "skipping files such as notes.txt" in caplog.text
+    assert run("report", "--warehouse", tmp_path / "mistyped", "--output", tmp_path / "reports") == 1
     capsys.readouterr()
     assert run("sql", "--warehouse", warehouse, "SELECT product_name FROM dim_products WHERE product_id = 40") == 0
     assert "Kite" in capsys.readouterr().out

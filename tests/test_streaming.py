@@ -65,6 +65,8 @@ def test_running_jobs_follow_the_feed(spark, inbox, tmp_path):
             assert after("first", FIRST) == [(7, 10, 0), (8, 5, 0)]
             assert after("second", SECOND) == [(7, 30, 10), (8, 5, 0)]
     assert not spark.streams.active
+    assert "rocksdbSstFileSize" in customers.queries[0].lastProgress.stateOperators[0].customMetrics
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
     latest = max(tmp_path.glob("live/customer_metrics/commit=*"))
     assert rows_of(spark.read.parquet(str(latest)), "customer_id") == [(7,)]
 
@@ -103,6 +105,15 @@ def test_the_stream_command_keeps_every_table_and_sets_late_sales_aside(spark, a
     assert sum(count for (count,) in stored("daily_faults", "rows_received")) == 7
 
 
+def test_all_continuous_jobs_stop_when_one_fails(spark, awkward_dir, inbox, tmp_path, monkeypatch):
+    land(inbox, "first", FIRST)
+    crash_after(monkeypatch, AppendTable, "append")
+    dimensions = [read_input(spark, awkward_dir, name) for name in ("raw_stores", "raw_products")]
+    with pytest.raises(Exception, match="planted"):
+        jobs.run_all(jobs.read_feed(spark, inbox), StreamOutput(str(tmp_path / "live"), "1 second"), *dimensions)
+    assert not spark.streams.active
+
+
 @pytest.mark.parametrize("deliveries", [1, 6])
 def test_batch_boundaries_do_not_matter(spark, awkward_dir, tmp_path, deliveries):
     raw = read_input(spark, awkward_dir, "raw_transactions")

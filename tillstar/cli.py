@@ -17,6 +17,7 @@ from tillstar.plans.end_to_end import STAGES, EndToEnd, ReconciliationError
 from tillstar.plans.export import export_star, export_till_lines
 from tillstar.plans.publishing import publish_reports
 from tillstar.queries import catalog
+from tillstar.schemas import STAR_TABLES
 from tillstar.session import build_session
 from tillstar.sources import csv, raw, sample_data
 from tillstar.sources.curated import Curated
@@ -24,6 +25,7 @@ from tillstar.sources.delivery import read_delivery_files
 from tillstar.sources.jdbc import Database
 from tillstar.sources.outputs import save
 from tillstar.sources.warehouse import Warehouse
+from tillstar.star import Star
 from tillstar.streaming.jobs import read_feed, run_all
 from tillstar.streaming.live import StreamOutput
 
@@ -62,6 +64,13 @@ def _warehouse(spark: SparkSession, place: str) -> Warehouse:
     return Warehouse.in_database(spark, Database(place, properties))
 
 
+def _loaded_star(spark: SparkSession, place: str) -> Star:
+    star = _warehouse(spark, place).star()
+    if all(table.isEmpty() for table in star):
+        raise raw.InputError("nothing is loaded in this warehouse")
+    return star
+
+
 def _generate(spark: SparkSession, args: Arguments) -> DataFrame:
     """Write a CSV export of a made-up shop chain."""
     return export_star(sample_data.generate_star(spark, args.sales, args.customers, args.seed), args.output).summary
@@ -84,17 +93,20 @@ def _load(spark: SparkSession, args: Arguments) -> None:
 
 def _deliver(spark: SparkSession, args: Arguments) -> DataFrame:
     """Validate a folder of delivered CSV files, load the good lines and quarantine the others."""
-    return loading.load_delivery(_warehouse(spark, args.warehouse), read_delivery_files(spark, args.input), args.output)
+    lines, kinds = read_delivery_files(spark, args.input), [spec.kind for spec in STAR_TABLES]
+    if stray := lines.where(~lines.file_kind.isin(kinds)).first():
+        log.warning("skipping files such as %s: a name must begin with %s", stray.file_name, " or ".join(kinds))
+    return loading.load_delivery(_warehouse(spark, args.warehouse), lines, args.output)
 
 
 def _report(spark: SparkSession, args: Arguments) -> DataFrame:
     """Publish the 18 reports on the warehouse."""
-    return publish_reports(_warehouse(spark, args.warehouse).star(), args.output, args.as_of, args.formatted)
+    return publish_reports(_loaded_star(spark, args.warehouse), args.output, args.as_of, args.formatted)
 
 
 def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a SQL statement on the warehouse."""
-    _warehouse(spark, args.warehouse).star().register_views()
+    _loaded_star(spark, args.warehouse).register_views()
     return spark.sql(args.statement)
 
 
