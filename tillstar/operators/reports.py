@@ -4,6 +4,8 @@ Reports follow SQL rules: null is a group of its own, sums and means are null ov
 descending sort puts nulls first. They group by names, so members that share a name merge. Means and
 shares are exact to two places, ties are broken by the labels, and :func:`format_report` renders any of
 them for readers.
+
+A report that totals the sales by one key also accepts a star that holds those totals in their place.
 """
 
 from collections.abc import Callable

@@ -1,6 +1,5 @@
 """Publishing the warehouse's report pack."""
 
-from collections.abc import Callable
 from datetime import date
 from functools import partial
 
@@ -11,41 +10,48 @@ from tillstar.operators.frames import conform, stack
 from tillstar.operators.reports import format_report, report_pack
 from tillstar.operators.totals import summarize
 from tillstar.schemas import INT, LONG, TEXT, TOTAL, schema_of
+from tillstar.scratch import materialize
+from tillstar.session import run_together
 from tillstar.sources.outputs import save_all
 from tillstar.star import Star
 
 CONTENTS = schema_of(report_no=INT, report_name=TEXT, row_count=LONG, revenue=TOTAL)
 
-# Thirteen of the reports roll up the totals by one of these keys.
-_SHARED_KEYS = ("product_id", "store_id", "customer_id", "transaction_date")
+# The reports that need no more of the sales than their totals by one key.
+_REPORTS_BY_KEY = {
+    "product_id": ("top_products", "category_performance", "product_profitability", "category_turnover"),
+    "store_id": ("regional_performance", "store_ranking", "store_age_performance"),
+    "customer_id": ("segment_performance", "top_customers", "lifetime_value_by_segment"),
+    "transaction_date": ("business_totals", "monthly_sales", "weekday_pattern", "yearly_performance"),
+}
 
 
 def publish_reports(star: Star, out_dir: str, as_of: date | None = None, formatted: bool = False) -> DataFrame:
     """Replace the 18 reports in ``out_dir``, and return a table of contents taken from what was saved.
 
     The star also becomes available to ``spark.sql`` under its warehouse names. With ``formatted``, copies
-    for readers go to the subfolder of that name. The totals that reports share are cached while they
-    run; Spark recognises them in each report's plan and scans the sales once per key.
+    for readers go to the subfolder of that name.
     """
     spark = star.sales.sparkSession
     star.register_views()
-    builders: dict[str, Callable[[], DataFrame]] = {
-        name: partial(report, star) for name, report in report_pack(as_of).items()
-    }
-    shared = [summarize(star.sales, key).persist() for key in _SHARED_KEYS]
-    try:
-        # The last report takes longest, so the pack is started from the end.
-        saved = save_all(spark, dict(reversed(builders.items())), out_dir)
-    finally:
-        for totals in shared:
-            totals.unpersist()
+    pack, reduced = report_pack(as_of), _reduced_stars(star)
+    # The last report takes longest, so the pack is started from the end.
+    saved = save_all(spark, {name: partial(pack[name], reduced.get(name, star)) for name in reversed(pack)}, out_dir)
     if formatted:
-        save_all(spark, {name: partial(format_report, saved[name]) for name in saved}, join(out_dir, "formatted"))
+        save_all(spark, {name: partial(format_report, saved[name]) for name in pack}, join(out_dir, "formatted"))
+    return conform(stack(_contents_row(number, name, saved[name]) for number, name in enumerate(pack)), CONTENTS)
+
+
+def _reduced_stars(star: Star) -> dict[str, Star]:
+    """By report, the star with stored totals in place of its sales, so that four scans serve 14 reports."""
+    stored = run_together(
+        star.sales.sparkSession, (partial(materialize, summarize(star.sales, key), "totals") for key in _REPORTS_BY_KEY)
+    )
+    return {
+        name: star._replace(sales=totals) for names, totals in zip(_REPORTS_BY_KEY.values(), stored) for name in names
+    }
 
-    def entry(number: int, name: str) -> DataFrame:
-        revenue = ["sum(revenue) as revenue"] if "revenue" in saved[name].columns else []
-        return saved[name].selectExpr(
-            f"{number} as report_no", f"'{name}' as report_name", "count(*) as row_count", *revenue
-        )
 
-    return conform(stack(entry(number, name) for number, name in enumerate(builders)), CONTENTS)
+def _contents_row(number: int, name: str, report: DataFrame) -> DataFrame:
+    revenue = ["sum(revenue) as revenue"] if "revenue" in report.columns else []
+    return report.selectExpr(f"{number} as report_no", f"'{name}' as report_name", "count(*) as row_count", *revenue)

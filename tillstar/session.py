@@ -14,7 +14,6 @@ _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Baskets and sketches are small objects, so many more than the default 128 groups fit in a hash table.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
     # Recording a Python call site for every column expression triples the time to build a plan.
