@@ -24,6 +24,10 @@ class Folder:
     def _locate(self, *names: str):
         return self._path_class(join(self.path, *names))
 
+    def uri(self) -> str:
+        """The folder's full address, for code that does not know the session's default file system."""
+        return self._system.makeQualified(self._locate()).toUri().toASCIIString()
+
     def create(self) -> None:
         self._system.mkdirs(self._locate())
 

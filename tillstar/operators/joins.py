@@ -17,6 +17,11 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session deals a shuffle, before adaptive execution merges small ones."""
+    return spark._jsparkSession.sessionState().conf().numShufflePartitions()
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether Spark's size estimate of a frame is within the :func:`broadcast_limit`."""
     return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= broadcast_limit(frame.sparkSession)
