@@ -22,7 +22,8 @@ _ROW_BYTES = 128
 NON_SPACE = bytes(byte not in b" \t\n\v\f\r" for byte in range(256))
 ALPHANUMERIC = bytes(byte >= 128 or chr(byte).isalnum() for byte in range(256))
 
-Compute = Callable[[pa.Array], Mapping[str, np.ndarray | pa.Array | list]]
+Fields = Mapping[str, np.ndarray | pa.Array | list]
+Compute = Callable[[pa.Array], Fields | Iterator[Fields]]
 
 
 def chunks(batches: Iterable[pa.Array | pa.RecordBatch], limit: int) -> Iterator[pa.Array]:
@@ -45,14 +46,18 @@ def chunks(batches: Iterable[pa.Array | pa.RecordBatch], limit: int) -> Iterator
 
 
 def per_text(compute: Compute, schema: str, chunk_bytes: int = CHUNK_BYTES) -> Column:
-    """A struct of ``schema`` for each row. ``compute`` maps a chunk of texts to one array per field."""
+    """A struct of ``schema`` for each row.
+
+    ``compute`` maps a chunk of texts to one array per field. If those are bulky, it may yield them in parts.
+    """
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_type(struct))
 
     def over_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in chunks(batches, chunk_bytes):
-            values = compute(texts)
-            yield pa.StructArray.from_arrays([pa.array(values[f.name], f.type) for f in fields], fields=fields)
+            result = compute(texts)
+            for part in [result] if isinstance(result, Mapping) else result:
+                yield pa.StructArray.from_arrays([pa.array(part[f.name], f.type) for f in fields], fields=fields)
 
     return F.arrow_udf(over_chunks, struct)(whole_text())
 

@@ -10,6 +10,7 @@ import json
 import re
 from array import array
 from collections import defaultdict
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +26,7 @@ from tillstar.llm.pieces import TOKENIZER_CHUNK_BYTES, cut_into_pieces, stays_wh
 
 # Stands between words, and where a symbol has been merged into the one before it.
 _NONE = -1
+_INDEXED_AT_ONCE = 1 << 18
 
 
 class WordBPE(NamedTuple):
@@ -78,10 +80,10 @@ def encode(
     """
     shared = documents.sparkSession.sparkContext.broadcast(tuple(bpe))
 
-    def encode_chunk(texts: pa.Array) -> dict:
+    def encode_chunk(texts: pa.Array) -> Iterator[dict]:
         model, pieces = WordBPE(*shared.value), cut_into_pieces(texts)
-        ids = pieces.expand(*_encode_pieces(pieces.distinct.to_pylist(), model))
-        return {"token_ids": ids, "decoded": _spell(ids, model.tokens) if with_decoded else None}
+        for ids in pieces.expand(*_encode_pieces(pieces.distinct, model)):
+            yield {"token_ids": ids, "decoded": _spell(ids, model.tokens) if with_decoded else None}
 
     return annotate(documents, encode_chunk, "token_ids array<int>" + ", decoded string" * with_decoded, chunk_bytes)
 
@@ -123,7 +125,8 @@ def apply_merges(symbols: np.ndarray, merges: np.ndarray) -> None:
                 heapq.heappush(active, rank)
             occurrences[rank].append(positions[start:stop])
 
-    index(np.flatnonzero(symbols >= 0))
+    for start in range(0, len(symbols), _INDEXED_AT_ONCE):
+        index(start + np.flatnonzero(symbols[start : start + _INDEXED_AT_ONCE] >= 0))
     while active:
         rank = heapq.heappop(active)
         left, right, merged = merges[rank].tolist()
@@ -145,7 +148,7 @@ def apply_merges(symbols: np.ndarray, merges: np.ndarray) -> None:
         index(np.concatenate([at, before[symbols[before] != merged]]))
 
 
-def _encode_pieces(pieces: list[str], bpe: WordBPE) -> tuple[np.ndarray, np.ndarray]:
+def _encode_pieces(pieces: pa.Array, bpe: WordBPE) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all pieces, and each piece's bounds in them."""
     normalize = bpe.splitter.normalizer.normalize_str if bpe.splitter.normalizer else str
     split = bpe.splitter.pre_tokenizer.pre_tokenize_str
@@ -153,7 +156,7 @@ def _encode_pieces(pieces: list[str], bpe: WordBPE) -> tuple[np.ndarray, np.ndar
     # Words are numbered as they turn up, after the special tokens, which go by their ids.
     numbers = {token_id: number for number, token_id in enumerate(bpe.special.values())}
     words, bounds = array("q"), array("q", [0])
-    for piece in pieces:
+    for piece in pieces.to_pylist():
         for part in around_special(piece):
             if part in bpe.special:
                 words.append(numbers[bpe.special[part]])
@@ -181,7 +184,4 @@ def _encode_words(words: list[str], bpe: WordBPE) -> tuple[np.ndarray, np.ndarra
 
 
 def _spell(ids: pa.ListArray, tokens: pa.Array) -> pa.Array:
-    # Looking up a few hundred rows at a time keeps the intermediate strings small.
-    parts = (ids[start : start + 256] for start in range(0, max(len(ids), 1), 256))
-    spelled = (as_lists(tokens.take(part.flatten()), bounds_of(part.value_lengths().to_numpy())) for part in parts)
-    return pa.concat_arrays([pc.binary_join(part, " ") for part in spelled])
+    return pc.binary_join(as_lists(tokens.take(ids.flatten()), bounds_of(ids.value_lengths().to_numpy())), " ")

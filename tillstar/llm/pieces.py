@@ -2,6 +2,7 @@
 
 import os
 import string
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -32,13 +33,12 @@ class Pieces(NamedTuple):
     symbols: list[np.ndarray]  # per part, each piece's place in ``distinct``
     bounds: list[np.ndarray]  # per part, the bounds of each text, in pieces
 
-    def expand(self, ids: np.ndarray, id_bounds: np.ndarray) -> pa.ListArray:
-        """Each text's token ids, given those of each distinct piece."""
-        id_counts, texts = np.diff(id_bounds), []
+    def expand(self, ids: np.ndarray, id_bounds: np.ndarray) -> Iterator[pa.ListArray]:
+        """Part by part, each text's token ids, given those of each distinct piece."""
+        id_counts = np.diff(id_bounds)
         for symbols, bounds in zip(self.symbols, self.bounds):
             counts = id_counts[symbols]
-            texts.append(as_lists(ids[ranges(id_bounds[symbols], counts)], bounds_of(counts)[bounds]))
-        return pa.concat_arrays(texts)
+            yield as_lists(ids[ranges(id_bounds[symbols], counts)], bounds_of(counts)[bounds])
 
 
 def cut_into_pieces(texts: pa.Array) -> Pieces:

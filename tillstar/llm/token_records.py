@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillstar.files import Folder, join
-from tillstar.llm.batches import as_lists, bounds_of, chunks
+from tillstar.llm.batches import CHUNK_BYTES, as_lists, chunks
 from tillstar.llm.columns import whole_text
 from tillstar.llm.pieces import TOKENIZER_CHUNK_BYTES, cut_into_pieces, stays_whole
 from tillstar.operators.ordering import running_totals
@@ -71,10 +71,12 @@ def write_token_records(
 
     def sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, np.ndarray]]:
         for rows in chunks(batches, TOKENIZER_CHUNK_BYTES):
-            encoded = _tokenize(rows.field("text"), shared.value, by_pieces)
-            bounds = encoded.offsets.to_numpy()
-            ids = np.insert(encoded.values.to_numpy().astype(token_type), bounds[1:], end_id)
-            yield from zip(rows.field("doc_id").to_pylist(), np.split(ids, bounds[1:] + np.arange(1, len(bounds))))
+            doc_ids = iter(rows.field("doc_id").to_pylist())
+            for part in _tokenize(rows.field("text"), shared.value, by_pieces):
+                ends = part.offsets.to_numpy()[1:]
+                ids = np.insert(part.values.to_numpy().astype(token_type), ends, end_id)
+                for sequence in np.split(ids, ends[:-1] + np.arange(1, len(ends))):
+                    yield next(doc_ids), sequence
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending = sequences(batches)
@@ -148,7 +150,7 @@ def _encodes_by_pieces(tokenizer: Tokenizer) -> bool:
     return plain and literal and not settings["normalizer"]
 
 
-def _tokenize(texts: pa.Array, tokenizer: Tokenizer, by_pieces: bool) -> pa.ListArray:
+def _tokenize(texts: pa.Array, tokenizer: Tokenizer, by_pieces: bool) -> Iterator[pa.ListArray]:
     # A task has one core, so the library's own threads would only compete with other tasks.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
 
@@ -162,7 +164,7 @@ def _tokenize(texts: pa.Array, tokenizer: Tokenizer, by_pieces: bool) -> pa.List
         return lists.values.to_numpy(), lists.offsets.to_numpy()
 
     if not by_pieces:
-        return as_lists(*encode(texts))
+        return (as_lists(*encode(part)) for part in chunks([texts], CHUNK_BYTES))
     pieces = cut_into_pieces(texts)
     return pieces.expand(*encode(pieces.distinct))
 
