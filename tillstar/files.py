@@ -5,7 +5,9 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+_NEVER_IN_A_PATH = "////"
 
 
 def join(folder: str, *names: str) -> str:
@@ -13,11 +15,26 @@ def join(folder: str, *names: str) -> str:
     return posixpath.join(str(folder), *names)
 
 
+def missing_columns(scan: DataFrame) -> list[str]:
+    """The declared columns of a Parquet scan that its files lack.
+
+    As in Spark's schema inference, one file stands for all, but its footer is read without starting a job.
+    """
+    spark, files = scan.sparkSession, scan._jdf.inputFiles()
+    if not len(files):
+        return []
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(getattr(spark._jvm, "java.net.URI")(files[0]))
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    stored = reader.readFooter(spark._jsparkSession.sessionState().newHadoopConf(), path).getFileMetaData().getSchema()
+    return [column for column in scan.columns if not stored.containsField(column)]
+
+
 class Folder:
     """A folder that may not exist yet. Its methods take names relative to it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path)
+        self._jvm = spark._jvm
         self._path_class = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._locate().getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
@@ -40,14 +57,26 @@ class Folder:
 
     def names(self) -> list[str]:
         """The sorted names of the entries; none if the folder is missing."""
-        entries = self._system.listStatus(self._locate()) if self.exists() else []
-        return sorted(entry.getPath().getName() for entry in entries)
+        if not self.exists():
+            return []
+        # The listing leaves the JVM as one string, because each call into it costs a round trip.
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._system.listStatus(self._locate()))
+        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString(_NEVER_IN_A_PATH)
+        return sorted(posixpath.basename(path) for path in listing.split(_NEVER_IN_A_PATH) if path)
 
     def rename(self, source: str, target: str) -> None:
         """Move an entry to a name that must be free."""
         if self.exists(target) or not self._system.rename(self._locate(source), self._locate(target)):
             raise OSError(f"cannot rename {source} to {target} in {self.path}")
 
+    def read_text(self, *names: str) -> str:
+        """The content of a small file."""
+        stream = self._system.open(self._locate(*names))
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+
     def write_text(self, name: str, text: str = "") -> None:
         """Write a small new file, which appears whole or not at all."""
         with self.staging() as draft:

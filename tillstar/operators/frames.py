@@ -18,6 +18,19 @@ def conform(frame: DataFrame, schema: StructType) -> DataFrame:
     return frame.selectExpr(*(f"cast(`{f.name}` as {f.dataType.simpleString()}) as `{f.name}`" for f in schema))
 
 
+def distinct_names(labels: Sequence[str]) -> list[str]:
+    """The labels as column names. Spark ignores case in those, so labels that would clash get a number."""
+    used, names = set(), []
+    for label in labels:
+        name, number = label, 1
+        while not name or name.lower() in used:
+            number += 1
+            name = f"{label} ({number})"
+        used.add(name.lower())
+        names.append(name)
+    return names
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A few rows as a DataFrame. Passed as Arrow they become part of the plan and need no Python worker."""
     table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))

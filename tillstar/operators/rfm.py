@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillstar.operators.frames import grand_total, numbered
 from tillstar.operators.ordering import running_totals
 from tillstar.operators.totals import summarize, zero_filled
-from tillstar.scratch import materialize
+from tillstar.scratch import checkpoint, materialize
 
 _QUARTERS = (1, 2, 3)
 
@@ -82,32 +82,31 @@ def rfm_scores(sales: DataFrame) -> DataFrame:
 
 
 def approx_rfm_scores(sales: DataFrame, accuracy: int = 1000) -> DataFrame:
-    """Scores against cuts from quantile sketches, so the buyers are never sorted.
+    """Scores against recency and monetary cuts from quantile sketches.
 
-    Each cut's rank is within ``1 / accuracy`` of the buyers, plus one, of the true quartile's.
+    Each cut's rank is within ``1 / accuracy`` of the buyers, plus one, of the true quartile's. The frequency cuts
+    are exact, because a sketch holds doubles and cannot tell large ids apart. Only ids of the three frequencies
+    that those cuts divide are sorted.
     """
     metrics = rfm_metrics(sales)
     # Different frequencies sum to at most the number of sales, so there are few enough for one window.
-    split_ties = (
+    divided = checkpoint(
         metrics.groupBy("frequency")
         .agg(F.count("*").alias("buyers"))
         .withColumn("before", F.sum("buyers").over(Window.orderBy("frequency")) - F.col("buyers"))
         .withColumn("everyone", grand_total("buyers"))
         .withColumn("quarter", F.explode(F.lit(list(_QUARTERS))))
-        .selectExpr("frequency", "(quarter * everyone / 4 - before) / buyers as fraction")
-        .where("fraction > 0 and fraction <= 1")
-        .collect()
+        .withColumn("place", F.expr("(quarter * everyone + 3) div 4 - before"))
+        .where("place between 1 and buyers")
+        .select("frequency", "place")
     )
+    tied = metrics.select("frequency", "customer_id").join(F.broadcast(divided), "frequency", "left_semi")
+    ranked = running_totals(tied, ["customer_id"], {"place": F.lit(1)}, by=["frequency"])
+    frequency = ranked.join(F.broadcast(divided), ["frequency", "place"]).select("frequency", "customer_id").collect()
     fractions = [quarter / 4 for quarter in _QUARTERS]
-    recency, monetary, *ids = metrics.agg(
-        F.percentile_approx("recency", fractions, accuracy),
-        F.percentile_approx("monetary", fractions, accuracy),
-        *(
-            F.percentile_approx(F.when(F.col("frequency") == frequency, F.col("customer_id")), fraction, accuracy)
-            for frequency, fraction in split_ties
-        ),
-    ).first()
-    return _scored(metrics, recency or [], [(tie.frequency, cut) for tie, cut in zip(split_ties, ids)], monetary or [])
+    sketches = (F.percentile_approx(name, fractions, accuracy) for name in ("recency", "monetary"))
+    recency, monetary = metrics.agg(*sketches).first()
+    return _scored(metrics, recency or [], frequency, monetary or [])
 
 
 def rfm_distribution(scores: DataFrame, k: int = 10) -> DataFrame:

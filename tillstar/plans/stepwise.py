@@ -3,7 +3,6 @@
 import json
 from collections.abc import Iterator
 from decimal import Decimal
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 from tillstar.files import Folder
 from tillstar.functions.dates import utc_date
 from tillstar.operators.dedupe import unseen
+from tillstar.operators.ordering import running_totals
 from tillstar.schemas import DATE, LONG, TOTAL, schema_of
 from tillstar.scratch import scratch_folder
 from tillstar.sources.outputs import save
@@ -34,46 +34,47 @@ def load_in_commits(table: InsertOnlyTable, incoming: DataFrame, commits: int) -
     A stop then loses one commit's work at most. Each commit takes a range of keys, so it sees every
     sending of them. The ranges are cut from the input and what is stored, so a restart needs no journal.
     """
-    key, stored = F.col(table.key), table.read()
-    missing = incoming if stored.isEmpty() else unseen(incoming.select(key).distinct(), stored, table.key)
-    fractions = [step / commits for step in range(commits)]
-    low, high, starts = missing.agg(F.min(key), F.max(key), F.percentile_approx(key, fractions, 100 * commits)).first()
-    if low is None:
-        return
-    edges = sorted({low, *(start for start in starts[1:] if low < start <= high), high + 1})
-    for start, end in pairwise(edges):
-        yield table.insert_new(incoming.where(key.between(start, end - 1))).rows_inserted
+    missing = unseen(incoming.select(table.key).distinct(), table.read(), table.key)
+    ranked = running_totals(missing, [table.key], {"_rank": F.lit(1)})
+    key, commit = F.col(table.key), F.expr(f"(_rank - 1) * {commits} div _rank_overall")
+    for _, low, high in sorted(ranked.groupBy(commit).agg(F.min(key), F.max(key)).collect()):
+        yield table.insert_new(incoming.where(key.between(low, high))).rows_inserted
 
 
 def load_by_period(table: AppendTable, raw: DataFrame, log_dir: str, period: str = "quarter") -> DataFrame:
     """Load sales in one commit per UTC ``period`` of their arrival, in time order, and return the log.
 
-    ``period`` is "week", "month", "quarter" or "year". Every load adds a row to the log in ``log_dir``.
-    Its figures are observed while the load is written, so the growing table is totalled only once.
+    ``period`` is "week", "month", "quarter" or "year". A load's figures are observed while it is written, stored
+    with its commit, and then copied to the log in ``log_dir``, so a crash in between loses nothing. Running a
+    logged period again adds a row only if it brings new sales.
     """
     staged = _sorted_into_loads(table, raw, period)
     sizes = (F.sum("copies"), F.count("*"), F.min(table.key), F.max(table.key))
-    loads = sorted(staged.groupBy("load_start").agg(*sizes).collect())
-
-    log = Folder(table.spark, log_dir)
-    log.create()
-    rows_stored, revenue_stored = table.totals(revenue="total_amount").fillna(0).first()
-    for number, (start, rows_read, *extent) in enumerate(loads, len(log.names()) + 1):
-        new = _apply(table, staged.where(F.col("load_start") == start), Extent(*extent))
-        rows_stored += new["sales"]
-        revenue_stored += Decimal(new["revenue"])
-        entry = {
-            "load_start": start,
-            "rows_read": rows_read,
-            "already_stored": rows_read - new["rows"],
-            "rows_inserted": new["sales"],
-            "repeats_in_load": new["rows"] - new["sales"],
-            "backdated_rows": new["backdated"],
-            "rows_stored": rows_stored,
-            "revenue_stored": revenue_stored,
-        }
-        log.write_text(f"load-{number:06}.json", json.dumps(entry, default=str))
-    return table.spark.read.schema(LOAD_LOG).json(log.path)
+    log = _Log(table, log_dir)
+    stored = table.totals(revenue_stored="total_amount").fillna(0).first().asDict()
+    for start, rows_read, *extent in sorted(staged.groupBy("load_start").agg(*sizes).collect()):
+        before = {**stored, "number": len(log.entries) + 1, "load_start": start.isoformat(), "rows_read": rows_read}
+        stored = _apply(table, staged.where(F.col("load_start") == start), Extent(*extent), before)
+        if stored["rows_inserted"] or all(entry["load_start"] != stored["load_start"] for entry in log.entries):
+            log.add(stored)
+    return table.spark.read.schema(LOAD_LOG).json(str(log_dir))
+
+
+class _Log:
+    """One small file per load. Opening the log adds the loads that were committed but never reached it."""
+
+    def __init__(self, table: AppendTable, path: str) -> None:
+        self._folder = Folder(table.spark, path)
+        self._folder.create()
+        names = (name for name in self._folder.names() if name.startswith("load-"))
+        self.entries = [json.loads(self._folder.read_text(name)) for name in names]
+        for entry in table.notes():
+            if entry not in self.entries:
+                self.add(entry)
+
+    def add(self, entry: dict) -> None:
+        self.entries.append(entry)
+        self._folder.write_text(f"load-{len(self.entries):06}.json", json.dumps(entry))
 
 
 def _sorted_into_loads(table: AppendTable, raw: DataFrame, period: str) -> DataFrame:
@@ -86,16 +87,27 @@ def _sorted_into_loads(table: AppendTable, raw: DataFrame, period: str) -> DataF
     return save(firsts, scratch_folder(table.spark, "loads"), "rows", partition_by=["load_start"])
 
 
-def _apply(table: AppendTable, load: DataFrame, extent: Extent) -> dict:
-    """Store a load's new sales. Returns their number, raw rows, revenue, and how many predate the load."""
-    new = Observation()
-    table.append(
-        unseen(load, table.keys_near(load, extent), table.key).observe(
-            new,
-            F.expr("count(*) as sales"),
-            F.expr("coalesce(sum(copies), 0) as rows"),
-            F.expr("string(coalesce(sum(total_amount), 0)) as revenue"),
-            F.expr("count(if(transaction_date < load_start, 1, null)) as backdated"),
-        )
+def _apply(table: AppendTable, load: DataFrame, extent: Extent, before: dict) -> dict:
+    """Store a load's new sales, and return its log entry: what was known ``before``, completed and carried forward."""
+    observation = Observation()
+    new_sales = unseen(load, table.keys_near(load, extent), table.key).observe(
+        observation,
+        F.expr("count(*) as sales"),
+        F.expr("coalesce(sum(copies), 0) as rows"),
+        F.expr("string(coalesce(sum(total_amount), 0)) as revenue"),
+        F.expr("count(if(transaction_date < load_start, 1, null)) as backdated"),
     )
-    return new.get
+
+    def entry() -> dict:
+        new = observation.get
+        return before | {
+            "already_stored": before["rows_read"] - new["rows"],
+            "rows_inserted": new["sales"],
+            "repeats_in_load": new["rows"] - new["sales"],
+            "backdated_rows": new["backdated"],
+            "rows_stored": before["rows_stored"] + new["sales"],
+            "revenue_stored": str(Decimal(before["revenue_stored"]) + Decimal(new["revenue"])),
+        }
+
+    table.append(new_sales, entry)
+    return entry()

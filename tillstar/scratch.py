@@ -3,8 +3,6 @@
 Nothing here lives on an executor's own disk, so losing executors loses none of it.
 """
 
-import tempfile
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.files import Folder, join
@@ -12,13 +10,16 @@ from tillstar.session import is_local
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder for checkpoints and scratch tables. Only a local session may leave it unset."""
+    """The folder for checkpoints and scratch tables.
+
+    Only a local session may leave it unset, and then gets one that is removed when the application ends.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
         if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="tillstar-")
+        folder = Folder(spark, "file:" + spark._jvm.System.getProperty("java.io.tmpdir")).temporary("tillstar")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -35,12 +36,12 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def materialize(frame: DataFrame, label: str, rows_per_file: int = 0) -> DataFrame:
-    """Compute a frame now into a scratch table, in files of at most ``rows_per_file`` if that is given.
+def materialize(frame: DataFrame, label: str) -> DataFrame:
+    """Compute a frame now into a scratch table.
 
     This suits large results that are read several times: readers prune columns, and Spark knows the
     true size when it picks a join.
     """
     path = join(scratch_folder(frame.sparkSession, label), "rows")
-    frame.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+    frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -20,11 +20,13 @@ def check_replaceable(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"{path} is not earlier output and will not be replaced: it holds {foreign[0]}")
 
 
-def save(frame: DataFrame, out_dir: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write a table in place of its earlier version, and return it as read back."""
+def save(
+    frame: DataFrame, out_dir: str, name: str, partition_by: Sequence[str] = (), mode: str = "overwrite"
+) -> DataFrame:
+    """Write a table in place of its earlier version, or "append" to it, and return it as read back."""
     path = join(out_dir, name)
     check_replaceable(frame.sparkSession, path)
-    frame.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", list(partition_by))
+    frame.write.option("partitionOverwriteMode", "static").parquet(path, mode, list(partition_by))
     return read_saved(frame.sparkSession, out_dir, name, frame.schema)
 
 

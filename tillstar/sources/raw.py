@@ -3,7 +3,7 @@
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.files import join
+from tillstar.files import join, missing_columns
 from tillstar.operators.dedupe import first_values
 from tillstar.schemas import DIMENSIONS, INPUT_TABLES, STAR_TABLES, TableSpec
 from tillstar.star import Star
@@ -18,8 +18,15 @@ def input_path(data_dir: str, name: str) -> str:
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table under its declared schema."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(input_path(data_dir, name))
+    """One input table under its declared schema.
+
+    Spark would read a missing column as nulls, which an insert-only table would then keep for good, so that raises
+    :class:`InputError` instead.
+    """
+    table = spark.read.schema(INPUT_TABLES[name]).parquet(input_path(data_dir, name))
+    if missing := missing_columns(table):
+        raise InputError(f"{input_path(data_dir, name)} lacks {', '.join(missing)}")
+    return table
 
 
 def read_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -54,10 +61,7 @@ def read_star(spark: SparkSession, data_dir: str) -> Star:
 
 
 def check_inputs(spark: SparkSession, data_dir: str) -> None:
-    """Raise :class:`InputError`, listing every fault, unless the four raw tables have their columns.
-
-    A declared schema would read a missing column as nulls, so this looks at the files' own schemas.
-    """
+    """Raise :class:`InputError`, listing every fault, unless the four raw tables have their columns and types."""
     faults = []
     for spec in STAR_TABLES:
         try:

@@ -5,15 +5,16 @@ and then renamed, so where renames are atomic a reader sees all of a commit or n
 one writer at a time.
 """
 
+import json
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillstar.files import Folder, join
+from tillstar.files import Folder, join, missing_columns
 from tillstar.operators.dedupe import dedupe_keep_first, insert_new, unseen
 from tillstar.operators.frames import conform, literal_table
 from tillstar.operators.joins import broadcast_limit, fits_broadcast
@@ -25,6 +26,7 @@ _KEY_BYTES = 8
 _BLOCK_BITS = 6
 _COMMIT = "commit="
 _SNAPSHOT_MARK = "_SNAPSHOT"
+_RECORD = "_RECORD.json"
 
 
 class Extent(NamedTuple):
@@ -66,11 +68,21 @@ class InsertOnlyTable(ABC):
         extent = Extent(*sizes)
         if not extent.rows:
             return Insertion(0, 0)
+        if not self.may_hold(extent):
+            return Insertion(extent.rows, self.append(dedupe_keep_first(incoming, self.key)))
         stored = self.keys_near(incoming, extent)
         if self._is_repeat(incoming, stored, extent):
             return Insertion(extent.rows, 0)
         return Insertion(extent.rows, self.append(insert_new(stored, incoming, self.key)))
 
+    def may_hold(self, extent: Extent) -> bool:
+        """False only if it is known, without reading rows, that no stored key lies in the range."""
+        return True
+
+    def read_range(self, extent: Extent) -> DataFrame:
+        """The stored rows whose keys lie in the range."""
+        return self.read().where(F.col(self.key).between(extent.low, extent.high))
+
     def keys_near(self, incoming: DataFrame, extent: Extent) -> DataFrame:
         """Stored keys that include all those found in ``incoming``.
 
@@ -78,7 +90,7 @@ class InsertOnlyTable(ABC):
         few enough to broadcast, only those are kept, so loading a little into a large table does not
         shuffle the table.
         """
-        keys = self.read().select(self.key).where(F.col(self.key).between(extent.low, extent.high))
+        keys = self.read_range(extent).select(self.key)
         most_blocks = broadcast_limit(self.spark) // _KEY_BYTES
         if most_blocks <= 0 or fits_broadcast(keys):
             return keys
@@ -130,42 +142,91 @@ class _Commits:
         paths = (join(self.folder.path, self.name(number)) for number in numbers)
         return self.spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths)
 
-    def write(self, rows: DataFrame, number: int, mark: str | None = None) -> int:
-        """Publish the rows as one commit, unless there are none, and return their number."""
+    def write(self, rows: DataFrame, number: int, describe: Callable[[], Mapping[str, str]] = dict) -> int:
+        """Publish the rows as one commit, unless there are none, and return their number.
+
+        Once they are written, ``describe`` gives the names and texts of small files that are published with them.
+        """
         written = Observation()
         with self.folder.staging() as draft:
             draft_path = join(self.folder.path, draft)
             conform(rows, self.schema).observe(written, F.expr("count(*) as rows")).write.parquet(draft_path)
             if written.get["rows"]:
-                if mark:
-                    Folder(self.spark, draft_path).write_text(mark)
+                for name, text in describe().items():
+                    Folder(self.spark, draft_path).write_text(name, text)
                 self.folder.rename(draft, self.name(number))
         return written.get["rows"]
 
 
 class AppendTable(InsertOnlyTable):
-    """An insert-only Parquet table. Files are sorted by key, so lookups by key range skip most of them."""
+    """An insert-only Parquet table.
+
+    Every commit records its columns and its range of keys. A writer reads each record once, so a batch costs no
+    listing of the table and opens only the commits that overlap it. Within those, files are sorted by key.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
         super().__init__(spark, schema)
         self._commits = _Commits(spark, path, schema)
+        self._seen: dict[int, dict] = {}
 
     def last_commit(self) -> int:
         """The number of the latest commit; 0 for an empty table."""
-        return self._commits.last()
+        return len(self._records())
+
+    def notes(self) -> list[dict]:
+        """The notes that were stored with commits, in order."""
+        return [record["note"] for record in self._records().values() if record.get("note")]
 
     def read(self, after: int = 0) -> DataFrame:
         """The stored rows, or only those that came after a given commit."""
-        return self._commits.read([number for number in self._commits.numbers() if number > after]).drop("commit")
+        return self._commits.read([number for number in self._records() if number > after]).drop("commit")
+
+    def may_hold(self, extent: Extent) -> bool:
+        return bool(self._overlapping(extent))
+
+    def read_range(self, extent: Extent) -> DataFrame:
+        nearby = self._commits.read(self._overlapping(extent)).drop("commit")
+        return nearby.where(F.col(self.key).between(extent.low, extent.high))
 
     def read_stream(self) -> DataFrame:
         """The stored rows as a stream that picks up each new commit."""
-        self._commits.folder.create()
+        if not self._records():
+            self._commits.folder.create()
         reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
         return reader.parquet(self._commits.folder.path)
 
-    def append(self, rows: DataFrame) -> int:
-        return self._commits.write(rows.sortWithinPartitions(self.key), self.last_commit() + 1)
+    def append(self, rows: DataFrame, note: Callable[[], dict] | None = None) -> int:
+        """Store rows as one commit. A ``note`` is taken once they are written, and is committed with them."""
+        keys = Observation()
+        observed = conform(rows, self.schema).observe(keys, F.min(self.key).alias("low"), F.max(self.key).alias("high"))
+
+        def describe() -> dict[str, str]:
+            return {_RECORD: json.dumps({"columns": self.schema.names, **keys.get, "note": note and note()})}
+
+        return self._commits.write(observed.sortWithinPartitions(self.key), self.last_commit() + 1, describe)
+
+    def _overlapping(self, extent: Extent) -> list[int]:
+        records = self._records().items()
+        return [number for number, keys in records if keys["low"] <= extent.high and extent.low <= keys["high"]]
+
+    def _records(self) -> dict[int, dict]:
+        """The record of each commit. Commits are numbered without gaps, so only the next number needs a look."""
+        while self._commits.folder.exists(self._commits.name(number := len(self._seen) + 1)):
+            record = self._read_record(number)
+            if record["columns"] != self.schema.names:
+                raise ValueError(f"{self._commits.folder.path} holds {record['columns']}, not {self.schema.names}")
+            self._seen[number] = record
+        return dict(self._seen)
+
+    def _read_record(self, number: int) -> dict:
+        """A commit's record, worked out from its rows if it was written without one."""
+        if self._commits.folder.exists(self._commits.name(number), _RECORD):
+            return json.loads(self._commits.folder.read_text(self._commits.name(number), _RECORD))
+        rows = self._commits.read([number])
+        low, high = rows.agg(F.min(self.key), F.max(self.key)).first()
+        missing = missing_columns(rows)
+        return {"columns": [name for name in self.schema.names if name not in missing], "low": low, "high": high}
 
 
 class UpsertTable:
@@ -205,14 +266,17 @@ class UpsertTable:
         if commit in live:
             return False
         if not live:
-            self._commits.write(rows, commit, _SNAPSHOT_MARK)
+            self._write_snapshot(rows, commit)
         elif self._snapshot_due(*live):
             changes = conform(rows, self._commits.schema).withColumn("commit", F.lit(commit))
-            self._commits.write(self._latest(self._commits.read(live).unionByName(changes)), commit, _SNAPSHOT_MARK)
+            self._write_snapshot(self._latest(self._commits.read(live).unionByName(changes)), commit)
         else:
             self._commits.write(rows, commit)
         return True
 
+    def _write_snapshot(self, rows: DataFrame, commit: int) -> None:
+        self._commits.write(rows, commit, lambda: {_SNAPSHOT_MARK: ""})
+
     def _snapshot_due(self, snapshot: int, *changes: int) -> bool:
         size = self._commits.size
         return len(changes) >= self._min_changes and sum(map(size, changes)) >= size(snapshot)

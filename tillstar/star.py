@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tillstar.schemas import STAR_TABLES
+from tillstar.schemas import STAR_TABLES, TableSpec
 
 
 class Star(NamedTuple):
@@ -18,6 +18,9 @@ class Star(NamedTuple):
     customers: DataFrame
     sales: DataFrame
 
+    def table(self, spec: TableSpec) -> DataFrame:
+        return self[STAR_TABLES.index(spec)]
+
     def register_views(self) -> None:
         """Expose the tables to ``spark.sql`` as dim_products, dim_stores, dim_customers and fact_sales."""
         for spec, table in zip(STAR_TABLES, self):
