@@ -1,15 +1,18 @@
 """Loads are repeatable, survive failures, and leave stored rows alone."""
 
 import json
+from dataclasses import replace
 from functools import partial
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tests.comparison import assert_same_table, run_sql
-from tests.tables import frame, rows_of, settings
+from tests.tables import awkward_tables, crash_after, frame, rows_of, settings, write_tables
 from tillstar import scratch
 from tillstar.plans import loading, stepwise
 from tillstar.plans.refresh import CustomerMetricsStore
@@ -136,9 +139,54 @@ def test_loading_by_period_ends_like_a_single_load(spark, raw, all_sales, tmp_pa
     stepwise.load_by_period(table, raw, tmp_path / "log", "year")
     assert_same_table(table.read(), all_sales)
     entries = [json.loads(path.read_text()) for path in sorted(tmp_path.glob("log/*.json"))]
-    for original, repeated in zip(entries[:2], entries[2:4], strict=True):
-        assert (repeated["already_stored"], repeated["rows_inserted"]) == (original["rows_read"], 0)
-    assert entries[-1]["rows_stored"] == len(all_sales)
+    assert [entry["load_start"] for entry in entries] == [f"{year}-01-01" for year in range(2021, 2026)]
+    assert entries[-1]["rows_stored"] == sum(entry["rows_inserted"] for entry in entries) == len(all_sales)
+
+
+def test_a_crash_between_a_commit_and_its_log_row_loses_no_figures(spark, awkward_dir, tmp_path, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="planted"):
+        crash_after(patch, AppendTable, "append")
+        queries.incremental_sales_load(spark, awkward_dir, tmp_path)
+    assert data_files(tmp_path) and not list(tmp_path.glob("load_log/*.json"))
+    log = queries.incremental_sales_load(spark, awkward_dir, tmp_path)
+    assert_same_table(log, run_sql(awkward_dir, equivalent_sql(queries.incremental_sales_load)))
+
+
+def test_huge_ids_are_loaded_in_even_commits(spark, tmp_path):
+    table = AppendTable(spark, tmp_path, StructType.fromDDL(NOTES))
+    rows = spark.range(2**62, 2**62 + 400).selectExpr("id", "'x' as note")
+    assert list(stepwise.load_in_commits(table, rows, 4)) == [100] * 4
+
+
+def test_a_table_that_lacks_a_column_fails_and_loads_once_mended(spark, all_sales, tmp_path):
+    data_dir, warehouse = write_tables(tmp_path / "in put", **awkward_tables()), Warehouse.in_folder(spark, tmp_path)
+    path, read = tmp_path / "in put/raw_transactions.parquet", partial(read_raw_table, spark, data_dir)
+    whole = pq.read_table(path)
+    pq.write_table(whole.drop_columns("total_amount"), path)
+    loads = loading.load_warehouse(warehouse, read)
+    assert [row.status for row in loading.load_report(warehouse, loads).collect()] == ["loaded"] * 3 + ["failed"]
+    assert "lacks total_amount" in str(loads[-1].error) and warehouse.star().sales.isEmpty()
+    pq.write_table(whole, path)
+    loading.require_loaded(loading.load_warehouse(warehouse, read))
+    assert_same_table(warehouse.star().sales, all_sales)
+
+
+def test_a_small_batch_opens_only_the_commits_that_overlap_it(spark, tmp_path):
+    for number in range(1, 301):
+        commit = tmp_path / f"commit={number:010}"
+        commit.mkdir()
+        pq.write_table(pa.table({"id": [10 * number, 10 * number + 9], "note": ["a", "b"]}), commit / "part-0.parquet")
+        # One commit has no record, like those of earlier versions.
+        if number != 150:
+            record = {"columns": ["id", "note"], "low": 10 * number, "high": 10 * number + 9}
+            (commit / "_RECORD.json").write_text(json.dumps(record))
+    table = AppendTable(spark, tmp_path, StructType.fromDDL(NOTES))
+    batch = frame(spark, NOTES, [(1509, "stored"), (1510, "stored"), (1511, "new")])
+    opened = table.keys_near(batch, tables.Extent(3, 1509, 1511)).inputFiles()
+    assert sorted(Path(path).parent.name[-3:] for path in opened) == ["150", "151"]
+    assert table.insert_new(batch) == (3, 1) and table.last_commit() == 301
+    with pytest.raises(ValueError, match="holds"):
+        AppendTable(spark, tmp_path, StructType.fromDDL(f"{NOTES}, more int")).read()
 
 
 def test_loading_a_delivery_again_changes_nothing(spark, awkward_dir, tmp_path):
@@ -209,14 +257,49 @@ def test_values_reach_the_database_unchanged(spark, awkward_dir, database):
         assert_same_table(stored, source.select(*spec.stored.names))
 
 
-def test_a_failed_database_load_keeps_finished_commits_and_undoes_the_open_one(spark, database):
-    one_writer = jdbc.Database(database.url, batch_size=2, batches_per_commit=2, connections=1)
-    with one_writer.connect(spark) as connection:
-        connection.createStatement().execute('CREATE TABLE notes ("id" BIGINT CHECK ("id" <> 7), "note" CLOB)')
-    table = jdbc.DatabaseTable(spark, one_writer, "notes", StructType.fromDDL(NOTES))
+def test_a_failed_database_load_keeps_finished_batches_and_undoes_the_open_one(spark, database):
+    with database.connect(spark) as connection:
+        columns = '"id" BIGINT PRIMARY KEY CHECK ("id" <> 3999), "note" CLOB'
+        connection.createStatement().execute(f"CREATE TABLE notes ({columns})")
+    table = jdbc.DatabaseTable(spark, database, "notes", StructType.fromDDL(NOTES))
     with pytest.raises(Exception, match="check constraint"):
-        table.insert_new(frame(spark, NOTES, [(number, "x") for number in range(12)]))
-    assert sorted(row.id for row in table.read().collect()) == [0, 1, 2, 3]
+        table.insert_new(spark.range(4000).selectExpr("id", "'x' as note"))
+    assert sorted(row.id for row in table.read().collect()) == list(range(3000))
+
+
+def test_more_batches_take_no_more_jobs(spark, database):
+    def jobs_for(batch_size: int) -> int:
+        name, context = f"notes_{batch_size}", spark.sparkContext
+        table = jdbc.DatabaseTable(spark, replace(database, batch_size=batch_size), name, StructType.fromDDL(NOTES))
+        context.setLocalProperty("spark.jobGroup.id", name)
+        assert table.append(spark.range(300).selectExpr("id", "'x' as note")) == 300
+        context.setLocalProperty("spark.jobGroup.id", None)
+        assert table.read().count() == 300
+        return len(context.statusTracker().getJobIdsForGroup(name))
+
+    assert jobs_for(5) == jobs_for(150)
+
+
+def test_a_table_that_may_not_be_read_is_not_taken_for_an_empty_one(spark, database):
+    with database.connect(spark) as connection:
+        # This name is in the catalogue, but every query on it fails, as without the right to read it.
+        connection.createStatement().execute("CREATE SYNONYM notes FOR elsewhere")
+    table = jdbc.DatabaseTable(spark, database, "notes", StructType.fromDDL(NOTES))
+    for action in (table.read, table.totals):
+        with pytest.raises(Exception, match="ELSEWHERE|FAILED_JDBC"):
+            action()
+    assert jdbc.DatabaseTable(spark, database, "n_tes", StructType.fromDDL(NOTES)).read().isEmpty()
+
+
+def test_the_postgresql_tables_keep_cents_and_long_text():
+    statement = jdbc.Database("jdbc:postgresql://host/retail").create_statement("fact_sales", SALES)
+    assert statement == (
+        'CREATE TABLE fact_sales ("transaction_id" bigint, "transaction_date" date, "store_id" bigint, '
+        '"customer_id" bigint, "product_id" bigint, "quantity" int, "unit_price" decimal(18,2), '
+        '"discount_pct" decimal(18,2), "discount_amount" decimal(18,2), "total_amount" decimal(18,2), '
+        '"total_cost" decimal(18,2), "profit" decimal(18,2), "profit_margin" decimal(18,2), "payment_method" TEXT, '
+        'PRIMARY KEY ("transaction_id"))'
+    )
 
 
 def test_rows_committed_by_a_lost_task_are_not_sent_twice(spark, database):

@@ -4,16 +4,19 @@ import logging
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
-from urllib.parse import unquote, urlparse
+from math import ceil
+from urllib.parse import urlparse
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructType
 
 from tillstar.files import join
 from tillstar.operators.dedupe import unseen
-from tillstar.operators.frames import conform, literal_table, stack
+from tillstar.operators.frames import conform, literal_table
+from tillstar.operators.ordering import running_totals
 from tillstar.scratch import materialize, scratch_folder
 from tillstar.session import is_local
 from tillstar.sources.tables import InsertOnlyTable
@@ -22,21 +25,23 @@ log = logging.getLogger(__name__)
 
 URL_SETTING = "spark.tillstar.jdbc.url"
 
+_RETRIES = 2
+
 
 @dataclass(frozen=True)
 class Database:
     """How to reach a database and how hard to load it.
 
     ``properties`` are JDBC connection properties such as user and password. Like the URL, they are kept
-    out of the printed form. Rows are sent ``batch_size`` at a time and committed after at most
-    ``batches_per_commit`` batches, over at most ``connections`` connections per table.
+    out of the printed form. Rows are sent and committed ``batch_size`` at a time, over one connection per busy
+    core, so size the loading application for what the database can take. A table is read over ``readers``
+    connections.
     """
 
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     batch_size: int = 1000
-    batches_per_commit: int = 50
-    connections: int = 8
+    readers: int = 8
 
     def column_type(self, kind: DataType) -> str:
         """The SQL type that holds every value of a Spark type."""
@@ -44,6 +49,11 @@ class Database:
             return "CLOB" if self.url.startswith("jdbc:derby:") else "TEXT"
         return kind.simpleString()
 
+    def create_statement(self, table: str, schema: StructType) -> str:
+        """The DDL of a table whose first column is its primary key."""
+        columns = ", ".join(f'"{column.name}" {self.column_type(column.dataType)}' for column in schema)
+        return f'CREATE TABLE {table} ({columns}, PRIMARY KEY ("{schema.names[0]}"))'
+
     def reader(self, spark: SparkSession) -> DataFrameReader:
         reader = spark.read.format("jdbc").options(url=self.url, fetchsize=10 * self.batch_size)
         return reader.options(**self.properties)
@@ -88,17 +98,24 @@ def configured_database(spark: SparkSession) -> Iterator[Database]:
     spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", join(folder, "derby.log"))
     url = f"jdbc:derby:{join(folder, 'warehouse')}"
     try:
-        yield Database(f"{url};create=true", connections=4)
+        yield Database(f"{url};create=true")
     finally:
         # Derby reports a clean shutdown by refusing the connection.
         with suppress(ConnectionError):
             Database(f"{url};shutdown=true").check(spark)
 
 
-def write_jdbc(rows: DataFrame, database: Database, table: str) -> None:
-    """Append rows in batches. Each task commits its own transaction, or rolls it back if it fails."""
-    writer = rows.write.options(batchsize=database.batch_size, numPartitions=database.connections)
-    writer.jdbc(database.url, table, "append", dict(database.properties))
+def write_jdbc(rows: DataFrame, database: Database, table: str) -> int:
+    """Append rows whose first column is distinct, in batches of consecutive keys, and return their number.
+
+    The batches are the tasks of a single job. Each commits its own transaction, or rolls it back if it fails.
+    """
+    ranked = running_totals(rows, rows.columns[:1], {"_rank": F.lit(1)})
+    count = ranked.count()
+    batch = F.expr(f"int((_rank - 1) div {database.batch_size})")
+    batches = ranked.repartitionById(max(1, ceil(count / database.batch_size)), batch).select(*rows.columns)
+    batches.write.options(batchsize=database.batch_size).jdbc(database.url, table, "append", dict(database.properties))
+    return count
 
 
 class DatabaseTable(InsertOnlyTable):
@@ -115,35 +132,28 @@ class DatabaseTable(InsertOnlyTable):
         if low is None:
             return literal_table(self.spark, [], self.schema)
         ranges = {"partitionColumn": self.key, "lowerBound": low, "upperBound": high}
-        reader = self.database.reader(self.spark).options(numPartitions=self.database.connections, **ranges)
+        reader = self.database.reader(self.spark).options(numPartitions=self.database.readers, **ranges)
         return conform(reader.option("dbtable", self.name).load(), self.schema)
 
     def append(self, rows: DataFrame) -> int:
-        """Stage the rows in files of one commit each, and send as many at a time as there are connections.
-
-        If the load fails, finished commits stay and open ones are rolled back.
-        """
+        """Send the rows in committed batches. If the load fails, finished batches stay and open ones are undone."""
         self._create_if_missing()
-        in_key_order = conform(rows, self.schema).orderBy(self.key)
-        staged = materialize(in_key_order, self.name, self.database.batch_size * self.database.batches_per_commit)
-        files, reader = sorted(map(unquote, staged.inputFiles())), self.spark.read.schema(self.schema)
-        for start in range(0, len(files), self.database.connections):
-            commits = map(reader.parquet, files[start : start + self.database.connections])
-            self._send(stack(commits))
-        return staged.count()
-
-    def _send(self, rows: DataFrame, retries: int = 2) -> None:
-        """Write the rows, and after a failure those that are still missing.
-
-        An executor that is lost just after its commit makes the retried task break the primary key.
-        """
+        staged = materialize(conform(rows, self.schema), self.name)
         try:
-            write_jdbc(rows, self.database, self.name)
+            return write_jdbc(staged, self.database, self.name)
         except (Py4JJavaError, PySparkException):
-            if not retries:
-                raise
             log.warning("writing %s failed; sending the rows that are still missing", self.name)
-            self._send(materialize(unseen(rows, self.read(), self.key), self.name), retries - 1)
+            if not any(self._send_missing(staged) for _ in range(_RETRIES)):
+                raise
+            return staged.count()
+
+    def _send_missing(self, rows: DataFrame) -> bool:
+        """Try to finish a load. An executor lost just after its commit makes the retried task break the primary key."""
+        try:
+            write_jdbc(materialize(unseen(rows, self.read(), self.key), self.name), self.database, self.name)
+        except (Py4JJavaError, PySparkException):
+            return False
+        return True
 
     def totals(self, **sums: str) -> DataFrame:
         """Computed by the database, so no rows are fetched."""
@@ -161,16 +171,16 @@ class DatabaseTable(InsertOnlyTable):
             return result.getObject(1)
 
     def _exists(self) -> bool:
+        """Asked of the catalogue, so that a timeout or a missing right is never taken for a missing table."""
         with self.database.connect(self.spark) as connection:
-            try:
-                connection.createStatement().executeQuery(f"SELECT 1 FROM {self.name} WHERE 1 = 0").close()
-            except Py4JJavaError:
-                return False
-        return True
+            catalogue = connection.getMetaData()
+            name = self.name.upper() if catalogue.storesUpperCaseIdentifiers() else self.name
+            name = name.lower() if catalogue.storesLowerCaseIdentifiers() else name
+            # An underscore is a wildcard here, so the names found are compared.
+            found = catalogue.getTables(connection.getCatalog(), connection.getSchema(), name, None)
+            return any(found.getString("TABLE_NAME") == name for _ in iter(found.next, False))
 
     def _create_if_missing(self) -> None:
-        if self._exists():
-            return
-        columns = ", ".join(f'"{column.name}" {self.database.column_type(column.dataType)}' for column in self.schema)
-        with self.database.connect(self.spark) as connection:
-            connection.createStatement().execute(f'CREATE TABLE {self.name} ({columns}, PRIMARY KEY ("{self.key}"))')
+        if not self._exists():
+            with self.database.connect(self.spark) as connection:
+                connection.createStatement().execute(self.database.create_statement(self.name, self.schema))
