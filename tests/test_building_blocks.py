@@ -126,10 +126,9 @@ def test_rfm_scores_agree_with_pandas_quartiles(spark, buyers):
     assert list(found.m_score) == list(1 + pd.qcut(found.monetary.astype(float), 4, labels=False))
 
 
-@pytest.mark.parametrize(("wide_above", "min_baskets"), [(1, 1), (5, 3), (1000, 1)])
-def test_pair_totals_do_not_depend_on_which_baskets_are_multiplied(spark, monkeypatch, wide_above, min_baskets):
-    monkeypatch.setattr(pairs, "_TILE_PRODUCTS", 9)
-    monkeypatch.setattr(pairs, "_TILE_BASKETS", 12)
+@pytest.mark.parametrize("slice_items", [1, 5, 1000])
+def test_pair_totals_do_not_depend_on_how_baskets_are_sliced(spark, monkeypatch, slice_items):
+    monkeypatch.setattr(pairs, "_SLICE_ITEMS", slice_items)
     draw = random.Random(3)
     # Lines times cents pass both the exact range of doubles and that of 64-bit integers.
     baskets = [
@@ -152,14 +151,22 @@ def test_pair_totals_do_not_depend_on_which_baskets_are_multiplied(spark, monkey
         "lines": pairs.PairSum([("lines", "lines")]),
         "cents": pairs.PairSum([("cents", "lines"), ("lines", "cents")], "decimal(38,0)"),
     }
-    stored = pairs.store_baskets(frame(spark, schema, baskets))
-    found = pairs.pair_totals(stored, sums, min_baskets, ["shop"], wide_above)
-    assert sorted(rows_of(found)) == sorted((*key, *sums) for key, sums in expected.items() if sums[0] >= min_baskets)
+    found = pairs.pair_totals(frame(spark, schema, baskets), sums, ["shop"])
+    assert sorted(rows_of(found)) == sorted((*key, *sums) for key, sums in expected.items())
+
+
+def test_a_basket_of_two_thousand_products_equals_brute_force(spark):
+    members = np.arange(2000) % np.array([[1], [7], [500]]) == 0
+    rows = [([{"product_id": product} for product in np.flatnonzero(basket)[::-1]],) for basket in members]
+    found = pairs.pair_totals(frame(spark, "items array<struct<product_id: bigint>>", rows)).toArrow()
+    counts = np.zeros((2000, 2000))
+    np.add.at(counts, tuple(found[name].to_numpy() for name in pairs.PAIR), found["baskets"].to_numpy())
+    assert len(found) == 2000 * 1999 // 2 and (counts == np.triu(members.T.astype(float) @ members, 1)).all()
 
 
 @pytest.mark.parametrize("name", ["cross_sell_pairs", "approx_top_product_pairs", "frequent_product_sets"])
 def test_queries_are_exact_with_wide_baskets_and_salted_joins(spark, awkward_dir, monkeypatch, name):
-    monkeypatch.setattr(pairs, "_ALWAYS_WIDE", 3)
+    monkeypatch.setattr(pairs, "_SLICE_ITEMS", 3)
     query = catalog()[name]
     assert_same_table(query(spark, awkward_dir), run_sql(awkward_dir, equivalent_sql(query)))
 
@@ -168,7 +175,7 @@ def test_a_huge_basket_of_rare_products_is_not_expanded(spark):
     huge = spark.range(1).selectExpr("sequence(1L, 200000L) as product_id")
     small = spark.range(2).selectExpr("array(1L, 2L) as product_id")
     baskets = pairs.store_baskets(huge.union(small).select(F.arrays_zip("product_id").alias("items")))
-    assert rows_of(pairs.pair_totals(baskets, min_baskets=2)) == [(1, 2, 3)]
+    assert rows_of(pairs.frequent_pairs(baskets, pairs.product_support(baskets), 2)) == [(1, 2, 3)]
 
 
 def test_components_of_a_long_chain_a_hub_and_a_ring(spark):

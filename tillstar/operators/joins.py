@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from tillstar.scratch import checkpoint
 
+# A key with fewer rows than this is not worth spreading, whatever its share.
+ROWS_PER_SALT = 1000
 # Pieces of a hot key are much smaller than a task, so that hashing deals them out evenly.
-ROWS_PER_SALT = 20_000
-# Only the heaviest keys are spread, which bounds their broadcast. All others are joined unsalted.
-_SALTED_KEYS = 10_000
-_MOST_SALTS = 100_000
+_PIECES_PER_PARTITION = 16
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -54,15 +53,14 @@ def salted_join(
     A pass over the key column finds the hot keys, whose dimension rows are repeated once per salt. Their
     facts take a salt from ``spread_by``, by default the first column, and from the partition they sit in.
     That parts even identical rows, and is the same when a task is retried.
+
+    A key is hot if it exceeds a piece, which is a fixed fraction of an average partition. However large the table,
+    there are thus at most 16 hot keys per shuffle partition, which bounds their broadcast, and all are spread.
     """
-    hot = checkpoint(
-        facts.groupBy(F.col(key).alias("_hot_key"))
-        .count()
-        .where(F.col("count") > rows_per_salt)
-        .orderBy(F.desc("count"))
-        .limit(_SALTED_KEYS)
-        .selectExpr("_hot_key", f"least(ceil(count / {rows_per_salt}), {_MOST_SALTS}) as _salts")
-    )
+    counts = facts.groupBy(F.col(key).alias("_hot_key")).count()
+    pieces = _PIECES_PER_PARTITION * shuffle_partitions(facts.sparkSession)
+    piece = F.greatest(counts.agg(F.sum("count") / pieces).scalar(), F.lit(rows_per_salt))
+    hot = checkpoint(counts.select("_hot_key", F.ceil(F.col("count") / piece).alias("_salts")).where("_salts > 1"))
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
         marked = side.join(F.broadcast(hot), F.col(key).eqNullSafe(F.col("_hot_key")), "left")
