@@ -52,16 +52,13 @@ def _snapshot(days: DataFrame, as_of: date, horizon: int) -> DataFrame:
     )
 
 
-def _snapshots(sales: DataFrame, horizon: int, cutoff: date | None) -> _Snapshots:
+def _snapshots(sales: DataFrame, horizon: int, cutoff: date | None, lag: int) -> _Snapshots:
+    if lag < horizon:
+        raise ValueError(f"a lag of {lag} days would learn from outcomes after the cutoff; it must cover the horizon")
     dated = sales.select("customer_id", "transaction_date", "total_amount").where("transaction_date is not null")
     keys = ("customer_id", "transaction_date")
     days = materialize(summarize(dated, *keys).select(*keys, "transactions", "revenue"), "shopping-days")
-    first, latest = days.agg(F.min("transaction_date"), F.max("transaction_date")).first()
-    if latest is None:
-        first = latest = date.today()
-    cutoff = cutoff or latest - timedelta(horizon)
-    # Given enough history, learn from the same season of the year before.
-    lag = max(horizon, _YEAR) if (cutoff - first).days >= _YEAR + horizon else horizon
+    cutoff = cutoff or (days.agg(F.max("transaction_date")).first()[0] or date.today()) - timedelta(horizon)
     return _Snapshots(
         *run_together(
             sales.sparkSession,
@@ -76,13 +73,18 @@ def _features() -> list[Column]:
     return [F.expr(f"log1p({figure})") for figure in figures]
 
 
-def repeat_purchase(sales: DataFrame, horizon: int = HORIZON_DAYS, cutoff: date | None = None) -> DataFrame:
+def repeat_purchase(
+    sales: DataFrame, horizon: int = HORIZON_DAYS, cutoff: date | None = None, lag: int = _YEAR
+) -> DataFrame:
     """Each buyer's ``probability`` of buying within ``horizon`` days of the cutoff, by logistic regression.
 
     The cutoff defaults to ``horizon`` days before the latest sale, so that ``bought_again`` tests the
     prediction. Pass the latest date itself to look ahead.
+
+    The model learns from the buyers as they stood ``lag`` days before the cutoff: by default in the same season of
+    the year before. A shorter history needs a shorter lag; without buyers at that time, every probability is 0.5.
     """
-    earlier, current = _snapshots(sales, horizon, cutoff)
+    earlier, current = _snapshots(sales, horizon, cutoff, lag)
     returned = F.col("next_visits") > 0
     probability = fit_glm(earlier, _features(), returned, "binomial", prior=F.lit(0.5))
     return current.select(
@@ -90,13 +92,16 @@ def repeat_purchase(sales: DataFrame, horizon: int = HORIZON_DAYS, cutoff: date
     )
 
 
-def value_forecast(sales: DataFrame, horizon: int = HORIZON_DAYS, cutoff: date | None = None) -> DataFrame:
+def value_forecast(
+    sales: DataFrame, horizon: int = HORIZON_DAYS, cutoff: date | None = None, lag: int = _YEAR
+) -> DataFrame:
     """Each buyer's ``predicted_value`` for the ``horizon`` days after the cutoff, beside the actual one.
 
     It is the number of shopping days that a Poisson regression expects, times the buyer's spend per
-    shopping day. The cutoff defaults as in :func:`repeat_purchase`.
+    shopping day. The cutoff and ``lag`` are as in :func:`repeat_purchase`; with nothing to learn from, a buyer is
+    expected as often as in the last ``horizon`` days.
     """
-    earlier, current = _snapshots(sales, horizon, cutoff)
+    earlier, current = _snapshots(sales, horizon, cutoff, lag)
     visits = fit_glm(earlier, _features(), F.col("next_visits"), "poisson", prior=F.col("recent_visits"))
     spent = F.expr("double(greatest(past_value, 0))")
     typical = current.agg(F.avg(spent / F.col("visits"))).scalar()

@@ -19,21 +19,25 @@ def _days(first: date, last: date) -> Column:
     return F.explode(F.when(F.lit(first <= last), F.sequence(F.lit(first), F.lit(last)))).alias("day")
 
 
-def _calendar_features(first: date, cutoff: date) -> list[Column]:
-    """Weekdays, and with more than a year to tell them apart, months and a trend."""
+def _calendar_features(cutoff: date, yearly: bool) -> list[Column]:
     features = [F.expr(f"double(weekday(day) = {weekday})") for weekday in range(1, 7)]
-    if (cutoff - first).days >= _YEAR:
+    if yearly:
         features += [F.expr(f"double(month(day) = {month})") for month in range(2, 13)]
         features.append(F.datediff("day", F.lit(cutoff)) / _YEAR)
     return features
 
 
-def category_demand(sales: DataFrame, products: DataFrame, horizon: int = 28, cutoff: date | None = None) -> DataFrame:
+def category_demand(
+    sales: DataFrame, products: DataFrame, horizon: int = 28, cutoff: date | None = None, yearly: bool = True
+) -> DataFrame:
     """Predicted and actual sales of each category on each of the ``horizon`` days after the cutoff.
 
     A Poisson regression on the calendar forecasts the whole chain, whose days are far less noisy than a
     category's, and each category takes its share of the history. The cutoff defaults to ``horizon`` days
     before the latest sale, so that the forecast can be tested; pass the latest date itself to look ahead.
+
+    The calendar is the weekday and, if ``yearly``, the month and a trend. It takes more than a year of history to
+    tell those two apart, so turn them off for a younger chain.
     """
     daily = checkpoint(
         with_category(sales, products)
@@ -49,7 +53,7 @@ def category_demand(sales: DataFrame, products: DataFrame, horizon: int = 28, cu
 
     every_day = sales.sparkSession.range(1).select(_days(first, cutoff), F.lit(0).alias("sold"))
     chain = every_day.unionByName(history.drop("category")).groupBy("day").agg(F.sum("sold").alias("sold"))
-    expected = fit_glm(chain, _calendar_features(first, cutoff), F.col("sold"), "poisson", prior=F.lit(0.0))
+    expected = fit_glm(chain, _calendar_features(cutoff, yearly), F.col("sold"), "poisson", prior=F.lit(0.0))
 
     return (
         history.groupBy("category")

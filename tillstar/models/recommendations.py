@@ -1,37 +1,30 @@
 """Product recommendations from a truncated SVD of who bought what (Cremonesi, Koren and Turrin, 2010).
 
-The model is one short vector per product. Learning and scoring are passes over the customers' purchase
-histories in which each task multiplies its own customers by those vectors. Unlike alternating least
-squares, this never gathers the buyers of a popular product in one place, and ids may be any size.
+The model is a DataFrame with one short vector per product. It is learned by joins and map-side sums over the
+purchase histories, so unlike alternating least squares it never gathers the buyers of a popular product in one
+place, and ids may be any size. All that the application's own process holds is a matrix of rank by rank.
 
 The functions that run in tasks are nested, so they travel with the task.
 """
 
 from collections.abc import Iterator
 from datetime import date, timedelta
-from typing import NamedTuple
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.operators.joins import lookup
-from tillstar.scratch import checkpoint, materialize
+from tillstar.scratch import materialize
 
-# The most numbers that the model may hold, and so broadcast. A larger catalogue gets shorter vectors.
-_MODEL_CELLS = 32_000_000
-# The most numbers in one block of work inside a task.
-_BLOCK_CELLS = 4_000_000
 _PASSES = 3
-
-
-class _Model(NamedTuple):
-    """A customer's taste is the sum of ``profile`` over their products; its product with ``appeal`` scores."""
-
-    product_ids: np.ndarray
-    profile: np.ndarray
-    appeal: np.ndarray
+# A direction with eigenvalue e counts e / (e + _SHRINKAGE). Without that, a model that keeps every direction of a
+# small catalogue would only reproduce the histories.
+_SHRINKAGE = 0.02
+# About how many customers and products one task scores against each other at a time.
+_TILE_SIDE = 2048
 
 
 def recommend_products(
@@ -39,15 +32,16 @@ def recommend_products(
 ) -> DataFrame:
     """Each customer's ``k`` best products among those they have not bought, by ``position``.
 
-    Every such product is scored. The last ``holdout_days`` are kept from the model, and ``bought_later``
-    tells whether the customer bought the product in them; pass 0 to learn from all sales.
+    Every such product is scored, and ties go to the lower id. The model has ``rank`` directions, or all that the
+    histories span if those are fewer. The last ``holdout_days`` are kept from it, and ``bought_later`` tells whether
+    the customer bought the product in them; pass 0 to learn from all sales.
     """
     histories = _histories(sales, products, holdout_days)
+    position = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id"))
     return (
-        _best_unbought(histories, _learn(histories, rank, seed), k)
-        .selectExpr("customer_id", "later", "posexplode(arrays_zip(product_id, score)) as (place, pick)")
-        .selectExpr("customer_id", "place + 1 as position", "pick.*", "array_contains(later, pick.product_id)")
-        .toDF("customer_id", "position", "product_id", "score", "bought_later")
+        _best_of_tiles(histories, *_learn(histories, rank, seed), k)
+        .select("customer_id", position.alias("position"), "product_id", "score", "bought_later")
+        .where(F.col("position") <= k)
     )
 
 
@@ -64,82 +58,103 @@ def _histories(sales: DataFrame, products: DataFrame, holdout_days: int) -> Data
     return materialize(histories.where("size(bought) > 0"), "histories")
 
 
-def _learn(histories: DataFrame, rank: int, seed: int) -> _Model:
-    """The leading eigenvectors of the co-purchase matrix, by subspace iteration, without forming it.
+def _learn(histories: DataFrame, rank: int, seed: int) -> tuple[DataFrame, int]:
+    """Each product's ``vector`` and ``scale``, and the length of the vectors.
 
-    Products are scaled down by their popularity and customers by their breadth, so that the vectors
-    capture tastes rather than best sellers.
+    These are the leading eigenvectors of the co-purchase matrix, which is never formed. Subspace iteration runs on
+    twice the rank to converge sooner. Products are scaled down by the root of their buyers and customers by their
+    breadth, so that the vectors capture tastes rather than best sellers.
     """
-    buyers = checkpoint(histories.select(F.explode("bought").alias("product_id")).groupBy("product_id").count())
-    size = buyers.count()
-    if size > _MODEL_CELLS:
-        raise ValueError(f"{size} products are too many for one model; recommend within categories instead")
-    if not size:
-        return _Model(np.zeros(0, np.int64), np.zeros((0, 1)), np.zeros((0, 1)))
-
-    catalogue = buyers.toArrow().sort_by("product_id")
-    product_ids, scale = catalogue["product_id"].to_numpy(), np.sqrt(catalogue["count"].to_numpy())[:, None]
-    image = np.random.default_rng(seed).standard_normal((size, min(2 * rank, size, _MODEL_CELLS // size)))
+    purchases = histories.selectExpr("explode(bought) as product_id")
+    width = 2 * rank
+    draws = f"transform(sequence(1, {width}), axis -> xxhash64(product_id, axis, {seed}) / {2.0**63}) as vector"
+    factors = purchases.groupBy("product_id").count().selectExpr("product_id", "sqrt(count) as scale", draws)
     for _ in range(_PASSES):
-        basis = np.linalg.qr(image)[0]
-        image = _co_purchases_times(histories, product_ids, basis / scale) / scale
-    # Keeping every direction would reproduce the histories and say nothing about other products.
-    kept = max(1, min(rank, size // 4))
-    vectors = np.linalg.svd(image, full_matrices=False)[0][:, :kept]
-    return _Model(product_ids, vectors / scale, vectors * scale)
-
-
-def _co_purchases_times(histories: DataFrame, product_ids: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """For each product, the sum over its buyers of the mean of their products' ``vectors``."""
-    shared = histories.sparkSession.sparkContext.broadcast((product_ids, vectors.T.copy()))
-    names = [f"v{axis}" for axis in range(vectors.shape[1])]
-
-    def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, axes = shared.value
-        sums = np.zeros_like(axes)
-        for batch in batches:
-            breadth = batch["bought"].value_lengths().to_numpy()
-            owners = np.repeat(np.arange(len(batch)), breadth)
-            slots = np.searchsorted(ids, batch["bought"].flatten().to_numpy())
-            for axis, total in zip(axes, sums):
-                means = np.bincount(owners, axis[slots], len(batch)) / breadth
-                total += np.bincount(slots, means[owners], len(ids))
-        yield pa.record_batch([ids, *sums], names=["product_id", *names])
-
-    schema = ", ".join(["product_id bigint", *(f"{name} double" for name in names)])
-    partial_sums = histories.select("bought").mapInArrow(accumulate, schema)
-    totals = partial_sums.groupBy("product_id").sum(*names).toArrow().sort_by("product_id")
-    shared.destroy()
-    return np.column_stack([column.to_numpy() for column in totals.columns[1:]])
-
-
-def _best_unbought(histories: DataFrame, model: _Model, k: int) -> DataFrame:
-    """Per customer, arrays of the best ``product_id`` values and their falling ``score``."""
-    shared = histories.sparkSession.sparkContext.broadcast(tuple(model))
-
-    def choose(block: pa.RecordBatch) -> pa.RecordBatch:
-        ids, profile, appeal = shared.value
-        owners = np.repeat(np.arange(len(block)), block["bought"].value_lengths().to_numpy())
-        bought = np.zeros((len(block), len(ids)), bool)
-        bought[owners, np.searchsorted(ids, block["bought"].flatten().to_numpy())] = True
-        scores = bought @ profile @ appeal.T
-        scores[bought] = -np.inf
-
-        wanted = min(k, len(ids))
-        best = np.argpartition(scores, -wanted, axis=1)[:, -wanted:]
-        best = np.take_along_axis(best, np.lexsort((best, -np.take_along_axis(scores, best, 1))), 1)
-        best_scores = np.take_along_axis(scores, best, 1)
-        unbought = np.isfinite(best_scores)
-        offsets = np.append(0, np.cumsum(unbought.sum(axis=1)))
-        picks = (pa.ListArray.from_arrays(offsets, values[unbought]) for values in (ids[best], best_scores))
-        return pa.record_batch(
-            [block["customer_id"], block["later"], *picks], names=["customer_id", "later", "product_id", "score"]
-        )
-
-    def choose_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        image = materialize(_co_purchases_times(histories, materialize(factors, "factors"), width), "image")
+        directions, eigenvalues = _principal_directions(image, width)
+        factors, width = _rotated(image, directions / eigenvalues), len(eigenvalues)
+    weights = np.sqrt(eigenvalues / (eigenvalues + _SHRINKAGE))
+    return materialize(_rotated(image, (directions / eigenvalues * weights)[:, :rank]), "factors"), min(rank, width)
+
+
+def _by_axis(aggregate: str, width: int) -> Column:
+    return F.expr(f"array({', '.join(aggregate.format(axis) for axis in range(width))})")
+
+
+def _with_tastes(histories: DataFrame, factors: DataFrame, width: int) -> DataFrame:
+    """Add each customer's ``taste``: the mean of the scaled vectors of the products that they bought."""
+    owned = lookup(histories.selectExpr("customer_id", "explode(bought) as product_id"), factors, "product_id", "inner")
+    taste = _by_axis("sum(vector[{}] / scale) / count(*)", width).alias("taste")
+    return histories.join(owned.groupBy("customer_id").agg(taste), "customer_id")
+
+
+def _co_purchases_times(histories: DataFrame, factors: DataFrame, width: int) -> DataFrame:
+    """The scaled co-purchase matrix times the factors, which for each product is the scaled sum of buyers' tastes."""
+    vector = _by_axis("sum(taste[{}]) / sqrt(count(*))", width).alias("vector")
+    purchases = _with_tastes(histories, factors, width).selectExpr("explode(bought) as product_id", "taste")
+    return purchases.groupBy("product_id").agg(F.expr("sqrt(count(*)) as scale"), vector)
+
+
+def _principal_directions(factors: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The right singular vectors, as columns, and the falling singular values that are not numerically zero."""
+
+    def partial_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = max(1, _BLOCK_CELLS // len(shared.value[0]))
-            yield from (choose(batch.slice(start, rows)) for start in range(0, len(batch), rows))
+            vectors = batch["vector"].flatten().to_numpy().reshape(-1, width)
+            yield pa.record_batch({"cell": np.arange(width * width), "value": (vectors.T @ vectors).ravel()})
+
+    cells = factors.select("vector").mapInArrow(partial_grams, "cell long, value double")
+    gram = cells.groupBy("cell").agg(F.sum("value").alias("value")).toArrow().sort_by("cell")["value"].to_numpy()
+    squares, directions = np.linalg.eigh(gram.reshape(width, width) if len(gram) else np.eye(width))
+    kept = np.flatnonzero(squares > 1e-12 * squares[-1])[::-1]
+    return directions[:, kept], np.sqrt(squares[kept])
+
+
+def _rotated(factors: DataFrame, matrix: np.ndarray) -> DataFrame:
+    def rotate(vectors: pa.Array) -> pa.Array:
+        rotated = vectors.flatten().to_numpy().reshape(-1, len(matrix)) @ matrix
+        return pa.FixedSizeListArray.from_arrays(rotated.ravel(), matrix.shape[1]).cast(pa.list_(pa.float64()))
+
+    return factors.withColumn("vector", F.arrow_udf(rotate, "array<double>")("vector"))
+
+
+def _best_of_tiles(histories: DataFrame, factors: DataFrame, width: int, k: int) -> DataFrame:
+    """Each customer's ``k`` best unbought products within each block of the catalogue, with their scores."""
+    customer_blocks, product_blocks = (max(1, ceil(side.count() / _TILE_SIDE)) for side in (histories, factors))
+    customers = _with_tastes(histories, factors, width).selectExpr(
+        "*",
+        f"pmod(xxhash64(customer_id), {customer_blocks}) as customer_block",
+        f"explode(sequence(0L, {product_blocks - 1})) as product_block",
+    )
+    products = factors.selectExpr(
+        "*",
+        f"explode(sequence(0L, {customer_blocks - 1})) as customer_block",
+        f"pmod(xxhash64(product_id), {product_blocks}) as product_block",
+    )
 
-    schema = "customer_id bigint, later array<bigint>, product_id array<bigint>, score array<double>"
-    return histories.mapInArrow(choose_all, schema)
+    def choose(buyers: pa.Table, offers: pa.Table) -> pa.Table:
+        offers = offers.sort_by("product_id")
+        ids = offers["product_id"].to_numpy()
+
+        def matrix(vectors: pa.ChunkedArray) -> np.ndarray:
+            return vectors.combine_chunks().flatten().to_numpy().reshape(-1, width)
+
+        def listed(name: str) -> np.ndarray:
+            lists, marks = buyers[name].combine_chunks(), np.zeros((len(buyers), len(ids)), bool)
+            found = lists.flatten().to_numpy()
+            here = np.isin(found, ids)
+            marks[lists.value_parent_indices().to_numpy()[here], np.searchsorted(ids, found[here])] = True
+            return marks
+
+        # Rounding keeps the order of summation from deciding between products that tie.
+        scores = (matrix(buyers["taste"]) @ matrix(offers["vector"]).T * offers["scale"].to_numpy()).round(9)
+        scores[listed("bought")] = -np.inf
+        least = np.partition(scores, -k, axis=1)[:, -k, None] if len(ids) > k else -np.inf
+        tied = scores == least
+        picks = np.nonzero(((scores > least) | tied & (tied.cumsum(axis=1) <= k)) & np.isfinite(scores))
+        columns = buyers["customer_id"].take(picks[0]), ids[picks[1]], scores[picks], listed("later")[picks]
+        return pa.table(columns, names=["customer_id", "product_id", "score", "bought_later"])
+
+    tile = ("customer_block", "product_block")
+    schema = "customer_id bigint, product_id bigint, score double, bought_later boolean"
+    return customers.groupBy(*tile).cogroup(products.groupBy(*tile)).applyInArrow(choose, schema)
