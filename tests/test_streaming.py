@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.comparison import assert_same_table, run_sql
-from tests.tables import raw_row, raw_table, rows_of
+from tests.tables import crash_after, raw_row, raw_table, rows_of, settings
 from tillstar.cli import main
 from tillstar.queries import equivalent_sql, streams
 from tillstar.sources.raw import read_input
@@ -40,17 +40,6 @@ def land(inbox: Path, name: str, rows: list[dict]) -> None:
     (inbox / "_arriving").rename(inbox / f"{name}.parquet")
 
 
-def crash_after(monkeypatch, owner: type, method: str) -> None:
-    """Make a method do its work and then fail, like a process that dies before Spark records the batch."""
-    original = getattr(owner, method)
-
-    def crashing(*arguments):
-        original(*arguments)
-        raise RuntimeError("planted")
-
-    monkeypatch.setattr(owner, method, crashing)
-
-
 def test_running_jobs_follow_the_feed(spark, inbox, tmp_path):
     output = StreamOutput(str(tmp_path / "live"), "200 milliseconds")
     with jobs.load_sales(jobs.read_feed(spark, inbox), output) as sales:
@@ -127,3 +116,16 @@ def test_an_interrupted_backfill_resumes(spark, awkward_dir, tmp_path, monkeypat
         crash_after(patch, UpsertTable, "upsert")
         query(spark, awkward_dir, tmp_path)
     assert_same_table(query(spark, awkward_dir, tmp_path), run_sql(awkward_dir, equivalent_sql(query)))
+
+
+def test_all_stream_queries_can_share_one_folder(spark, awkward_dir, tmp_path):
+    for query in (
+        streams.stream_basket_summary,
+        streams.stream_customer_metrics,
+        streams.stream_daily_store_close,
+        streams.stream_region_category_revenue,
+        streams.stream_quality_monitor,
+        streams.stream_warehouse_load,
+    ):
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+            assert_same_table(query(spark, awkward_dir, tmp_path), run_sql(awkward_dir, equivalent_sql(query)))

@@ -2,9 +2,10 @@
 
 The export lands in a few deliveries, in order of arrival. After each, the job is started from its
 checkpoint, catches up and stops. What is returned is its stored table at the end.
+
+Whole rows are landed and stored, so queries that share an ``out_dir`` also share the inbox and fact_sales.
 """
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,19 +19,18 @@ from tillstar.streaming.backfill import Job, after_loading, backfill
 DELIVERIES = 3
 
 
-def _replayed(spark: SparkSession, data_dir: str, out_dir: str | None, job: Job, columns: Sequence[str]) -> DataFrame:
-    raw = read_input(spark, data_dir, "raw_transactions").select("transaction_id", *columns, "received_at")
-    return backfill(raw, job, output_folder(spark, out_dir), DELIVERIES)
+def _replayed(spark: SparkSession, data_dir: str, out_dir: str | None, job: Job) -> DataFrame:
+    return backfill(read_input(spark, data_dir, "raw_transactions"), job, output_folder(spark, out_dir), DELIVERIES)
 
 
 def stream_warehouse_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """fact_sales as loaded continuously, with each transaction stored once across restarts."""
-    return _replayed(spark, data_dir, out_dir, jobs.load_sales, SALES.names[1:]).select(*SALES.names)
+    return _replayed(spark, data_dir, out_dir, jobs.load_sales).select(*SALES.names)
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The feed's rows and faults per day of arrival."""
-    return _replayed(spark, data_dir, out_dir, jobs.monitor_quality, SALES.names[1:])
+    return _replayed(spark, data_dir, out_dir, jobs.monitor_quality)
 
 
 def stream_daily_store_close(
@@ -38,24 +38,21 @@ def stream_daily_store_close(
 ) -> DataFrame:
     """Each store's trading days, with the sales that arrived after the close accounted for apart."""
     job = after_loading(partial(jobs.close_store_days, grace_days=grace_days))
-    return _replayed(spark, data_dir, out_dir, job, ["transaction_date", "store_id", "total_amount"])
+    return _replayed(spark, data_dir, out_dir, job)
 
 
 def stream_region_category_revenue(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The monthly grid of region by category, enriched from the store and product tables."""
     stores, products = read_input(spark, data_dir, "raw_stores"), read_input(spark, data_dir, "raw_products")
     job = after_loading(partial(jobs.track_region_categories, stores=stores, products=products))
-    columns = ["transaction_date", "store_id", "product_id", "total_amount", "profit"]
-    return _replayed(spark, data_dir, out_dir, job, columns)
+    return _replayed(spark, data_dir, out_dir, job)
 
 
 def stream_customer_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every buyer's lifetime value, purchase count and tenure."""
-    columns = ["transaction_date", "customer_id", "total_amount"]
-    return _replayed(spark, data_dir, out_dir, after_loading(jobs.track_customers), columns).drop("first_purchase")
+    return _replayed(spark, data_dir, out_dir, after_loading(jobs.track_customers)).drop("first_purchase")
 
 
 def stream_basket_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The number and sizes of each day's baskets."""
-    columns = ["transaction_date", "customer_id"]
-    return _replayed(spark, data_dir, out_dir, after_loading(jobs.track_baskets), columns).drop("lines")
+    return _replayed(spark, data_dir, out_dir, after_loading(jobs.track_baskets)).drop("lines")

@@ -14,11 +14,12 @@ from pyspark.sql.types import StructType
 from tillstar.files import join
 from tillstar.functions.dates import utc_date
 from tillstar.operators.baskets import BASKET, basket_sizes
-from tillstar.operators.entities import buyer_totals
+from tillstar.operators.entities import buyer_totals, with_category
 from tillstar.operators.frames import stack
+from tillstar.operators.joins import lookup
 from tillstar.operators.quality import daily_faults
 from tillstar.operators.totals import summarize_known
-from tillstar.schemas import DATE, DOUBLE, LONG, RAW_TRANSACTIONS, SALES, TIMESTAMP, schema_of
+from tillstar.schemas import DATE, DOUBLE, LONG, RAW_TRANSACTIONS, SALES, TEXT, TIMESTAMP, TOTAL, schema_of
 from tillstar.sources.tables import AppendTable, UpsertTable
 from tillstar.streaming.live import Live, StreamOutput, await_all
 
@@ -34,6 +35,7 @@ KEYS = {
     "daily_baskets": ("transaction_date",),
 }
 
+_GRID = schema_of(month=DATE, region=TEXT, category=TEXT, transactions=LONG, revenue=TOTAL, profit=TOTAL)
 _DAILY_BASKETS = schema_of(
     transaction_date=DATE,
     baskets=LONG,
@@ -60,13 +62,12 @@ def _keep_current(name: str, totals: DataFrame, output: StreamOutput) -> Live:
 
 
 def load_sales(feed: DataFrame, output: StreamOutput) -> Live:
-    """Insert the earliest row of each new transaction id into fact_sales, with the columns the feed has.
+    """Insert the earliest row of each new transaction id into fact_sales. A stored table of other columns is refused.
 
     The table itself records which ids were seen. Unlike ``dropDuplicates``, that needs no state that
     grows with every sale, keeps the earliest row within a batch, and makes a replayed batch harmless.
     """
-    schema = schema_of(*(column for column in LIVE_SALES if column.name in feed.columns))
-    table = AppendTable(feed.sparkSession, output.path("fact_sales"), schema)
+    table = AppendTable(feed.sparkSession, output.path("fact_sales"), LIVE_SALES)
     writer = feed.writeStream.foreachBatch(lambda batch, _: table.insert_new(batch))
     return Live(table, [output.start(feed.sparkSession, writer, "fact_sales")])
 
@@ -82,15 +83,20 @@ def track_customers(sales: DataFrame, output: StreamOutput) -> Live:
 
 
 def track_region_categories(sales: DataFrame, output: StreamOutput, stores: DataFrame, products: DataFrame) -> Live:
-    """Keep region_category_revenue by the month of the sale, however late it arrives."""
-    labelled = (
-        sales.join(stores.select("store_id", "region"), "store_id")
-        .join(products.select("product_id", "category"), "product_id")
-        .withColumn("month", F.trunc("transaction_date", "month"))
-    )
+    """Keep region_category_revenue by the month of the sale, however late it arrives.
+
+    Each batch is labelled by joins that spread hot stores and products, and is then added to the stored cells.
+    """
     key = KEYS["region_category_revenue"]
-    grid = summarize_known(labelled, *key).select(*key, "transactions", "revenue", "profit")
-    return _keep_current("region_category_revenue", grid, output)
+    table = UpsertTable(sales.sparkSession, output.path("region_category_revenue"), _GRID, key)
+
+    def adjusted_cells(batch: DataFrame) -> DataFrame:
+        labelled = lookup(with_category(batch, products), stores.select("store_id", "region"), "store_id", "inner")
+        added = summarize_known(labelled.withColumn("month", F.trunc("transaction_date", "month")), *key)
+        both = stack([added.select(*_GRID.names, F.lit(True).alias("changed")), table.read()])
+        return summarize_known(both, *key, changed=F.bool_or("changed")).where("changed")
+
+    return output.upsert(sales, table, "region_category_revenue", adjusted_cells)
 
 
 def close_store_days(sales: DataFrame, output: StreamOutput, grace_days: int = 2) -> Live:
