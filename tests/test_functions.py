@@ -135,5 +135,6 @@ def test_a_malformed_date_fails_the_job(spark, ansi):
     with settings(spark, {"spark.sql.ansi.enabled": ansi}):
         parsed = parse_dates(frame(spark, "day string", [("2024-02-29",), (None,)]), ["day"])
         assert [row.day for row in parsed.collect()] == [date(2024, 2, 29), None]
-        with pytest.raises(Exception, match="day is not a date: 31/12/2024"):
-            parse_dates(frame(spark, "day string", [("31/12/2024",)]), ["day"]).collect()
+        for text in ("31/12/2024", "2024-01-05 garbage", "2024-01-05Tjunk", "2024-01-1 5", "2024-1", "2023-02-29"):
+            with pytest.raises(Exception, match=f"day is not a date: {text}"):
+                parse_dates(frame(spark, "day string", [(text,)]), ["day"]).collect()

@@ -8,7 +8,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, DecimalType, IntegralType, StringType
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DateType,
+    DecimalType,
+    DoubleType,
+    IntegralType,
+    StringType,
+    TimestampType,
+)
 
 # Possessive quantifiers keep matching linear, and off the stack, for fields of any length.
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
@@ -38,9 +47,20 @@ def _form(kind: DataType) -> str | None:
         return rf"-?[0-9]+(?:\.[0-9]{{1,{kind.scale}}})?"
     if isinstance(kind, IntegralType | DecimalType):
         return "-?[0-9]+"
+    if isinstance(kind, DoubleType):
+        return r"-?(?:[0-9]+(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?|Infinity|inf|NaN)"
+    if isinstance(kind, TimestampType):
+        return _form(DateType()) + r"[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?(?:Z|[-+][0-9]{2}:[0-9]{2})?"
+    if isinstance(kind, BooleanType):
+        return "(?i:true|false)"
     raise TypeError(f"CSV fields cannot be read as {kind.simpleString()}")
 
 
+def fits_type(text: str, kind: DataType) -> str:
+    """A SQL condition: the SQL expression ``text`` has the plain form of a type other than text, and is in range."""
+    return rf"({text} rlike r'\A{_form(kind)}\z' and try_cast({text} as {kind.simpleString()}) is not null)"
+
+
 def leading_well_formed(line: Column, fields: Column, kinds: Sequence[DataType]) -> Column:
     """How many of a line's unquoted ``fields``, from the left, are empty or have the plain form of their type.
 

@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.functions.csv_fields import fits_type
 from tillstar.functions.dates import day_name, month_name, season
 from tillstar.functions.features import discount_given, profit_margin_pct, revenue_per_unit, transaction_size
 from tillstar.operators.dedupe import dedupe_keep_first
-from tillstar.schemas import TRANSACTIONS_CLEANED
+from tillstar.schemas import DATE, TRANSACTIONS_CLEANED
 
 
 def fill_discounts(sales: DataFrame) -> DataFrame:
@@ -17,12 +18,12 @@ def fill_discounts(sales: DataFrame) -> DataFrame:
 
 
 def parse_dates(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Turn ISO text into dates. Malformed text fails the job, whether or not the session is in ANSI mode."""
+    """Turn yyyy-MM-dd text into dates. Any other text fails the job, whether or not the session is in ANSI mode."""
 
     def parsed(name: str) -> Column:
-        text = F.col(name)
-        complaint = F.raise_error(F.concat(F.lit(f"{name} is not a date: "), text.cast("string")))
-        return F.when(text.isNotNull(), F.coalesce(text.try_cast("date"), complaint))
+        complaint = F.raise_error(F.concat(F.lit(f"{name} is not a date: "), F.col(name).cast("string")))
+        acceptable = F.isnull(name) | F.expr(fits_type(f"string(`{name}`)", DATE))
+        return F.when(acceptable, F.col(name).try_cast(DATE)).otherwise(complaint)
 
     return frame.withColumns({name: parsed(name) for name in columns})
 
