@@ -8,8 +8,11 @@ from tests.tables import settings
 from tillstar.operators.dedupe import insert_new
 from tillstar.operators.reports import report_pack
 from tillstar.queries import catalog
+from tillstar.scratch import materialize
 from tillstar.sources.raw import read_input
 
+PYTHON_NODE = "EvalPython|InArrow|InPandas"
+
 
 def plan_of(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
@@ -21,9 +24,31 @@ def nothing_fits_a_broadcast(spark):
         yield
 
 
+@pytest.fixture
+def plans_of(spark, small_dir, monkeypatch):
+    """The plans of a query's result and of everything that it stores or checkpoints on the way."""
+    plans, frame_class = [], type(spark.range(0))
+    write, checkpoint = frame_class.write.fget, frame_class.checkpoint
+    monkeypatch.setattr(frame_class, "write", property(lambda frame: plans.append(plan_of(frame)) or write(frame)))
+    monkeypatch.setattr(frame_class, "checkpoint", lambda frame: plans.append(plan_of(frame)) or checkpoint(frame))
+    return lambda name: "\n".join([plan_of(catalog()[name](spark, small_dir)), *plans])
+
+
 @pytest.mark.parametrize("name", [*report_pack(), "customer_metrics", "store_metrics", "orphan_keys", "cohort_matrix"])
-def test_reports_stay_in_the_jvm_and_force_no_broadcast(spark, small_dir, name):
-    assert not re.search("Python|Cartesian|Broadcast", plan_of(catalog()[name](spark, small_dir)))
+def test_reports_stay_in_the_jvm_and_broadcast_only_hot_keys(plans_of, name):
+    plans = plans_of(name)
+    assert not re.search(f"{PYTHON_NODE}|Cartesian", plans)
+    assert all("_hot_key" in join for join in re.findall(r"Broadcast\w+Join.*", plans))
+
+
+@pytest.mark.parametrize("name", ["frequent_product_sets", "rfm_scores", "merge_customer_accounts", "profit_bridge"])
+def test_analyses_stay_in_the_jvm(plans_of, name):
+    assert not re.search(f"{PYTHON_NODE}|Cartesian|NestedLoop", plans_of(name))
+
+
+def test_python_is_noticed_even_before_a_stored_table(spark, plans_of):
+    materialize(spark.range(1).mapInArrow(lambda batches: batches, "id long"), "numbers")
+    assert re.search(PYTHON_NODE, plans_of("business_totals"))
 
 
 def test_only_the_columns_in_use_are_read(spark, small_dir):

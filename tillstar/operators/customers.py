@@ -1,12 +1,17 @@
-"""How concentrated revenue is among buyers, and how often they come back."""
+"""How concentrated revenue is among buyers, how often they come back, and who holds several accounts."""
+
+import string
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.arithmetic import percent
 from tillstar.operators.entities import buyer_totals
+from tillstar.operators.joins import lookup
 from tillstar.operators.ordering import running_totals
+from tillstar.operators.totals import member_totals, summarize, zero_filled
 from tillstar.schemas import TOTAL
+from tillstar.scratch import materialize
 
 
 def revenue_concentration(sales: DataFrame) -> DataFrame:
@@ -44,3 +49,26 @@ def repurchase_intervals(sales: DataFrame) -> DataFrame:
             "days[n] - days[n - 1] as last_gap_days",
         )
     )
+
+
+def merge_accounts(customers: DataFrame, sales: DataFrame) -> DataFrame:
+    """Each account with the ``surviving_id`` of its holder, and that person's accounts, sales and lifetime value.
+
+    Accounts are one person's if their emails differ only in outer spaces and the case of A-Z; one without an email
+    stands alone. The account that joined first survives, undated ones last and ties to the lowest id. People are
+    formed by aggregation, so a placeholder email on a third of all accounts is no bottleneck.
+    """
+    email = F.nullif(F.translate(F.trim("email"), string.ascii_uppercase, string.ascii_lowercase), F.lit(""))
+    # No trimmed email starts with a space, so these keys cannot meet one.
+    person = F.coalesce(email, F.concat(F.lit(" "), "customer_id"))
+    accounts = customers.select("customer_id", "join_date", person.alias("person"))
+    people = summarize(
+        member_totals(sales.select("customer_id", "total_amount"), accounts, "customer_id", keep_idle=True),
+        "person",
+        surviving_id=F.expr("min(struct(join_date is null, join_date, customer_id)).customer_id"),
+        accounts=F.count("*"),
+    )
+    figures = zero_filled(people).selectExpr(
+        "person", "surviving_id", "accounts", "transactions as transaction_count", "revenue as lifetime_value"
+    )
+    return lookup(accounts, materialize(figures, "people"), "person", "inner").drop("join_date", "person")

@@ -1,4 +1,4 @@
-"""Revenue over time, by category and by store.
+"""Revenue and profit over time, by category and by store.
 
 Windows here run over totals, whose number per store or category is bounded by the calendar or the
 catalogue, never over sales.
@@ -7,7 +7,7 @@ catalogue, never over sales.
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillstar.functions.arithmetic import percent
+from tillstar.functions.arithmetic import exact_ratio, percent
 from tillstar.functions.dates import month_number
 from tillstar.operators.entities import with_category
 from tillstar.operators.totals import summarize_known
@@ -69,3 +69,54 @@ def top_products_per_store(sales: DataFrame, products: DataFrame, k: int = 5) ->
             percent("revenue", "store_revenue").alias("revenue_share_pct"),
         )
     )
+
+
+def profit_bridge(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Each category's change in profit from one year to the next, split into five effects that add up to it.
+
+    Last year's gross revenue, discounts and cost of each product are scaled to this year's units. The volume effect
+    is what that scaling alone does to profit; the price, discount and cost effects are this year's departures from
+    the scaled figures. Products without positive units in both years make up the range effect. Sales need a date,
+    quantity, amount and cost, and a category needs sales in both years.
+    """
+    complete = sales.dropna(subset=["transaction_date", "quantity", "total_amount", "total_cost"])
+    yearly = complete.groupBy("product_id", F.year("transaction_date").alias("year")).agg(
+        F.expr("sum(quantity) as units"),
+        F.expr("sum(total_amount + coalesce(discount_amount, 0)) as gross"),
+        F.expr("sum(coalesce(discount_amount, 0)) as discount"),
+        F.expr("sum(total_cost) as cost"),
+        F.expr("sum(total_amount - total_cost) as profit"),
+    )
+    # Each year's totals appear once as that year's, and once as the following year's base.
+    figures = "struct(units, gross, discount, cost, profit)"
+    roles = f"stack(2, year, {figures}, null, year + 1, null, {figures}) as (year, this, base)"
+    compared = (
+        yearly.join(products.select("product_id", "category").dropna(), "product_id")
+        .selectExpr("category", "product_id", roles)
+        .groupBy("category", "product_id", "year")
+        .agg(F.max("this").alias("this"), F.max("base").alias("base"))
+    )
+
+    def scaled(measure: str) -> Column:
+        at_this_volume = exact_ratio(F.col(f"base.{measure}") * F.col("this.units"), "base.units")
+        return F.when(F.expr("this.units > 0 and base.units > 0"), at_this_volume)
+
+    effects = {
+        "prior_profit": "base.profit",
+        "profit": "this.profit",
+        "volume_effect": "gross - discount - cost - base.profit",
+        "price_effect": "this.gross - gross",
+        "discount_effect": "discount - this.discount",
+        "cost_effect": "cost - this.cost",
+        "range_effect": "if(gross is null, coalesce(this.profit, 0) - coalesce(base.profit, 0), 0)",
+    }
+    return (
+        compared.withColumns({measure: scaled(measure) for measure in ("gross", "discount", "cost")})
+        .groupBy("category", "year")
+        .agg(
+            *(F.expr(f"coalesce(sum({effect}), 0)").cast(TOTAL).alias(name) for name, effect in effects.items()),
+            F.expr("count(this) > 0 and count(base) > 0 as both_years"),
+        )
+        .where("both_years")
+        .drop("both_years")
+    )

@@ -72,3 +72,8 @@ def refresh_customer_metrics(
     raw = read_input(spark, data_dir, "raw_transactions")
     store.refresh(raw.where(F.col("received_at") < cutoff))
     return store.refresh(raw.where(F.col("received_at") >= cutoff))
+
+
+def merge_customer_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every account with the one that survives among those of its email, and that person's purchases."""
+    return customers.merge_accounts(read_input(spark, data_dir, "raw_customers"), read_sales(spark, data_dir))

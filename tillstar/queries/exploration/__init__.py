@@ -82,3 +82,8 @@ def discount_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_amount_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of each store's sale quartiles and outlier fences."""
     return sketches.approx_amount_quartiles(read_sales(spark, data_dir))
+
+
+def profit_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's yearly change in profit, by volume, price, discounts, cost and product range."""
+    return trends.profit_bridge(read_sales(spark, data_dir), read_input(spark, data_dir, "raw_products"))
