@@ -8,11 +8,15 @@ import pytest
 from tests.comparison import assert_same_table, run_sql
 from tests.tables import awkward_tables, rows_of, write_tables
 from tillstar.cli import main
+from tillstar.operators.dedupe import first_sendings
 from tillstar.operators.reports import report_pack
 from tillstar.plans import end_to_end
+from tillstar.plans.curation import build_curated
 from tillstar.queries import catalog, equivalent_sql
 from tillstar.queries.curation import clean_transactions
+from tillstar.sources.csv import read_export
 from tillstar.sources.curated import Curated
+from tillstar.sources.warehouse import Warehouse
 
 CURATED = {
     "transactions_cleaned": "clean_transactions",
@@ -99,6 +103,24 @@ def test_cleaning_replaces_its_table_and_reports_the_repeats(spark, small_dir, a
     assert rows_of(spark.read.parquet(str(tmp_path / "cleaning_report"))) == [(received, received - 407)]
 
 
+def test_a_refresh_equals_a_rebuild_and_can_be_repeated(spark, shop_dir, tmp_path):
+    curated, delivery, warehouse = Curated(spark, tmp_path / "curated"), tmp_path / "delivery", tmp_path / "warehouse"
+    build_curated(first_sendings(read_export(spark, shop_dir)), curated)
+    delivery.mkdir()
+    (delivery / "products_1.csv").write_text("header\n9,Late,Toys,3,9\n1,Stored,Toys,1,2\n41,Damaged\n")
+    (delivery / "transactions_1.csv").write_text("header\n20,2025-01-06,3,5,9,1,9,,,9,3,6,Cash,,,,,\n")
+    assert run("load", "--input", shop_dir, "--csv", "--warehouse", warehouse) == 0
+    assert run("deliver", "--input", delivery, "--warehouse", warehouse, "--output", tmp_path) == 0
+    rebuilt = build_curated(Warehouse.in_folder(spark, warehouse).star(), Curated(spark, tmp_path / "rebuilt"))
+
+    for _ in range(2):
+        assert run("refresh", "--input", delivery, "--curated", curated.folder) == 0
+        for table in CURATED:
+            assert_same_table(curated.read(table), rebuilt.read(table))
+    assert rows_of(curated.master().where("transaction_id = 8"), "product_name") == [("Late",)]
+    assert rows_of(spark.read.parquet(str(tmp_path / "curated/quarantine")), "line_text") == [("41,Damaged",)]
+
+
 def test_from_sample_data_to_reports(spark, tmp_path, capsys, caplog):
     export, warehouse, delivery = tmp_path / "export", tmp_path / "warehouse", tmp_path / "delivery"
     delivery.mkdir()

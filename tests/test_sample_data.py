@@ -6,7 +6,6 @@ import pytest
 from tests.comparison import assert_same_table
 from tests.tables import settings
 from tillstar.operators.quality import orphan_keys, profit_mismatches
-from tillstar.queries.loading import generate_sales
 from tillstar.sources import sample_data
 from tillstar.sources.raw import read_raw
 
@@ -57,5 +56,5 @@ def test_only_the_seed_decides_the_values(spark, star):
 
 
 def test_sales_can_be_drawn_over_real_dimensions(spark, small_dir):
-    sales = generate_sales(spark, small_dir)
+    sales = sample_data.generate_sales(*read_raw(spark, small_dir)[:3], 400)
     assert sales.count() == 400 and orphan_keys(read_raw(spark, small_dir)._replace(sales=sales)).isEmpty()

@@ -7,15 +7,18 @@ import os
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.plans import loading
 from tillstar.plans.analysis import clean_and_analyze
+from tillstar.plans.curation import refresh_curated
 from tillstar.plans.dashboards import publish_dashboards
 from tillstar.plans.end_to_end import STAGES, EndToEnd, ReconciliationError
 from tillstar.plans.export import export_star, export_till_lines
 from tillstar.plans.publishing import publish_reports
+from tillstar.plans.scripts import ScriptError, run_script, save_results
 from tillstar.queries import catalog
 from tillstar.schemas import STAR_TABLES
 from tillstar.session import build_session
@@ -35,13 +38,25 @@ Arguments = argparse.Namespace
 
 # JDBC connection properties and the environment variables that hold them, to keep them off command lines.
 _CREDENTIALS = {"user": "TILLSTAR_DB_USER", "password": "TILLSTAR_DB_PASSWORD"}
-_SHOWN_ROWS = 50
+_PREVIEW_ROWS = 50
+_FORESEEN_ERRORS = (
+    raw.InputError,
+    loading.LoadError,
+    ReconciliationError,
+    ScriptError,
+    ConnectionError,
+    FileExistsError,
+    FileNotFoundError,
+)
 
 _OPTIONS = {
     "--input": {"required": True, "help": "folder of the input tables or files"},
     "--output": {"required": True, "help": "folder to write to"},
     "--warehouse": {"required": True, "help": "folder or JDBC URL of the warehouse"},
-    "--csv": {"action": "store_true", "help": "the input is a CSV export instead of Parquet tables"},
+    "--csv": {"action": "store_true", "help": "the input tables are CSV instead of Parquet"},
+    "--line-breaks": {"action": "store_true", "help": "fields of transactions.csv hold line breaks (one task a file)"},
+    "--curated-csv": {"action": "store_true", "help": "also save the five curated tables as CSV"},
+    "--curated": {"required": True, "help": "folder of the curated tables"},
     "--as-of": {"type": date.fromisoformat, "help": "day on which store ages are taken (default: today)"},
     "--formatted": {"action": "store_true", "help": "also save copies with money and percentages as text"},
     "--partition-by": {"nargs": "+", "default": (), "help": "columns to partition curated sales by, like year month"},
@@ -51,9 +66,9 @@ _OPTIONS = {
     "--sales": {"type": int, "default": 50_000, "help": "number of sales"},
     "--customers": {"type": int, "default": 5000, "help": "number of customers"},
     "--seed": {"type": int, "default": sample_data.SEED},
-    "--save-in": {"help": "folder for the whole result and for any tables that the query stores"},
+    "--save-in": {"help": "folder for whole results and any tables stored on the way (default: show a preview)"},
     "name": {"choices": sorted(catalog()), "metavar": "name", "help": "one of the queries listed below"},
-    "statement": {"help": "SQL over fact_sales, dim_products, dim_stores and dim_customers"},
+    "script": {"help": "SQL over fact_sales, dim_products, dim_stores and dim_customers, or a .sql file of it"},
 }
 
 
@@ -71,6 +86,10 @@ def _loaded_star(spark: SparkSession, place: str) -> Star:
     return star
 
 
+def _preview(result: DataFrame) -> None:
+    result.show(_PREVIEW_ROWS, truncate=60)
+
+
 def _generate(spark: SparkSession, args: Arguments) -> DataFrame:
     """Write a CSV export of a made-up shop chain."""
     return export_star(sample_data.generate_star(spark, args.sales, args.customers, args.seed), args.output).summary
@@ -85,7 +104,7 @@ def _export(spark: SparkSession, args: Arguments) -> DataFrame:
 def _load(spark: SparkSession, args: Arguments) -> None:
     """Insert the unseen keys of the four input tables into the warehouse."""
     warehouse = _warehouse(spark, args.warehouse)
-    read = csv.read_export_table if args.csv else raw.read_raw_table
+    read = partial(csv.read_export_table, line_breaks=args.line_breaks) if args.csv else raw.read_raw_table
     loads = loading.load_warehouse(warehouse, partial(read, spark, args.input))
     loading.load_report(warehouse, loads).drop("rerun_inserted").show(truncate=False)
     loading.require_loaded(loads)
@@ -104,26 +123,39 @@ def _report(spark: SparkSession, args: Arguments) -> DataFrame:
     return publish_reports(_loaded_star(spark, args.warehouse), args.output, args.as_of, args.formatted)
 
 
-def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Run a SQL statement on the warehouse."""
-    _loaded_star(spark, args.warehouse).register_views()
-    return spark.sql(args.statement)
+def _sql(spark: SparkSession, args: Arguments) -> None:
+    """Run SQL statements on the warehouse, and save the whole result of each or preview it."""
+    is_file = args.script.endswith(".sql") and "\n" not in args.script
+    script = Path(args.script).read_text("utf-8") if is_file else args.script
+    star = _loaded_star(spark, args.warehouse)
+    if args.save_in:
+        save_results(star, script, args.save_in)
+    else:
+        run_script(star, script, lambda result, _: _preview(result))
 
 
 def _analyze(spark: SparkSession, args: Arguments) -> DataFrame:
     """Audit and clean the input, and save the curated tables and all analyses."""
-    return clean_and_analyze((csv.read_export if args.csv else raw.read_raw)(spark, args.input), args.output)
+    star = csv.read_export(spark, args.input, args.line_breaks) if args.csv else raw.read_raw(spark, args.input)
+    return clean_and_analyze(star, args.output, args.curated_csv)
+
+
+def _refresh(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Bring the curated tables up to date with a folder of delivered CSV files."""
+    curated = Curated(spark, args.curated, partition_by=args.partition_by)
+    return refresh_curated(curated, read_delivery_files(spark, args.input)).groupBy("refresh_action").count()
 
 
 def _dashboards(spark: SparkSession, args: Arguments) -> None:
     """Publish the five dashboards from a folder of curated tables."""
-    publish_dashboards(Curated(spark, args.input).star(), args.output)
+    publish_dashboards(Curated(spark, args.input, args.csv, verbatim=False).checked_star(), args.output)
 
 
 def _run(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run warehouse, reports, curated tables and dashboards, skipping finished stages, and reconcile them."""
-    job = EndToEnd(spark, args.input, args.output, args.as_of, args.partition_by)
+    job = EndToEnd(spark, args.input, args.output, args.as_of, args.partition_by, args.csv, args.line_breaks)
     job.run(args.stop_after)
+    job.reconcile_months()
     return job.reconcile()
 
 
@@ -144,13 +176,14 @@ def _query(spark: SparkSession, args: Arguments) -> DataFrame:
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], DataFrame | None], Sequence[str]]] = {
     "generate": (_generate, ("--output", "--sales", "--customers", "--seed")),
     "export": (_export, ("--input", "--output")),
-    "load": (_load, ("--input", "--csv", "--warehouse")),
+    "load": (_load, ("--input", "--csv", "--line-breaks", "--warehouse")),
     "deliver": (_deliver, ("--input", "--warehouse", "--output")),
     "report": (_report, ("--warehouse", "--output", "--as-of", "--formatted")),
-    "sql": (_sql, ("--warehouse", "statement")),
-    "analyze": (_analyze, ("--input", "--csv", "--output")),
-    "dashboards": (_dashboards, ("--input", "--output")),
-    "run": (_run, ("--input", "--output", "--as-of", "--partition-by", "--stop-after")),
+    "sql": (_sql, ("--warehouse", "script", "--save-in")),
+    "analyze": (_analyze, ("--input", "--csv", "--line-breaks", "--output", "--curated-csv")),
+    "refresh": (_refresh, ("--input", "--curated", "--partition-by")),
+    "dashboards": (_dashboards, ("--input", "--csv", "--output")),
+    "run": (_run, ("--input", "--csv", "--line-breaks", "--output", "--as-of", "--partition-by", "--stop-after")),
     "stream": (_stream, ("--inbox", "--input", "--output", "--interval")),
     "query": (_query, ("name", "--input", "--save-in")),
 }
@@ -177,9 +210,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         result = args.action(build_session(), args)
-    except (raw.InputError, loading.LoadError, ReconciliationError, ConnectionError, FileExistsError) as error:
+    except _FORESEEN_ERRORS as error:
         log.error("%s", error)
         return 1
     if result is not None:
-        result.show(_SHOWN_ROWS, truncate=60)
+        _preview(result)
     return 0

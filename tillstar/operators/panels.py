@@ -22,9 +22,9 @@ from tillstar.functions.features import (
 )
 from tillstar.operators.distributions import histogram, median_of
 from tillstar.operators.exploration import segment_totals
-from tillstar.operators.frames import grand_total, in_label_order, numbered
+from tillstar.operators.frames import distinct_names, grand_total, in_label_order, numbered
 from tillstar.operators.totals import summarize, summarize_known, zero_filled
-from tillstar.scratch import checkpoint
+from tillstar.scratch import checkpoint, materialize
 
 MARGIN_TARGET_PCT = 35
 
@@ -136,19 +136,6 @@ def region_category_cells(master: DataFrame) -> DataFrame:
     return numbered(grid.fillna(0), "label", "category")
 
 
-def _column_names(labels: Sequence[str], taken: str) -> list[str]:
-    """The labels as column names. Spark ignores case in those, so labels that would clash get a number."""
-    used, names = {taken.lower()}, []
-    for label in labels:
-        name, number = label, 1
-        while not name or name.lower() in used:
-            number += 1
-            name = f"{label} ({number})"
-        used.add(name.lower())
-        names.append(name)
-    return names
-
-
 def region_category_matrix(master: DataFrame, categories: Sequence[str] | None = None) -> DataFrame:
     """Revenue with one row per region and one column per category, by default those that have sales."""
     cells = summarize_known(master, "region", "category").select("region", "category", "revenue")
@@ -156,7 +143,7 @@ def region_category_matrix(master: DataFrame, categories: Sequence[str] | None =
         grid = checkpoint(cells).groupBy("region").pivot("category").max("revenue")
     else:
         grid = cells.groupBy("region").pivot("category", list(categories)).max("revenue")
-    return grid.toDF("region", *_column_names(grid.columns[1:], "region")).fillna(0).orderBy("region")
+    return grid.toDF(*distinct_names(grid.columns)).fillna(0).orderBy("region")
 
 
 def segment_revenue(master: DataFrame) -> DataFrame:
@@ -180,7 +167,7 @@ def size_distribution(sales: DataFrame) -> DataFrame:
 
 def lifetime_value_histogram(customers: DataFrame, bins: int = 30) -> DataFrame:
     """The customers that have a ``lifetime_value``, in equal bins, with the exact median."""
-    counts = checkpoint(customers.groupBy("lifetime_value").agg(F.count("*").alias("customers")))
+    counts = materialize(customers.groupBy("lifetime_value").agg(F.count("*").alias("customers")), "values")
     median = median_of(counts, "lifetime_value", "customers")
     return histogram(counts, "lifetime_value", "customers", bins).withColumn("median_value", median)
 

@@ -14,12 +14,15 @@ from tillstar.sources.outputs import save, save_all
 from tillstar.star import Star
 
 
-def clean_and_analyze(raw: Star, out_dir: str) -> DataFrame:
+def clean_and_analyze(raw: Star, out_dir: str, curated_csv: bool = False) -> DataFrame:
     """Save the curated tables and every analysis by name in ``out_dir``, and return the ``headline`` row.
 
-    Repeats are removed once, on the way into the curated tables, which all analyses then read.
+    Repeats are removed once, on the way into the curated tables, which all analyses then read. With
+    ``curated_csv``, those five tables are saved as CSV too.
     """
     curated = build_curated(first_sendings(raw), Curated(raw.sales.sparkSession, out_dir))
+    if curated_csv:
+        curated.export_csv(out_dir)
     sales, master = curated.read("transactions_cleaned"), curated.master()
     saved = save_all(
         curated.spark,

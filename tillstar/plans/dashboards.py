@@ -15,7 +15,7 @@ from tillstar.operators import panels
 from tillstar.operators.frames import stack
 from tillstar.operators.joins import lookup
 from tillstar.operators.totals import member_totals, summarize, summarize_known
-from tillstar.scratch import checkpoint
+from tillstar.scratch import materialize
 from tillstar.session import run_together
 from tillstar.sources.outputs import save_all
 from tillstar.star import Star
@@ -24,7 +24,7 @@ Panels = Mapping[str, Callable[[DataFrame], DataFrame]]
 
 
 def _publish(totals: DataFrame, out_dir: str, main: Panels, further: Panels | None = None) -> DataFrame:
-    shared = checkpoint(totals)
+    shared = materialize(totals, "totals")
     builders = {name: partial(panel, shared) for name, panel in {**(further or {}), **main}.items()}
     saved = save_all(shared.sparkSession, builders, out_dir)
     return stack(saved[name].select(F.lit(name).alias("panel"), "*") for name in main)

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from tillstar.functions import dates, features
 from tillstar.operators import cleaning, dedupe, entities, pricing
-from tillstar.plans.curation import build_curated, write_cleaned_transactions
+from tillstar.plans.curation import build_curated, refresh_curated, write_cleaned_transactions
 from tillstar.queries import output_folder
 from tillstar.schemas import MASTER_DATASET, SALES, TRANSACTIONS_CLEANED
 from tillstar.scratch import materialize
 from tillstar.sources.curated import Curated
-from tillstar.sources.raw import read_input, read_raw, read_sales
+from tillstar.sources.raw import read_input, read_lines, read_raw, read_sales
 from tillstar.star import Star
 
 
@@ -120,3 +120,13 @@ def read_curated(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Save the curated tables as CSV, for tools that need it, and return the master dataset read from there."""
     curated = Curated(spark, output_folder(spark, out_dir), csv=True)
     return build_curated(dedupe.first_sendings(read_raw(spark, data_dir)), curated).master()
+
+
+def refresh_master_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Save the curated tables, merge the delivery into them, and return each sale with what that did to it."""
+    curated = Curated(spark, output_folder(spark, out_dir))
+    build_curated(dedupe.first_sendings(read_raw(spark, data_dir)), curated)
+    master = refresh_curated(curated, read_lines(spark, data_dir, "delivery_lines"))
+    own = ("transaction_id", "transaction_date", "store_id", "customer_id", "product_id", "total_amount")
+    looked_up = ("product_name", "category", "store_name", "region", "customer_segment", "lifetime_value")
+    return master.select(*own, *looked_up, "refresh_action")

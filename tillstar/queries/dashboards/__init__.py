@@ -2,14 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstar.files import join
 from tillstar.operators import panels
 from tillstar.operators.cleaning import add_features
+from tillstar.operators.dedupe import first_sendings
 from tillstar.operators.entities import customer_metrics, with_category
+from tillstar.operators.frames import stack
 from tillstar.operators.totals import member_totals, summarize
 from tillstar.plans import dashboards
+from tillstar.plans.curation import build_curated
 from tillstar.queries import output_folder
-from tillstar.schemas import DIM_CUSTOMERS, DIM_PRODUCTS, DIM_STORES, TableSpec
-from tillstar.sources.raw import read_raw_table, read_sales, read_star
+from tillstar.schemas import DIM_CUSTOMERS, DIM_PRODUCTS, DIM_STORES, LONG, TEXT, TOTAL, TableSpec, schema_of
+from tillstar.scratch import scratch_folder
+from tillstar.sources.curated import Curated
+from tillstar.sources.outputs import read_saved
+from tillstar.sources.raw import read_raw, read_raw_table, read_sales, read_star
 from tillstar.star import Star
 
 
@@ -148,3 +155,26 @@ def payment_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def margin_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The margins of the sales in 50 equal bins, with the mean."""
     return panels.margin_histogram(_cleaned(spark, data_dir).sales)
+
+
+def dashboards_from_curated_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Hand the curated tables over as CSV, publish all dashboards from those files, and return six main panels."""
+    out_dir = output_folder(spark, out_dir)
+    files, published = join(out_dir, "curated"), join(out_dir, "dashboards")
+    curated = Curated(spark, scratch_folder(spark, "curated"))
+    build_curated(first_sendings(read_raw(spark, data_dir)), curated).export_csv(files)
+    dashboards.publish_dashboards(Curated(spark, files, csv=True, verbatim=False).checked_star(), published)
+
+    shown = {
+        "month": "revenue_trends",
+        "category_revenue": "products",
+        "price_vs_profit": "products",
+        "region": "geography",
+        "segment": "customers",
+        "payment": "discounts",
+    }
+    figures = schema_of(label=TEXT, transactions=LONG, revenue=TOTAL)
+    return stack(
+        read_saved(spark, join(published, board), panel, figures).selectExpr(f"'{panel}' as panel", "*")
+        for panel, board in shown.items()
+    )

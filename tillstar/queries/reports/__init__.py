@@ -4,18 +4,35 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstar.files import join
 from tillstar.operators import reports
 from tillstar.operators.dedupe import first_sendings
 from tillstar.operators.frames import conform
+from tillstar.plans.loading import load_warehouse, require_loaded
 from tillstar.plans.publishing import publish_reports
+from tillstar.plans.scripts import save_results
 from tillstar.queries import output_folder
 from tillstar.schemas import SALES
 from tillstar.scratch import materialize
 from tillstar.sources.raw import read_raw, read_star
+from tillstar.sources.warehouse import Warehouse
 
 # The day on which store ages are taken unless the caller names another, so that results are repeatable.
 REPORTING_DAY = date(2025, 2, 28)
 
+SALES_AND_CUSTOMER_SPEND = """
+SELECT * FROM fact_sales;
+
+SELECT customer_id, customer_name, region, category, transactions, revenue, last_purchase
+FROM (
+    -- Totals come first; the walk-in account then reaches the join to the customers as a few rows.
+    SELECT customer_id, region, category,
+        count(*) AS transactions, sum(total_amount) AS revenue, max(transaction_date) AS last_purchase
+    FROM fact_sales JOIN dim_stores USING (store_id) JOIN dim_products USING (product_id)
+    GROUP BY customer_id, region, category
+) JOIN dim_customers USING (customer_id);
+"""
+
 
 def sales_preview(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
     """The ``n`` sales with the lowest ids. A pass over the ids alone spares all other rows the shuffle."""
@@ -122,3 +139,14 @@ def publish_warehouse_reports(
     star = first_sendings(read_raw(spark, data_dir))
     stored = star._replace(sales=materialize(conform(star.sales, SALES), "sales"))
     return publish_reports(stored, output_folder(spark, out_dir), as_of)
+
+
+def save_sql_results(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, script: str = SALES_AND_CUSTOMER_SPEND
+) -> DataFrame:
+    """Load the warehouse, save the whole result of each statement of a script, and return the last as read back."""
+    out_dir = output_folder(spark, out_dir)
+    warehouse = Warehouse.in_folder(spark, join(out_dir, "warehouse"))
+    require_loaded(load_warehouse(warehouse, read_raw(spark, data_dir).table))
+    results = save_results(warehouse.star(), script, out_dir)
+    return results[-1] if results else spark.range(0).select()
