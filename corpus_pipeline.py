@@ -17,6 +17,9 @@ from tillstar.llm.queries import WORD_TOKENIZER
 from tillstar.llm.tables import read_table
 from tillstar.scratch import materialize
 
+# By the last stage the shuffles have grown the executors' heaps, which leaves their Python workers less room.
+_ENCODED_AT_ONCE = 8 << 20
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are not clearly in a language that the labelled documents teach."""
@@ -40,7 +43,7 @@ def mask(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Append ``token_ids`` and ``n_tokens``. A null or empty text has no tokens."""
-    encoded = bpe.encode(docs, bpe.load_word_bpe(tokenizer_path(WORD_TOKENIZER)))
+    encoded = bpe.encode(docs, bpe.load_word_bpe(tokenizer_path(WORD_TOKENIZER)), chunk_bytes=_ENCODED_AT_ONCE)
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
