@@ -31,7 +31,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("high").agg(F.min("low").alias("lowest"))
+    """Each higher end's ``lowest`` neighbour.
+
+    The node comes out of an aggregate instead of the grouping. A join on it then shuffles both sides afresh, which
+    adaptive execution needs before it will split the partition of a node with very many links.
+    """
+    lowest = links.groupBy(F.col("high").alias("group")).agg(F.min("high").alias("high"), F.min("low").alias("lowest"))
+    return lowest.drop("group")
 
 
 def _large_star(links: DataFrame) -> DataFrame:
