@@ -4,17 +4,20 @@ One Zstandard dictionary is built from good text and one from bad. The differenc
 sizes, divided by its length, is its margin, and a logistic curve turns the margin into a probability.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm.batches import annotate
 from tillstar.llm.samples import labelled_sample
 from tillstar.llm.trees import sigmoid
+from tillstar.operators.frames import literal_table
+from tillstar.schemas import LONG, schema_of
 from tillstar.scratch import materialize
 
 _LEVEL = 3
@@ -45,21 +48,19 @@ def train_compression_model(
     the dictionaries have not seen, is scored by the tasks and calibrates the curve. Without labels every score
     is 0.5, and with one class every score is near that class's label.
     """
-    # These windows run over the bounded sample only.
-    in_class = Window.partitionBy("good").orderBy("draw")
-    eligible = (F.row_number().over(in_class) % 2 == 1) & (F.octet_length("text") <= class_bytes)
-    sized = labelled_sample(documents, labels, sample_size).withColumn("size", F.when(eligible, F.octet_length("text")))
-    builds = F.col("size").isNotNull() & (F.sum("size").over(in_class) <= class_bytes)
-    sample = materialize(sized.withColumn("builds", builds), "sample")
-
-    texts = sample.where("builds").select("draw", "good", F.col("text").cast("binary")).toArrow().sort_by("draw")
-    corpora = [b"".join(row["text"] for row in texts.to_pylist() if row["good"] == good) for good in (True, False)]
+    sample = materialize(labelled_sample(documents, labels, sample_size), "sample")
+    sizes = sorted(sample.select("draw", "good", F.octet_length("text")).collect())
+    draws = ([draw] for good in (True, False) for draw in _every_other(sizes, good, class_bytes))
+    builders = F.broadcast(literal_table(documents.sparkSession, draws, schema_of(draw=LONG)))
+
+    texts = sorted(sample.join(builders, "draw").select("draw", "good", F.col("text").cast("binary")).collect())
+    corpora = [b"".join(row.text for row in texts if row.good == good) for good in (True, False)]
     # Dictionaries of one size keep the commoner class from winning by bulk.
     common_size = min(dictionary_bytes, *(len(corpus) // 2 for corpus in corpora))
     model = CompressionModel(*(_dictionary(corpus, common_size) for corpus in corpora))
 
-    unseen = score_by_compression(sample.where("not builds"), model).select("draw", "good", "margin").toArrow()
-    unseen = unseen.sort_by("draw")
+    scored = score_by_compression(sample.join(builders, "draw", "left_anti"), model)
+    unseen = scored.select("draw", "good", "margin").toArrow().sort_by("draw")
     slope, intercept = _calibrate(unseen["margin"].to_numpy(), unseen["good"].to_numpy())
     return model._replace(slope=slope, intercept=intercept)
 
@@ -83,6 +84,14 @@ def score_by_compression(documents: DataFrame, model: CompressionModel) -> DataF
     return annotate(documents, score, "margin double, score double")
 
 
+def _every_other(sizes: list[tuple[int, bool, int]], good: bool, room: int) -> Iterator[int]:
+    """The draws of every other text of one class, as long as they fit in ``room`` bytes."""
+    for draw, _, size in [row for row in sizes if row[1] == good][::2]:
+        if size <= room:
+            room -= size
+            yield draw
+
+
 def _dictionary(corpus: bytes, size: int) -> bytes:
     if size < _LEAST_PASSAGES * _PASSAGE_BYTES // 2:
         return corpus[: 2 * size]
