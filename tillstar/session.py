@@ -18,6 +18,11 @@ _SETTINGS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
     # Recording a Python call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One application has one user. Per-session class loaders only make generated code slower to compile.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Every aggregation and sort in a task clears a whole page first, by default up to 64 MB, however few its rows.
+    "spark.buffer.pageSize": "4m",
     "spark.ui.enabled": "false",
 }
 
