@@ -5,11 +5,12 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from tillstar.operators.frames import conform
 from tillstar.operators.pricing import priced_transactions
 from tillstar.operators.quality import dataset_summary
 from tillstar.schemas import STAR_TABLES, TableSpec
 from tillstar.session import run_together
-from tillstar.sources.csv import export_path, read_csv_table, write_csv_table
+from tillstar.sources.csv import export_path, write_csv_table
 from tillstar.sources.outputs import save
 from tillstar.star import Star
 
@@ -31,9 +32,7 @@ def export_star(star: Star, out_dir: str) -> Export:
     spark = star.sales.sparkSession
 
     def export(spec: TableSpec, table: DataFrame) -> DataFrame:
-        path = export_path(out_dir, spec)
-        write_csv_table(table.select(*spec.delivered.names), path)
-        return read_csv_table(spark, path, spec.delivered, verbatim=True)
+        return write_csv_table(conform(table, spec.delivered), export_path(out_dir, spec))
 
     exported = Star(*run_together(spark, (partial(export, spec, table) for spec, table in zip(STAR_TABLES, star))))
     return Export(exported, save(dataset_summary(exported), out_dir, "summary"))
