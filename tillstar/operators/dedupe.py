@@ -33,7 +33,8 @@ def first_values(rows: DataFrame, key: str, order_by: str) -> DataFrame:
     """Like :func:`dedupe_keep_first` for rows that are copies whenever ``key`` and ``order_by`` are equal.
 
     Each column is its own aggregate, which replaces two sorts by a hash aggregation over just the
-    columns in use. That is faster for analyses of a few columns and slower for whole rows.
+    columns in use, unless one of them is text. That is faster for analyses of a few columns and slower for
+    whole rows.
     """
     others = (name for name in rows.columns if name not in (key, order_by))
     return rows.groupBy(key).agg(*(F.expr(f"min_by(`{name}`, `{order_by}`) as `{name}`") for name in others))
