@@ -1,10 +1,11 @@
 """A quality classifier by compression: a text resembles the class whose dictionary packs it smaller.
 
 One Zstandard dictionary is built from good text and one from bad. The difference between a text's two compressed
-sizes, divided by its length, is its margin, and a logistic curve turns the margin into a probability.
+sizes, divided by its length, is its margin, and isotonic regression turns the margin into a probability.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +16,6 @@ from pyspark.sql import functions as F
 
 from tillstar.llm.batches import annotate
 from tillstar.llm.samples import labelled_sample
-from tillstar.llm.trees import sigmoid
 from tillstar.operators.frames import literal_table
 from tillstar.schemas import LONG, schema_of
 from tillstar.scratch import materialize
@@ -31,8 +31,7 @@ _DAMPING_BYTES = 64
 class CompressionModel(NamedTuple):
     good: bytes
     bad: bytes
-    slope: float = 0.0
-    intercept: float = 0.0
+    curve: Sequence[tuple[float, float]] = ((0.0, 0.5),)  # rising points of margin and probability
 
 
 def train_compression_model(
@@ -60,9 +59,9 @@ def train_compression_model(
     model = CompressionModel(*(_dictionary(corpus, common_size) for corpus in corpora))
 
     scored = score_by_compression(sample.join(builders, "draw", "left_anti"), model)
-    unseen = scored.select("draw", "good", "margin").toArrow().sort_by("draw")
-    slope, intercept = _calibrate(unseen["margin"].to_numpy(), unseen["good"].to_numpy())
-    return model._replace(slope=slope, intercept=intercept)
+    unseen = scored.select("good", "margin").toArrow()
+    curve = _calibrate(unseen["margin"].to_numpy(), unseen["good"].to_numpy())
+    return model._replace(curve=curve or model.curve)
 
 
 def score_by_compression(documents: DataFrame, model: CompressionModel) -> DataFrame:
@@ -79,7 +78,7 @@ def score_by_compression(documents: DataFrame, model: CompressionModel) -> DataF
         encoded = texts.cast(pa.binary()).to_pylist()
         good, bad = (np.array([len(packer.compress(text)) for text in encoded]) for packer in packers)
         margin = (bad - good) / (np.array([len(text) for text in encoded]) + _DAMPING_BYTES)
-        return {"margin": margin, "score": sigmoid(model.slope * margin + model.intercept)}
+        return {"margin": margin, "score": np.interp(margin, *zip(*model.curve))}
 
     return annotate(documents, score, "margin double, score double")
 
@@ -99,22 +98,18 @@ def _dictionary(corpus: bytes, size: int) -> bytes:
     return zstandard.train_dictionary(size, passages, k=256, d=6, level=_LEVEL).as_bytes()
 
 
-def _calibrate(margins: np.ndarray, good: np.ndarray) -> tuple[float, float]:
-    """Platt scaling: a rising logistic curve, fitted to softened labels so that it is finite for any data."""
-    n_good, n_bad = good.sum(), len(good) - good.sum()
-    flat = 0.0, float(np.log((n_good + 1) / (n_bad + 1)))
-    if not (n_good and n_bad and np.ptp(margins)):
-        return flat
-    targets = np.where(good, (n_good + 1) / (n_good + 2), 1 / (n_bad + 2))
-    inputs = np.column_stack([margins, np.ones(len(margins))])
-
-    def loss(weights: np.ndarray) -> float:
-        return (np.logaddexp(0, inputs @ weights) - targets * (inputs @ weights)).sum()
-
-    weights = np.array(flat)
-    for _ in range(30):
-        predicted = sigmoid(inputs @ weights)
-        curvature = inputs.T @ (inputs * (predicted * (1 - predicted))[:, None])
-        newton_step = np.linalg.pinv(curvature) @ (inputs.T @ (targets - predicted))
-        weights = min((weights + newton_step / 4**shrink for shrink in range(5)), key=loss)
-    return (float(weights[0]), float(weights[1])) if weights[0] > 0 else flat
+def _calibrate(margins: np.ndarray, good: np.ndarray) -> list[tuple[float, float]]:
+    """Pool neighbouring margins until the share of good texts only rises, and return both ends of each pool.
+
+    Each share counts one more text of either class, so that a small pool claims no certainty.
+    """
+    distinct, places, counts = np.unique(margins, return_inverse=True, return_counts=True)
+    pools = []
+    for high, n_good, size in zip(distinct.tolist(), np.bincount(places, good).tolist(), counts.tolist()):
+        low = high
+        while pools and pools[-1][2] / pools[-1][3] >= n_good / size:
+            low, _, earlier_good, earlier_size = pools.pop()
+            n_good, size = n_good + earlier_good, size + earlier_size
+        pools.append((low, high, n_good, size))
+    shares = accumulate(((n_good + 1) / (size + 2) for _, _, n_good, size in pools), max)
+    return [(end, share) for (low, high, _, _), share in zip(pools, shares) for end in (low, high)]
