@@ -3,7 +3,7 @@
 import posixpath
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -96,9 +96,11 @@ class Folder:
         finally:
             self._system.delete(self._locate(name), True)
 
-    def temporary(self, label: str) -> str:
-        """Make a fresh subfolder that lasts as long as the application, and return its path."""
+    def temporary(self, label: str, lifetime: ExitStack | None = None) -> str:
+        """Make a fresh subfolder that lasts until ``lifetime`` closes or the application ends, and return its path."""
         name = f"{label}-{uuid.uuid4().hex}"
         self._system.mkdirs(self._locate(name))
         self._system.deleteOnExit(self._locate(name))
+        if lifetime:
+            lifetime.callback(self._system.delete, self._locate(name), True)
         return join(self.path, name)

@@ -3,11 +3,17 @@
 Nothing here lives on an executor's own disk, so losing executors loses none of it.
 """
 
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.files import Folder, join
 from tillstar.session import is_local
 
+_lifetime: ContextVar[ExitStack | None] = ContextVar("scratch_lifetime", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder for checkpoints and scratch tables.
@@ -26,8 +32,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder on shared storage that is removed when the application ends."""
-    return Folder(spark, shared_folder(spark)).temporary(f"tillstar-{label}")
+    """A new, empty folder on shared storage. It is removed with its :func:`scratch_scope`, or the application."""
+    return Folder(spark, shared_folder(spark)).temporary(f"tillstar-{label}", _lifetime.get())
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, when the block ends, the scratch folders and tables that this thread makes in it.
+
+    A job of many steps then needs room for one step at a time. Write what is to last to a folder from outside.
+    """
+    with ExitStack() as lifetime:
+        lifetime.callback(_lifetime.reset, _lifetime.set(lifetime))
+        yield
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
