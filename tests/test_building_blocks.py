@@ -15,7 +15,8 @@ from tests.tables import frame, rows_of, settings
 from tillstar.operators import graph, pairs
 from tillstar.operators.distributions import describe_counts, histogram
 from tillstar.operators.joins import fits_broadcast, lookup, salted_join
-from tillstar.operators.ordering import running_totals
+from tillstar.operators.ordering import running_totals, with_lowest_keys
+from tillstar.operators.quality import profile_table
 from tillstar.operators.rfm import rfm_scores
 from tillstar.queries import catalog, equivalent_sql
 
@@ -198,3 +199,23 @@ def test_pagerank_solves_the_linear_system(spark, monkeypatch, broadcast_bytes):
     found = graph.pagerank(frame(spark, "a bigint, b bigint, w bigint", edges)).orderBy("node").collect()
     np.testing.assert_allclose([row.score for row in found], exact, rtol=1e-9)
     assert [row.degree for row in found] == list(np.count_nonzero(weights, axis=0))
+
+
+@pytest.mark.parametrize("n", [0, 1, 40, 299, 300, 5000])
+def test_the_lowest_keys_keep_all_their_rows_and_few_others(spark, n):
+    keys = sorted(random.Random(1).sample(range(-(2**62), 2**62, 2**40), 300))
+    rows = [(key,) for key in [None, *keys, *keys[::3], *keys[:1] * 500]]
+    found = Counter(rows_of(with_lowest_keys(frame(spark, "key bigint", rows), "key", n)))
+    assert min(n, len(keys)) <= len(found) <= 1.25 * n
+    assert found == {(key,): rows.count((key,)) for key in keys[: len(found)]}
+
+
+def test_a_profile_tells_apart_rows_that_differ_only_in_where_their_values_stand(spark):
+    distinct = [("a", None, None), (None, "a", None), ("a", "", None), ("", "a", None), (None, None, None)]
+    distinct += [("ab", "c", []), ("a", "bc", []), ("a", "bc", [None]), ("a", "bc", [None, 1]), ("a", "bc", [1, None])]
+    table = spark.createDataFrame(distinct + distinct[4:7], "count string, nulls string, items array<int>")
+    assert sorted(rows_of(profile_table(table, "t"))) == [
+        ("t", "count", 3, 13, 3, 3),
+        ("t", "items", 6, 13, 3, 3),
+        ("t", "nulls", 3, 13, 3, 3),
+    ]

@@ -8,6 +8,21 @@ from pyspark.sql import functions as F
 from tillstar.functions.arithmetic import ColumnOrName
 from tillstar.scratch import checkpoint
 
+# With this many classes per key wanted, few of the lowest keys share one.
+_CLASSES_PER_KEY = 16
+
+
+def with_lowest_keys(rows: DataFrame, key: str, n: int) -> DataFrame:
+    """All rows of the ``n`` lowest keys that are not null, and of a few more, without shuffling the table.
+
+    Keys are hashed into a fixed number of classes, of which each task reports only the extremes. The minima are
+    distinct keys, so the ``n``-th of them is at least the ``n``-th key. That bound then filters the scan.
+    """
+    classes = rows.groupBy(F.pmod(F.xxhash64(key), F.lit(_CLASSES_PER_KEY * max(n, 1))))
+    extremes = classes.agg(F.min(key).alias("low"), F.max(key).alias("high")).where("low is not null")
+    bound = extremes.orderBy("low").limit(n).selectExpr(f"if(count(*) < {n}, max(high), max(low))")
+    return rows.where(F.col(key) <= bound.scalar())
+
 
 def running_totals(
     rows: DataFrame, order_by: Sequence[ColumnOrName], sums: Mapping[str, Column], by: Sequence[str] = ()

@@ -45,20 +45,29 @@ def negative_counts(rows: DataFrame, columns: Sequence[str] = NON_NEGATIVE_COLUM
     return _count_by_column(rows, columns, "< 0")
 
 
+def _value_hashes(rows: DataFrame) -> list[Column]:
+    """Two independent hashes of a row. Spark's hash skips nulls, so nested values go in as text that shows theirs."""
+    values = [F.to_json(name) if "<" in data_type else F.col(name) for name, data_type in rows.dtypes]
+    return [F.xxhash64(F.lit(seed), *values).alias(f"hash_{seed}") for seed in (0, 1)]
+
+
 def profile_table(table: DataFrame, name: str) -> DataFrame:
     """One row per column with its missing values, and the table's shape and whole-row duplicates.
 
-    When a row arrived is no part of its content, so arrival columns are left out.
+    When a row arrived is no part of its content, so arrival columns are left out. However wide a row is, it is
+    shuffled as the places of its nulls and a 128-bit hash of its values, in a single scan.
     """
     columns = [column for column in table.columns if column not in ARRIVAL_COLUMNS]
-    counts = (
-        table.groupBy(*columns)
-        .agg(F.count("*").alias("_copies"))
-        .selectExpr(
-            "coalesce(sum(_copies), 0) as row_count",
-            "coalesce(sum(_copies - 1), 0) as duplicate_rows",
-            *(f"coalesce(sum(_copies) filter (where `{column}` is null), 0) as `{column}`" for column in columns),
-        )
+    places = {column: str(place) for place, column in enumerate(columns)}
+    nulls = F.concat_ws(",", *(F.when(F.isnull(column), place) for column, place in places.items()))
+    distinct = table.groupBy(nulls.alias("nulls"), *_value_hashes(table.select(*columns))).count()
+    counts = distinct.selectExpr(
+        "coalesce(sum(count), 0) as row_count",
+        "coalesce(sum(count - 1), 0) as duplicate_rows",
+        *(
+            f"coalesce(sum(count) filter (where find_in_set('{place}', nulls) > 0), 0) as `{column}`"
+            for column, place in places.items()
+        ),
     )
     return counts.unpivot(["row_count", "duplicate_rows"], columns, "column_name", "missing_values").select(
         F.lit(name).alias("table_name"),

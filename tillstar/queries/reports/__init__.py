@@ -8,6 +8,7 @@ from tillstar.files import join
 from tillstar.operators import reports
 from tillstar.operators.dedupe import first_sendings
 from tillstar.operators.frames import conform
+from tillstar.operators.ordering import with_lowest_keys
 from tillstar.plans.loading import load_warehouse, require_loaded
 from tillstar.plans.publishing import publish_reports
 from tillstar.plans.scripts import save_results
@@ -37,8 +38,7 @@ FROM (
 def sales_preview(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
     """The ``n`` sales with the lowest ids. A pass over the ids alone spares all other rows the shuffle."""
     raw = read_raw(spark, data_dir)
-    lowest = raw.sales.select("transaction_id").distinct().orderBy("transaction_id").limit(n)
-    shown = raw.sales.where(raw.sales.transaction_id <= lowest.selectExpr("max(transaction_id)").scalar())
+    shown = with_lowest_keys(raw.sales, "transaction_id", n)
     return reports.sales_preview(first_sendings(raw._replace(sales=shown)), n)
 
 
