@@ -156,8 +156,12 @@ def segment_revenue(master: DataFrame) -> DataFrame:
 
 def segment_customer_share(master: DataFrame) -> DataFrame:
     """Each segment's share of the distinct buyers, to one place."""
-    share = round_double("buyer_share_pct", 1).alias("buyer_share_pct")
-    return segment_revenue(master).select("position", "label", "buyers", share)
+    return buyer_shares(segment_revenue(master))
+
+
+def buyer_shares(segments: DataFrame) -> DataFrame:
+    """:func:`segment_customer_share` from a finished :func:`segment_revenue` panel."""
+    return segments.select("position", "label", "buyers", round_double("buyer_share_pct", 1).alias("buyer_share_pct"))
 
 
 def size_distribution(sales: DataFrame) -> DataFrame:

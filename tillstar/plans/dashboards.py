@@ -17,7 +17,7 @@ from tillstar.operators.joins import lookup
 from tillstar.operators.totals import member_totals, summarize, summarize_known
 from tillstar.scratch import materialize
 from tillstar.session import run_together
-from tillstar.sources.outputs import save_all
+from tillstar.sources.outputs import save, save_all
 from tillstar.star import Star
 
 Panels = Mapping[str, Callable[[DataFrame], DataFrame]]
@@ -82,8 +82,9 @@ def customers(star: Star, out_dir: str) -> DataFrame:
         return panels.lifetime_value_histogram(buyers.selectExpr("revenue as lifetime_value"))
 
     main = {"segment": panels.segment_revenue, "size": panels.size_distribution}
-    further = {"lifetime_value_histogram": lifetime_values, "segment_share": panels.segment_customer_share}
-    return _publish(totals, out_dir, main, further)
+    published = _publish(totals, out_dir, main, {"lifetime_value_histogram": lifetime_values})
+    save(panels.buyer_shares(published.where("panel = 'segment'")), out_dir, "segment_share")
+    return published
 
 
 def discounts(star: Star, out_dir: str) -> DataFrame:
