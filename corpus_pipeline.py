@@ -4,9 +4,13 @@ Every stage takes the session, the documents that the stage before it kept, and
 return the columns that they were given, extra ones included. An empty table passes through every stage as empty.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.files import Folder, join
 from tillstar.llm import bpe
 from tillstar.llm.decontamination import drop_contaminated
 from tillstar.llm.language import keep_languages, train_language_model
@@ -15,10 +19,13 @@ from tillstar.llm.pieces import tokenizer_path
 from tillstar.llm.pii import mask_personal_data
 from tillstar.llm.queries import WORD_TOKENIZER
 from tillstar.llm.tables import read_table
-from tillstar.scratch import materialize
+from tillstar.scratch import scratch_folder, scratch_scope
+from tillstar.session import build_session
 
 # By the last stage the shuffles have grown the executors' heaps, which leaves their Python workers less room.
 _ENCODED_AT_ONCE = 8 << 20
+# The file in an output folder that names the corpus from which its tables come.
+_SOURCE_FILE = "_source"
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,9 +63,49 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each one's result is written as Parquet on shared storage and read back."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each one's result is written as Parquet on shared storage and read back.
+
+    With an ``out_dir``, each table stays there under the name of its stage. It appears only when complete, and a
+    restart goes on from the last one; a folder that was begun on another corpus raises ``FileExistsError``.
+    Without, a table is removed once the next is written. A stage's own working tables always end with it.
+    """
+
+    def result_of(stages: Sequence[tuple]) -> DataFrame:
+        if not stages:
+            return read_table(spark, sf_dir, "documents")
+        *earlier, (name, stage) = stages
+        folder = Folder(spark, out_dir or scratch_folder(spark, name))
+        if not folder.exists(name):
+            with scratch_scope(), folder.staging() as draft:
+                stage(spark, result_of(earlier), sf_dir).write.parquet(join(folder.path, draft))
+                folder.rename(draft, name)
+        return spark.read.parquet(join(folder.path, name))
+
+    if out_dir:
+        _claim(Folder(spark, out_dir), Folder(spark, sf_dir).uri())
+    return result_of(STAGES)
+
+
+def _claim(output: Folder, corpus: str) -> None:
+    if not output.exists(_SOURCE_FILE):
+        output.write_text(_SOURCE_FILE, corpus)
+    elif (earlier := output.read_text(_SOURCE_FILE)) != corpus:
+        raise FileExistsError(f"{output.path} holds the results of {earlier}")
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print how many documents each stage kept."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--input", required=True, help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="the folder for the table of each stage")
+    args, spark = parser.parse_args(argv), build_session()
+    print("documents", read_table(spark, args.input, "documents").count())
+    run(spark, args.input, args.output)
+    for name, _ in STAGES:
+        if Folder(spark, args.output).exists(name):
+            print(name, spark.read.parquet(join(args.output, name)).count())
+
+
+if __name__ == "__main__":
+    main()
