@@ -3,9 +3,11 @@ from collections import defaultdict
 from hashlib import sha256
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tests import tables
 from tests.llm.corpus import QUESTION, assert_rows, frame, read_rows
 from tillstar.llm.decontamination import cut_contamination, drop_contaminated, find_contamination
 from tillstar.llm.fm_index import FMIndex, suffix_array
@@ -46,11 +48,12 @@ def test_the_index_locates_every_occurrence(text, phrase, spacing):
     assert sorted(index.locate(np.arange(row, row + count))) == expected
 
 
-def test_the_sizes_of_shards_and_blocks_do_not_matter(spark, odd_corpus):
-    documents = read_table(spark, odd_corpus, "documents").select("doc_id", "text")
-    benchmark = read_table(spark, odd_corpus, "benchmark")
+@pytest.mark.parametrize("broadcast_bytes", [-1, 1 << 20])
+def test_the_sizes_of_shards_and_blocks_do_not_matter(spark, odd_corpus, broadcast_bytes):
+    documents, benchmark = (read_table(spark, odd_corpus, name) for name in ("documents", "benchmark"))
     whole = find_contamination(documents, benchmark).collect()
-    divided = find_contamination(documents, benchmark, shard_bytes=300, block_bytes=150).collect()
+    with tables.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        divided = find_contamination(documents, benchmark, shard_bytes=300, block_bytes=150).collect()
     assert sorted(map(repr, divided)) == sorted(map(repr, whole))
 
 
@@ -61,3 +64,14 @@ def test_passages_are_cut_or_their_documents_dropped(spark):
     assert cut == [(0, None), (1, "é clean"), (2, "é 🙂 [REMOVED]? Yes: [REMOVED]")]
     assert drop_contaminated(documents, benchmark).collect() == cut[:2]
     assert drop_contaminated(documents, benchmark.where("item_id < 0")).count() == 3
+
+
+def test_passages_from_different_blocks_merge_into_one_span(spark):
+    benchmark = frame(spark, ["a b", "b c", "c d", "x y"]).withColumnRenamed("doc_id", "item_id")
+    found = find_contamination(frame(spark, ["a b c d e x y", "e", "c d", "c d"]), benchmark, block_bytes=1)
+    assert sorted(found.select("doc_id", "n_hit", "spans.start", "spans.end", "item_ids").collect()) == [
+        (0, 6, [0, 10], [7, 13], [0, 1, 2, 3]),
+        (1, 0, [], [], []),
+        (2, 2, [0], [3], [2]),
+        (3, 2, [0], [3], [2]),
+    ]

@@ -1,7 +1,7 @@
 """Finding benchmark passages in training text, with an FM-index of each shard of the corpus.
 
-Each task indexes its documents a shard at a time and searches the index for every test phrase, so the corpus is
-scanned and never shuffled. Words are compared as they are, not by hash, which makes the result exact.
+Each task indexes its documents a shard at a time and searches the index for every test phrase, so a benchmark of
+one block takes one scan and no shuffle. Words are compared as they are, not by hash, which makes the result exact.
 """
 
 from collections.abc import Iterator
@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from tillstar.llm.batches import ALPHANUMERIC, Words, as_lists, firsts, per_text, ranges, split_words, utf8
 from tillstar.llm.columns import extend, let, replace_spans, unused_name, whole_text
 from tillstar.llm.fm_index import FMIndex
+from tillstar.operators.dedupe import dedupe_keep_first
+from tillstar.operators.frames import stack
+from tillstar.operators.joins import lookup
 from tillstar.operators.ordering import running_totals
 from tillstar.scratch import materialize
 
@@ -44,17 +47,18 @@ def find_contamination(
     - ``item_ids``: the sorted, distinct items that occur. An item with a null id hits words but is not listed.
 
     An empty or null text has no words and is clean. The benchmark is broadcast in blocks of at most ``block_bytes``
-    and one item; each block takes one pass over the documents, and the result does not depend on either size.
+    and one item. Each block takes one pass over the documents, of which only the hits are stored, and the result
+    does not depend on either size.
     """
-    name = unused_name(documents, "found")
+    name, context = unused_name(documents, "found"), documents.sparkSession.sparkContext
     item_type = benchmark.schema["item_id"].dataType.simpleString()
-    for number, block in enumerate(_blocks(benchmark, block_bytes)):
-        phrases = documents.sparkSession.sparkContext.broadcast(_phrases(block, window))
-        found = _occurrences(phrases, item_type, shard_bytes)
-        if number:
-            documents = materialize(documents, "searched")
-            found = let(found, lambda later: _combined(F.col(name), later))
-        documents = extend(documents, F.struct(found.alias(name)))
+    searches = (
+        _occurrences(context.broadcast(_phrases(block, window)), item_type, shard_bytes)
+        for block in _blocks(benchmark, block_bytes)
+    )
+    searched = extend(documents, F.struct(next(searches).alias(name)))
+    if further := [materialize(_hits(documents, search), "hits") for search in searches]:
+        searched = _with_hits(searched, name, stack(further))
 
     found = F.col(name)
     n_hit = F.aggregate(found["spans"], F.lit(0), lambda words, span: words + span["end_word"] - span["start_word"])
@@ -65,7 +69,7 @@ def find_contamination(
         found["spans"].alias("spans"),
         F.sort_array(F.array_distinct(F.array_compact(found["item_ids"]))).alias("item_ids"),
     )
-    return extend(documents, summary).drop(name)
+    return extend(searched, summary).drop(name)
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -83,6 +87,26 @@ def _findings(documents: DataFrame, benchmark: DataFrame, window: int) -> DataFr
     return find_contamination(documents.select("text", F.struct("*").alias("row")), benchmark, window)
 
 
+def _text_key() -> Column:
+    return F.unhex(F.sha2(whole_text(), 256)).alias("key")
+
+
+def _hits(documents: DataFrame, search: Column) -> DataFrame:
+    """The ``key``, ``spans`` and ``item_ids`` of each distinct text in which a search finds something."""
+    found = documents.select(_text_key(), F.inline(F.array(search))).where("size(spans) > 0")
+    return dedupe_keep_first(found.drop("n_words"), "key", ["key"])
+
+
+def _with_hits(searched: DataFrame, name: str, hits: DataFrame) -> DataFrame:
+    """Add to the findings in column ``name`` those of other passes, which have one row each per text."""
+    lists = (F.flatten(F.collect_list(field)).alias(field) for field in ("spans", "item_ids"))
+    by_text = materialize(hits.groupBy("key").agg(F.struct(*lists).alias("further")), "hits")
+    rows = lookup(searched.select(_text_key(), F.struct("*").alias("row")), by_text, "key")
+    own, further = F.col("row")[name], F.col("further")
+    found = F.when(further.isNull(), own).otherwise(_combined(further, own))
+    return rows.select(F.inline(F.array(F.col("row").withField(name, found))))
+
+
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
     """The distinct items, in one block or more."""
     items = benchmark.select("item_id", whole_text().alias("text")).distinct()
