@@ -1,14 +1,17 @@
 import re
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm.corpus import QUESTION, prose, write_corpus
 from tillstar.llm import queries
+from tillstar.llm.__main__ import main
 from tillstar.llm.pieces import tokenizer_path
 from tillstar.llm.tables import read_table
-from tillstar.scratch import materialize
+from tillstar.scratch import materialize, shared_folder
 
 
 def test_planted_cases_are_caught_and_clean_documents_left_alone(spark, tmp_path):
@@ -58,3 +61,47 @@ def test_every_stage_takes_odd_rows_and_keeps_their_other_columns(spark, odd_cor
 def test_native_operators_are_one_scan_without_python(spark, small_dir, query):
     plan = query(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert not re.search("Python|Pandas|Arrow|Exchange|ExistingRDD", plan) and plan.count("FileScan") == 1
+
+
+def without_lowest_id(spark, docs, sf_dir):
+    """A quick stand-in for a stage, with a working table of its own."""
+    return materialize(docs, "working").where(F.col("doc_id") > docs.agg(F.min("doc_id")).first()[0])
+
+
+def failing_midway(spark, docs, sf_dir):
+    return docs.withColumn("text", F.when(F.col("doc_id") == 4, F.raise_error("planted")).otherwise(F.col("text")))
+
+
+@pytest.fixture
+def five_documents(tmp_path_factory):
+    return write_corpus(tmp_path_factory.mktemp("five"), documents=[(number, "cc by") for number in range(5)])
+
+
+def test_only_the_last_table_outlives_a_run(spark, monkeypatch, five_documents):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, without_lowest_id) for name in "abc"])
+    before = set(Path(shared_folder(spark)).glob("tillstar-*"))
+    result = corpus_pipeline.run(spark, five_documents)
+    (left,) = set(Path(shared_folder(spark)).glob("tillstar-*")) - before
+    assert left.name.startswith("tillstar-c-") and sorted(row.doc_id for row in result.collect()) == [3, 4]
+
+
+def test_a_restart_goes_on_after_the_last_finished_stage(spark, monkeypatch, capsys, five_documents, tmp_path):
+    arguments = ["--input", five_documents, "--output", str(tmp_path / "out")]
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda: spark)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("a", without_lowest_id), ("b", failing_midway)])
+    with pytest.raises(Exception, match="planted"):
+        corpus_pipeline.main(arguments)
+    assert not (tmp_path / "out" / "b").exists()
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("a", failing_midway), ("b", without_lowest_id)])
+    corpus_pipeline.main(arguments)
+    assert capsys.readouterr().out.splitlines()[-3:] == ["documents 5", "a 4", "b 3"]
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.run(spark, write_corpus(tmp_path), str(tmp_path / "out"))
+
+
+def test_a_query_runs_from_the_command_line_with_its_options(spark, monkeypatch, five_documents, tmp_path):
+    monkeypatch.setattr("tillstar.llm.__main__.build_session", lambda: spark)
+    main(["quality_scores", "--input", five_documents, "--output", str(tmp_path / "out"), "--threshold", "0.6"])
+    scores = spark.read.parquet(str(tmp_path / "out")).select("score", "predicted")
+    assert scores.collect() == [(0.5, 0)] * 5
