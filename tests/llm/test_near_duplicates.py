@@ -7,7 +7,7 @@ import pytest
 from tests.llm.corpus import assert_rows, frame, prose, read_rows
 from tillstar.llm.batches import mix
 from tillstar.llm.minhash import Sketcher
-from tillstar.llm.near_duplicates import Settings, near_duplicate_groups
+from tillstar.llm.near_duplicates import Settings, drop_near_duplicates, near_duplicate_groups
 from tillstar.llm.queries import near_duplicates
 
 COLUMNS = "doc_id bigint, n_shingles bigint, component_id bigint, kept boolean"
@@ -59,6 +59,15 @@ def test_no_link_is_lost_however_stars_are_cut(spark, settings):
     assert_rows(near_duplicate_groups(frame(spark, texts), settings), COLUMNS, groups(list(enumerate(texts))))
 
 
+@pytest.mark.parametrize("filter_bytes", [1 << 20, 8], ids=["roomy filter", "saturated filter"])
+def test_one_row_of_each_group_stays(spark, monkeypatch, filter_bytes):
+    monkeypatch.setattr("tillstar.llm.near_duplicates._FILTER_BYTES", filter_bytes)
+    singles = [None, "", *(prose(seed, 60) for seed in range(40))]
+    documents = frame(spark, [*singles, singles[2] + " more", *[singles[3]] * 200])
+    repeated = documents.union(documents.where("doc_id in (0, 2, 9, 42)"))
+    assert_rows(drop_near_duplicates(repeated), "doc_id bigint, text string", enumerate(singles))
+
+
 @pytest.mark.parametrize("size", [8, 80, 4000])
 def test_signatures_agree_as_often_as_the_sets_are_similar(size):
     sketcher, agreement = Sketcher(48, 5), []

@@ -64,12 +64,20 @@ def near_duplicate_groups(documents: DataFrame, settings: Settings = Settings())
 
 
 def drop_near_duplicates(documents: DataFrame, settings: Settings = Settings()) -> DataFrame:
-    """Exactly one row of each of the :func:`near_duplicate_groups`, with all its columns: one with the lowest id."""
-    leaders = _with_leaders(documents, settings).where("row = leader").select(_key(F.col("row")).alias("key"))
-    rows = documents.select(_key(_identity()).alias("key"), F.struct("*").alias("fields"))
-    once = dedupe_keep_first(rows, "key", [F.xxhash64(F.col("fields").dropFields("text").cast("string"))])
-    # Spark would move a semi join ahead of the deduplication, and so send every copy of a row to one task.
-    return once.join(leaders.distinct(), "key").select("fields.*")
+    """Exactly one row of each of the :func:`near_duplicate_groups`, with all its columns: one with the lowest id.
+
+    A Bloom filter of bounded size holds the rows that are repeated or led by another. Only what passes it is
+    shuffled and settled exactly; all other texts go from the scan straight to the result.
+    """
+    by_row = _with_leaders(documents, settings).groupBy(_key(F.col("row")).alias("digest"))
+    verdicts = by_row.agg(F.expr("any(row = leader) as leads"), F.expr("count(*) as repeats"))
+    contested = materialize(verdicts.where("repeats > 1 or not leads").drop("repeats"), "contested")
+    suspect = BloomFilter(contested, contested.count(), probes=7, max_bytes=_FILTER_BYTES).admits(F.col("digest"))
+
+    rows = documents.select(_key(_identity()).alias("digest"), F.struct("*").alias("fields"))
+    tie = F.xxhash64(F.col("fields").dropFields("text").cast("string"))
+    settled = dedupe_keep_first(rows.where(suspect), "digest", [tie]).join(contested, "digest", "left")
+    return rows.where(~suspect).select("fields.*").union(settled.where("leads is not false").select("fields.*"))
 
 
 def _identity() -> Column:
