@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillstar.files import Folder, join
 from tillstar.llm import bpe
+from tillstar.llm.batches import send_small_batches
 from tillstar.llm.decontamination import drop_contaminated
 from tillstar.llm.language import keep_languages, train_language_model
 from tillstar.llm.near_duplicates import drop_near_duplicates
@@ -30,16 +31,19 @@ _SOURCE_FILE = "_source"
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are not clearly in a language that the labelled documents teach."""
+    send_small_batches(spark)
     return keep_languages(docs, train_language_model(docs))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of repeated rows, exact copies and near copies: the one with the lowest id."""
+    send_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that quote the folder's ``benchmark``. Null and empty texts quote nothing."""
+    send_small_batches(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
@@ -50,6 +54,7 @@ def mask(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Append ``token_ids`` and ``n_tokens``. A null or empty text has no tokens."""
+    send_small_batches(spark)
     encoded = bpe.encode(docs, bpe.load_word_bpe(tokenizer_path(WORD_TOKENIZER)), chunk_bytes=_ENCODED_AT_ONCE)
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 

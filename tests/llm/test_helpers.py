@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tillstar.llm.batches import NON_SPACE, chunks, split_words, utf8
+from tillstar.llm.batches import CHUNK_BYTES, NON_SPACE, chunks, send_small_batches, split_words, utf8
 from tillstar.llm.columns import extend, replace_spans, running_sums, whole_text
 
 
@@ -45,3 +45,15 @@ def test_appended_columns_replace_their_namesakes_in_any_case(spark):
 
 def test_malformed_utf8_becomes_replacement_characters(spark):
     assert spark.range(1).selectExpr("string(X'61FF62') as text").select(whole_text()).first()[0] == "a\ufffdb"
+
+
+def test_python_gets_small_batches_unless_the_session_sets_a_limit(spark):
+    session, setting = spark.newSession(), "spark.sql.execution.arrow.maxBytesPerBatch"
+    send_small_batches(session)
+    texts = session.range(0, 2000, numPartitions=1).selectExpr("repeat('x', 4000) as text")
+    sizes = texts.mapInArrow(lambda batches: (pa.record_batch({"n": [b.nbytes]}) for b in batches), "n long")
+    assert max(row.n for row in sizes.collect()) < 2 * CHUNK_BYTES
+
+    session.conf.set(setting, "5m")
+    send_small_batches(session)
+    assert session.conf.get(setting) == "5m"
