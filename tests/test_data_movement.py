@@ -49,6 +49,20 @@ def assert_only_suspects_are_ranked(plans: list[str]) -> None:
     assert ranking and all("_bits" in inputs_of("Filter", [plan]) for plan in ranking)
 
 
+@pytest.mark.parametrize("filter_bytes", [16, 4096], ids=["full", "sparse"])
+@pytest.mark.parametrize("key", ["key", ["key", "count"]])
+def test_first_rows_are_exact_however_full_the_filter_is(spark, key, filter_bytes):
+    keys = "case id % 20 when 0 then null when 1 then -7 when 2 then id + 1 else id end as key"
+    rows = spark.range(0, 6000, numPartitions=4).selectExpr(keys, "string(id % 3) as count", "-id as line_id")
+    rows = materialize(rows.union(rows.where("line_id > -50")), "rows")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": filter_bytes}):
+        assert_same_table(dedupe.dedupe_keep_first(rows, key, few_repeats=True), dedupe.dedupe_keep_first(rows, key))
+
+
+def test_sales_sent_once_are_not_sorted(plans_of):
+    assert_only_suspects_are_ranked(plans_of("dedupe_keep_first"))
+
+
 def test_curated_csv_is_parsed_only_by_its_reader(plans_of):
     *stored, result = plans_of("read_curated")
     assert "Scan csv" in result and not any("Scan csv" in plan for plan in stored)

@@ -31,7 +31,8 @@ def raw_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """The earliest raw row of each transaction id, unchanged."""
-    return dedupe.dedupe_keep_first(read_input(spark, data_dir, "raw_transactions"), "transaction_id")
+    raw = read_input(spark, data_dir, "raw_transactions")
+    return dedupe.dedupe_keep_first(raw, "transaction_id", few_repeats=True)
 
 
 def fill_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
