@@ -63,6 +63,13 @@ def test_sales_sent_once_are_not_sorted(plans_of):
     assert_only_suspects_are_ranked(plans_of("dedupe_keep_first"))
 
 
+def test_the_master_dataset_sorts_no_sales_for_its_joins_and_sends_no_features_to_customers(plans_of):
+    plans = plans_of("master_dataset")
+    assert "_salt" not in inputs_of("Sort", plans)
+    to_customers = re.findall(r"Input .*transaction_id.*\nArguments: hashpartitioning\(customer_id", plans[-1])
+    assert len(to_customers) == 1 and "month_name" not in to_customers[0]
+
+
 def test_curated_csv_is_parsed_only_by_its_reader(plans_of):
     *stored, result = plans_of("read_curated")
     assert "Scan csv" in result and not any("Scan csv" in plan for plan in stored)

@@ -51,8 +51,8 @@ def calendar_features(sales: DataFrame) -> DataFrame:
     )
 
 
-def add_features(sales: DataFrame) -> DataFrame:
-    """Give sales the 28 columns of the cleaned table."""
+def add_features(sales: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Give sales the 28 columns of the cleaned table, followed by those to ``keep``."""
     features = {
         "calculated_profit": calculated_profit(),
         "season": season("month"),
@@ -61,9 +61,9 @@ def add_features(sales: DataFrame) -> DataFrame:
         "revenue_per_unit": revenue_per_unit("total_amount", "quantity"),
         "transaction_size": transaction_size("total_amount"),
     }
-    return calendar_features(fill_discounts(sales)).withColumns(features).select(*TRANSACTIONS_CLEANED.names)
+    return calendar_features(fill_discounts(sales)).withColumns(features).select(*TRANSACTIONS_CLEANED.names, *keep)
 
 
 def clean_transactions(raw: DataFrame) -> DataFrame:
     """The first row of each transaction id, with discounts filled and features added."""
-    return add_features(dedupe_keep_first(raw, "transaction_id"))
+    return add_features(dedupe_keep_first(raw, "transaction_id", few_repeats=True))

@@ -104,8 +104,8 @@ def store_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def master_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 36 columns of the master dataset, for use without storing the curated tables."""
     raw = read_raw(spark, data_dir)
-    customers = materialize(customer_metrics(spark, data_dir), "customers")
     sales = cleaning.clean_transactions(raw.sales)
+    customers = materialize(entities.customer_metrics(raw.customers, sales), "customers")
     return entities.master_dataset(Star(entities.product_margin(raw.products), raw.stores, customers, sales))
 
 
