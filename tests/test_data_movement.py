@@ -70,6 +70,15 @@ def test_the_master_dataset_sorts_no_sales_for_its_joins_and_sends_no_features_t
     assert len(to_customers) == 1 and "month_name" not in to_customers[0]
 
 
+def test_curation_ranks_only_repeated_sales(plans_of):
+    assert_only_suspects_are_ranked(plans_of("build_master_dataset"))
+
+
+def test_saved_tables_are_compressed_with_zstandard(spark, small_dir, tmp_path):
+    catalog()["clean_transactions"](spark, small_dir, tmp_path)
+    assert {path.suffixes[-2] for path in tmp_path.glob("*/part-*")} == {".zstd"}
+
+
 def test_curated_csv_is_parsed_only_by_its_reader(plans_of):
     *stored, result = plans_of("read_curated")
     assert "Scan csv" in result and not any("Scan csv" in plan for plan in stored)

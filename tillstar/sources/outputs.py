@@ -26,7 +26,7 @@ def save(
     """Write a table in place of its earlier version, or "append" to it, and return it as read back."""
     path = join(out_dir, name)
     check_replaceable(frame.sparkSession, path)
-    frame.write.option("partitionOverwriteMode", "static").parquet(path, mode, list(partition_by))
+    frame.write.option("partitionOverwriteMode", "static").parquet(path, mode, list(partition_by), compression="zstd")
     return read_saved(frame.sparkSession, out_dir, name, frame.schema)
 
 
