@@ -79,6 +79,22 @@ def test_saved_tables_are_compressed_with_zstandard(spark, small_dir, tmp_path):
     assert {path.suffixes[-2] for path in tmp_path.glob("*/part-*")} == {".zstd"}
 
 
+@pytest.mark.parametrize("limit", [-1, 1 << 20])
+def test_marked_keys_are_exact_at_the_edges_of_their_bitmaps(spark, limit):
+    members, others = [-(2**63), -65, -1, 0, 63, 64, 2**63 - 1], [None, -64, -2, 1, 62, 127, 128, 2**63 - 2]
+    facts = frame(spark, "key bigint", [(key,) for key in members + others])
+    keys = frame(spark, "key bigint", [(key,) for key in [*members, 0, None]])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        assert_same_table(
+            joins.mark_keys(facts, keys, "key", "found"),
+            facts.withColumn("found", F.col("key").isin(members).eqNullSafe(True)),
+        )
+
+
+def test_a_refresh_labels_the_stored_sales_without_shuffling_them(plans_of):
+    assert not inputs_of("Exchange", plans_of("refresh_master_dataset")[-1:])
+
+
 def test_curated_csv_is_parsed_only_by_its_reader(plans_of):
     *stored, result = plans_of("read_curated")
     assert "Scan csv" in result and not any("Scan csv" in plan for plan in stored)
