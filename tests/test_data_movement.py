@@ -100,6 +100,10 @@ def test_curated_csv_is_parsed_only_by_its_reader(plans_of):
     assert "Scan csv" in result and not any("Scan csv" in plan for plan in stored)
 
 
+def test_the_analysis_ranks_only_repeated_sales(plans_of):
+    assert_only_suspects_are_ranked(plans_of("clean_and_analyze_sales"))
+
+
 def test_numbers_too_long_for_the_quick_match_are_still_held_to_their_range(spark, tmp_path):
     path, schema = tmp_path / "numbers.csv", schema_of(small=INT, large=LONG)
     path.write_text("small,large\n2147483647,-9223372036854775808\n00000000007,\n")
