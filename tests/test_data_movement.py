@@ -63,6 +63,11 @@ def test_sales_sent_once_are_not_sorted(plans_of):
     assert_only_suspects_are_ranked(plans_of("dedupe_keep_first"))
 
 
+def test_deliveries_land_without_a_sort(plans_of, monkeypatch):
+    monkeypatch.setattr("pyspark.sql.DataFrameWriter.partitionBy", lambda *_: pytest.fail("a partitioned write sorts"))
+    assert "transaction_id" not in inputs_of("Sort", plans_of("stream_quality_monitor"))
+
+
 def test_the_master_dataset_sorts_no_sales_for_its_joins_and_sends_no_features_to_customers(plans_of):
     plans = plans_of("master_dataset")
     assert "_salt" not in inputs_of("Sort", plans)

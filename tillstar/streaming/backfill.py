@@ -33,18 +33,18 @@ def backfill(raw: DataFrame, job: Job, folder: str, deliveries: int) -> DataFram
 def _deliver(raw: DataFrame, inbox: str, deliveries: int) -> Iterator[None]:
     """Land rows in equal spans of ``received_at``, yielding after each.
 
-    All are written in one parallel pass and then revealed one at a time, so their order does not rest
-    on file times.
+    Each span streams from a filtered scan into its own folder, which appears when it is complete. A partitioned
+    write would instead sort every task's rows in memory.
     """
     micros = F.unix_micros("received_at")
     first, last = raw.agg(F.min(micros), F.max(micros)).fillna(0).first()
     span = (last - first) // deliveries + 1
     folder = Folder(raw.sparkSession, inbox)
-    with folder.staging() as waiting:
-        cut = raw.withColumn("delivery", F.call_function("div", micros - first, F.lit(span)))
-        cut.write.partitionBy("delivery").parquet(join(inbox, waiting))
-        for number in range(deliveries):
-            written, landed = join(waiting, f"delivery={number}"), f"delivery-{number:06}"
-            if folder.exists(written) and not folder.exists(landed):
-                folder.rename(written, landed)
-            yield
+    for number in range(deliveries):
+        start, end = (F.timestamp_micros(F.lit(first + number * span + offset)) for offset in (0, span - 1))
+        rows, landed = raw.where(F.col("received_at").between(start, end)), f"delivery-{number:06}"
+        if not folder.exists(landed) and not rows.select("received_at").isEmpty():
+            with folder.staging() as waiting:
+                rows.write.parquet(join(inbox, waiting))
+                folder.rename(waiting, landed)
+        yield
