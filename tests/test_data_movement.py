@@ -84,6 +84,10 @@ def test_saved_tables_are_compressed_with_zstandard(spark, small_dir, tmp_path):
     assert {path.suffixes[-2] for path in tmp_path.glob("*/part-*")} == {".zstd"}
 
 
+def test_a_first_load_ranks_only_repeated_sales(plans_of):
+    assert_only_suspects_are_ranked(plans_of("load_warehouse"))
+
+
 @pytest.mark.parametrize("limit", [-1, 1 << 20])
 def test_marked_keys_are_exact_at_the_edges_of_their_bitmaps(spark, limit):
     members, others = [-(2**63), -65, -1, 0, 63, 64, 2**63 - 1], [None, -64, -2, 1, 62, 127, 128, 2**63 - 2]

@@ -69,7 +69,7 @@ class InsertOnlyTable(ABC):
         if not extent.rows:
             return Insertion(0, 0)
         if not self.may_hold(extent):
-            return Insertion(extent.rows, self.append(dedupe_keep_first(incoming, self.key)))
+            return Insertion(extent.rows, self.append(dedupe_keep_first(incoming, self.key, few_repeats=True)))
         stored = self.keys_near(incoming, extent)
         if self._is_repeat(incoming, stored, extent):
             return Insertion(extent.rows, 0)
