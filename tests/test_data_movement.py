@@ -4,10 +4,12 @@ import re
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tests.comparison import assert_same_table, run_sql
 from tests.tables import frame, rows_of, settings
 from tillstar.operators import dedupe, joins
+from tillstar.plans.end_to_end import EndToEnd
 from tillstar.queries import catalog, equivalent_sql
 from tillstar.schemas import INT, LONG, schema_of
 from tillstar.scratch import materialize
@@ -39,6 +41,21 @@ def plans_of(spark, small_dir, monkeypatch):
     return run
 
 
+@pytest.fixture
+def csv_scans(monkeypatch):
+    """The columns of every frame that is stored or collected straight from CSV files."""
+    scans, write, collect = [], DataFrame.write.fget, DataFrame.collect
+
+    def record(rows):
+        if "Scan csv" in rows._jdf.queryExecution().executedPlan().toString():
+            scans.append(rows.columns)
+        return rows
+
+    monkeypatch.setattr(DataFrame, "write", property(lambda rows: write(record(rows))))
+    monkeypatch.setattr(DataFrame, "collect", lambda rows: collect(record(rows)))
+    return scans
+
+
 def inputs_of(step: str, plans: list[str]) -> str:
     """The columns that go into the steps of one kind."""
     return " ".join(re.findall(rf"\(\d+\) {step}\nInput \[\d+\]: (.*)", "\n".join(plans)))
@@ -122,3 +139,10 @@ def test_numbers_too_long_for_the_quick_match_are_still_held_to_their_range(spar
         path.write_text(f"small,large\n{damaged}\n")
         with pytest.raises(Exception, match="small is not a int"):
             read_csv_table(spark, path, schema).count()
+
+
+def test_a_run_parses_each_csv_file_once(spark, shop_dir, tmp_path, csv_scans):
+    job = EndToEnd(spark, shop_dir, tmp_path, csv=True)
+    job.run(stop_after="warehouse")
+    assert sorted(columns[0] for columns in csv_scans) == ["customer_id", "product_id", "store_id", "transaction_id"]
+    assert job.warehouse.star().sales.count() == 8

@@ -105,7 +105,8 @@ def _load(spark: SparkSession, args: Arguments) -> None:
     """Insert the unseen keys of the four input tables into the warehouse."""
     warehouse = _warehouse(spark, args.warehouse)
     read = partial(csv.read_export_table, line_breaks=args.line_breaks) if args.csv else raw.read_raw_table
-    loads = loading.load_warehouse(warehouse, partial(read, spark, args.input))
+    load = loading.load_export if args.csv else loading.load_warehouse
+    loads = load(warehouse, partial(read, spark, args.input))
     loading.load_report(warehouse, loads).drop("rerun_inserted").show(truncate=False)
     loading.require_loaded(loads)
 
