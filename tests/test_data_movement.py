@@ -1,5 +1,6 @@
 """How much of a large table is sorted, shuffled and parsed, with limits so low that small tables count as large."""
 
+import gzip
 import re
 
 import pytest
@@ -11,7 +12,7 @@ from tests.tables import frame, rows_of, settings
 from tillstar.operators import dedupe, joins
 from tillstar.plans.end_to_end import EndToEnd
 from tillstar.queries import catalog, equivalent_sql
-from tillstar.schemas import INT, LONG, schema_of
+from tillstar.schemas import CURATED_TABLES, INT, LONG, schema_of
 from tillstar.scratch import materialize
 from tillstar.sources.csv import read_csv_table
 
@@ -146,3 +147,26 @@ def test_a_run_parses_each_csv_file_once(spark, shop_dir, tmp_path, csv_scans):
     job.run(stop_after="warehouse")
     assert sorted(columns[0] for columns in csv_scans) == ["customer_id", "product_id", "store_id", "transaction_id"]
     assert job.warehouse.star().sales.count() == 8
+
+
+def test_a_csv_handover_is_compressed_and_keeps_no_wide_copies(spark, awkward_dir, tmp_path, csv_scans):
+    catalog()["dashboards_from_curated_csv"](spark, awkward_dir, tmp_path)
+    for name, schema in CURATED_TABLES.items():
+        parts = (tmp_path / "curated" / f"{name}.csv").glob("part-*")
+        headers = {gzip.decompress(part.read_bytes()).decode().partition("\n")[0] for part in parts}
+        assert headers == {",".join(schema.names)}
+    assert len(csv_scans) == 4 and not any({"month_name", "email"} & set(columns) for columns in csv_scans)
+
+
+@pytest.mark.parametrize("limit", [-1, 1, 4096, 1 << 20])
+def test_facts_of_busy_keys_are_joined_in_place_with_the_same_result(spark, monkeypatch, limit):
+    keys = "case when id % 50 = 0 then null when id % 4 = 0 then id else id % 7 end as key"
+    facts = spark.range(8000).selectExpr("id", keys)
+    members = spark.range(6000).union(spark.range(0, 6000, 100)).selectExpr("id as key", "md5(string(id)) as name")
+    dimension = materialize(members.join(facts.groupBy("key").count(), "key", "left"), "dimension")
+    shuffled, salted_join = [], joins.salted_join
+    monkeypatch.setattr(joins, "salted_join", lambda rows, *rest: shuffled.append(rows) or salted_join(rows, *rest))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        joined = joins.lookup_busiest_first(facts, dimension, "key", "count")
+        assert_same_table(joined, facts.join(members, "key", "left").select("id", "key", "name"))
+    assert sum(rows.count() for rows in shuffled) == {4096: 1919, 1 << 20: 0}.get(limit, 8000)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstar.plans import loading
 from tillstar.plans.analysis import clean_and_analyze
 from tillstar.plans.curation import refresh_curated
-from tillstar.plans.dashboards import publish_dashboards
+from tillstar.plans.dashboards import publish_from_curated
 from tillstar.plans.end_to_end import STAGES, EndToEnd, ReconciliationError
 from tillstar.plans.export import export_star, export_till_lines
 from tillstar.plans.publishing import publish_reports
@@ -149,7 +149,7 @@ def _refresh(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _dashboards(spark: SparkSession, args: Arguments) -> None:
     """Publish the five dashboards from a folder of curated tables."""
-    publish_dashboards(Curated(spark, args.input, args.csv, verbatim=False).checked_star(), args.output)
+    publish_from_curated(Curated(spark, args.input, args.csv, verbatim=False), args.output)
 
 
 def _run(spark: SparkSession, args: Arguments) -> DataFrame:

@@ -13,7 +13,6 @@ from tillstar.plans import dashboards
 from tillstar.plans.curation import build_curated
 from tillstar.queries import output_folder
 from tillstar.schemas import DIM_CUSTOMERS, DIM_PRODUCTS, DIM_STORES, LONG, TEXT, TOTAL, TableSpec, schema_of
-from tillstar.scratch import scratch_folder
 from tillstar.sources.curated import Curated
 from tillstar.sources.outputs import read_saved
 from tillstar.sources.raw import read_raw, read_raw_table, read_sales, read_star
@@ -161,9 +160,8 @@ def dashboards_from_curated_csv(spark: SparkSession, data_dir: str, out_dir: str
     """Hand the curated tables over as CSV, publish all dashboards from those files, and return six main panels."""
     out_dir = output_folder(spark, out_dir)
     files, published = join(out_dir, "curated"), join(out_dir, "dashboards")
-    curated = Curated(spark, scratch_folder(spark, "curated"))
-    build_curated(first_sendings(read_raw(spark, data_dir)), curated).export_csv(files)
-    dashboards.publish_dashboards(Curated(spark, files, csv=True, verbatim=False).checked_star(), published)
+    build_curated(first_sendings(read_raw(spark, data_dir)), Curated(spark, files, csv=True))
+    dashboards.publish_from_curated(Curated(spark, files, csv=True, verbatim=False), published)
 
     shown = {
         "month": "revenue_trends",
