@@ -9,12 +9,14 @@ from pyspark.sql.classic.dataframe import DataFrame
 
 from tests.comparison import assert_same_table, run_sql
 from tests.tables import frame, rows_of, settings
-from tillstar.operators import dedupe, joins
+from tillstar.operators import dedupe, joins, quality
+from tillstar.plans.curation import build_curated
 from tillstar.plans.end_to_end import EndToEnd
 from tillstar.queries import catalog, equivalent_sql
 from tillstar.schemas import CURATED_TABLES, INT, LONG, schema_of
 from tillstar.scratch import materialize
-from tillstar.sources.csv import read_csv_table
+from tillstar.sources.csv import read_csv_table, read_export
+from tillstar.sources.curated import Curated
 
 
 @pytest.fixture(autouse=True)
@@ -170,3 +172,24 @@ def test_facts_of_busy_keys_are_joined_in_place_with_the_same_result(spark, monk
         joined = joins.lookup_busiest_first(facts, dimension, "key", "count")
         assert_same_table(joined, facts.join(members, "key", "left").select("id", "key", "name"))
     assert sum(rows.count() for rows in shuffled) == {4096: 1919, 1 << 20: 0}.get(limit, 8000)
+
+
+def test_a_profile_compares_only_rows_whose_key_may_repeat(spark):
+    rows = spark.range(6000).selectExpr("if(id % 50 = 0, null, id) as key", "nullif(id % 3, 0) as value")
+    rows = materialize(rows.union(rows.where("key < 40")), "rows")
+    split = dedupe.split_by_repeats(rows, ["key"])
+    assert split.suspect.count() < 300
+    profile = sorted(rows_of(quality.profile_table(rows, "t", split)))
+    assert profile == [("t", "key", 120, 6039, 2, 156), ("t", "value", 2013, 6039, 2, 156)]
+
+
+@pytest.mark.parametrize(("copies", "source"), [(0, "master_dataset"), (1000, "transactions_cleaned")])
+def test_customers_are_totalled_from_the_master_dataset_unless_it_repeats_sales(
+    spark, shop_dir, tmp_path, copies, source
+):
+    star = dedupe.first_sendings(read_export(spark, shop_dir))
+    star = star._replace(stores=star.stores.union(star.stores.limit(copies)))
+    curated = build_curated(star, Curated(spark, tmp_path))
+    sales = curated.sales_by_customer()
+    assert {path.split("/")[-2] for path in sales.inputFiles()} == {source}
+    assert_same_table(sales, curated.read("transactions_cleaned"))

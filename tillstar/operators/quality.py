@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from tillstar.functions.arithmetic import ratio
 from tillstar.functions.dates import utc_date
 from tillstar.operators.cleaning import calculated_profit
-from tillstar.operators.dedupe import ARRIVAL_COLUMNS
+from tillstar.operators.dedupe import ARRIVAL_COLUMNS, Split
 from tillstar.operators.distributions import describe_counts, fences
 from tillstar.operators.frames import side_by_side, stack
 from tillstar.operators.joins import lookup
 from tillstar.operators.totals import summarize, zero_filled
-from tillstar.schemas import DIMENSIONS, MONEY, STAR_TABLES
+from tillstar.schemas import DIMENSIONS, FACT_SALES, MONEY
 from tillstar.scratch import checkpoint, materialize
 from tillstar.star import Star
 
@@ -51,19 +51,24 @@ def _value_hashes(rows: DataFrame) -> list[Column]:
     return [F.xxhash64(F.lit(seed), *values).alias(f"hash_{seed}") for seed in (0, 1)]
 
 
-def profile_table(table: DataFrame, name: str) -> DataFrame:
+def profile_table(table: DataFrame, name: str, split: Split | None = None) -> DataFrame:
     """One row per column with its missing values, and the table's shape and whole-row duplicates.
 
     When a row arrived is no part of its content, so arrival columns are left out. However wide a row is, it is
-    shuffled as the places of its nulls and a 128-bit hash of its values, in a single scan.
+    shuffled as the places of its nulls and a 128-bit hash of its values, in a single scan. Given a ``split`` of the
+    table, only its suspects are compared, because a row that is alone with its key has no duplicate.
     """
     columns = [column for column in table.columns if column not in ARRIVAL_COLUMNS]
     places = {column: str(place) for place, column in enumerate(columns)}
     nulls = F.concat_ws(",", *(F.when(F.isnull(column), place) for column, place in places.items()))
-    distinct = table.groupBy(nulls.alias("nulls"), *_value_hashes(table.select(*columns))).count()
-    counts = distinct.selectExpr(
+    compared = split.suspect if split else table
+    distinct = compared.groupBy(nulls.alias("nulls"), *_value_hashes(table.select(*columns))).count()
+    groups = distinct.selectExpr("nulls", "count", "count - 1 as duplicates")
+    if split:
+        groups = groups.union(split.single.groupBy(nulls.alias("nulls")).count().withColumn("duplicates", F.lit(0)))
+    counts = groups.selectExpr(
         "coalesce(sum(count), 0) as row_count",
-        "coalesce(sum(count - 1), 0) as duplicate_rows",
+        "coalesce(sum(duplicates), 0) as duplicate_rows",
         *(
             f"coalesce(sum(count) filter (where find_in_set('{place}', nulls) > 0), 0) as `{column}`"
             for column, place in places.items()
@@ -79,9 +84,10 @@ def profile_table(table: DataFrame, name: str) -> DataFrame:
     )
 
 
-def profile_tables(raw: Star) -> DataFrame:
-    """The profiles of the four raw tables."""
-    return stack(profile_table(table, spec.raw_name) for spec, table in zip(STAR_TABLES, raw))
+def profile_tables(raw: Star, split: Split | None = None) -> DataFrame:
+    """The profiles of the four raw tables, using a ``split`` of the sales if there is one."""
+    dimensions = (profile_table(raw.table(spec), spec.raw_name) for spec in DIMENSIONS)
+    return stack([*dimensions, profile_table(raw.sales, FACT_SALES.raw_name, split)])
 
 
 def dataset_summary(star: Star) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from tillstar.operators import exploration, quality
 from tillstar.operators.baskets import basket_summary
 from tillstar.operators.cohorts import cohort_matrix
-from tillstar.operators.dedupe import first_sendings
+from tillstar.operators.dedupe import first_sendings, split_by_repeats
 from tillstar.operators.frames import side_by_side
 from tillstar.operators.rfm import rfm_distribution, rfm_scores
 from tillstar.plans.curation import build_curated
@@ -20,20 +20,21 @@ def clean_and_analyze(raw: Star, out_dir: str, curated_csv: bool = False) -> Dat
     Repeats are removed once, on the way into the curated tables, which all analyses then read. With
     ``curated_csv``, those five tables are saved as CSV too.
     """
-    curated = build_curated(first_sendings(raw), Curated(raw.sales.sparkSession, out_dir))
+    split = split_by_repeats(raw.sales, ["transaction_id"])
+    curated = build_curated(first_sendings(raw, split=split), Curated(raw.sales.sparkSession, out_dir))
     if curated_csv:
         curated.export_csv(out_dir)
-    sales, master = curated.read("transactions_cleaned"), curated.master()
+    sales, master, by_customer = curated.read("transactions_cleaned"), curated.master(), curated.sales_by_customer()
     saved = save_all(
         curated.spark,
         {
-            "rfm_distribution": lambda: rfm_distribution(save(rfm_scores(sales), out_dir, "rfm_scores")),
+            "rfm_distribution": lambda: rfm_distribution(save(rfm_scores(by_customer), out_dir, "rfm_scores")),
             "audit_data_quality": lambda: quality.audit(raw.sales, sales),
-            "profile_tables": lambda: quality.profile_tables(raw),
+            "profile_tables": lambda: quality.profile_tables(raw, split),
             "summary_statistics": lambda: exploration.summary_statistics(sales),
             "revenue_breakdown": lambda: exploration.revenue_breakdown(sales),
-            "cohort_matrix": lambda: cohort_matrix(sales),
-            "basket_summary": lambda: basket_summary(sales),
+            "cohort_matrix": lambda: cohort_matrix(by_customer),
+            "basket_summary": lambda: basket_summary(by_customer),
             "revenue_by_year": lambda: exploration.revenue_by_year(sales),
             "top_months": lambda: exploration.top_months(sales),
             "category_summary": lambda: exploration.category_summary(master),
