@@ -40,6 +40,7 @@ def _deliver(raw: DataFrame, inbox: str, deliveries: int) -> Iterator[None]:
     first, last = raw.agg(F.min(micros), F.max(micros)).fillna(0).first()
     span = (last - first) // deliveries + 1
     folder = Folder(raw.sparkSession, inbox)
+    folder.create()
     for number in range(deliveries):
         start, end = (F.timestamp_micros(F.lit(first + number * span + offset)) for offset in (0, span - 1))
         rows, landed = raw.where(F.col("received_at").between(start, end)), f"delivery-{number:06}"
